@@ -4,6 +4,8 @@
 value. So before parsing, each string gets a leading ':' and each null becomes the string 'null:', and an
 end mark follows the object. Every key of the text is then tagged, which means that no text can forge the
 untagged end mark.
+
+The functions that apply once per member take and give SQL text, which is far cheaper to build than columns.
 """
 
 from collections.abc import Sequence
@@ -12,12 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from cohortwatch.functions.numbers import decimal_text
+from cohortwatch.functions.numbers import DECIMAL_PATTERN
 from cohortwatch.schema import struct_of
 
 STRING_OR_NULL = r'(?s)(?<!\\)(?:"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*+:))'
-TAG = ":"
-NULL_MEMBER = f"null{TAG}"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,40 +25,43 @@ STRICT_JSON = {
 }
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
+def parse_object(text: Column | str, keys: Sequence[str]) -> Column:
     """Parse JSON text for ``is_object`` and ``member``. Select it as a column first, to parse only once."""
-    members = struct_of(end=StringType(), **{TAG + key: StringType() for key in keys})
-    tagged = F.regexp_replace(text, STRING_OR_NULL, f'"$2{TAG}$1"')
+    members = struct_of(end=StringType(), **{f":{key}": StringType() for key in keys})
+    tagged = F.regexp_replace(text, STRING_OR_NULL, '"$2:$1"')
     framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
     return F.from_json(framed, struct_of(items=ArrayType(members), corrupt=StringType()), STRICT_JSON)
 
 
-def is_object(parsed: Column) -> Column:
+def is_object(parsed: str) -> str:
     """Whether the text was exactly one JSON object."""
-    return parsed["corrupt"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+    return f"({parsed}.corrupt IS NULL AND get({parsed}.items, 1).`end` IS NOT NULL)"
 
 
-def member(parsed: Column, key: str) -> Column:
+def member(parsed: str, key: str) -> str:
     """The tagged value of a key, null if the key is absent. The last of a repeated key counts."""
-    return F.get(parsed["items"], 0)[TAG + key]
+    return f"get({parsed}.items, 0).`:{key}`"
 
 
-def is_json_null(value: Column) -> Column:
+def is_json_null(value: str) -> str:
     """Whether a member is an explicit null."""
-    return value == NULL_MEMBER
+    return f"({value} = 'null:')"
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: str) -> str:
     """A member's text if it is a JSON string, else null."""
-    return F.when(value.startswith(TAG), F.substr(value, F.lit(len(TAG) + 1)))
-
-
-def number_text(value: Column) -> Column:
-    """Text that casts to a number only if the member is a number, decimal text or a truth value."""
-    return (
-        F.when(value.startswith(TAG), decimal_text(string_value(value)))
-        .when(value == "true", "1")
-        .when(value == "false", "0")
-        # The parser writes a number too large for a double as "Infinity", with the quotes.
-        .otherwise(F.btrim(value, F.lit('"')))
-    )
+    return f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
+
+
+def number_text(value: str) -> str:
+    """Text that casts to a number only if the member is a number, decimal text or a truth value.
+
+    The parser writes a number too large for a double as "Infinity", with the quotes.
+    """
+    return f"""
+        CASE WHEN {value} = 'true' THEN '1'
+             WHEN {value} = 'false' THEN '0'
+             WHEN {value} = '"Infinity"' THEN 'Infinity'
+             WHEN {value} = '"-Infinity"' THEN '-Infinity'
+             WHEN NOT startswith({value}, ':') THEN {value}
+             WHEN substr({value}, 2) RLIKE r'{DECIMAL_PATTERN}' THEN substr({value}, 2) END"""

@@ -20,7 +20,7 @@ ALERT_MESSAGES = {
 
 def category_text(column: str) -> Column:
     """A column as category text, in which a missing value is the category 'nan'."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(MISSING_CATEGORY))
+    return F.expr(f"coalesce(string(`{column}`), '{MISSING_CATEGORY}')")
 
 
 def count_text(count: Column | str) -> Column:

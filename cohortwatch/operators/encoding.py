@@ -6,43 +6,61 @@ up in category columns.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.numbers import fill_constant
 from cohortwatch.functions.text import category_text
 from cohortwatch.operators.lookup import WEIGHT, Lookup, row_bytes
 from cohortwatch.operators.ordering import running_totals
 from cohortwatch.schema import CATEGORIES, DATE, RECORD_ID
 
 VOCABULARY_SCHEMA = f"column_name string, category string, code int, {WEIGHT} long"
+MAX_INLINE_CATEGORIES = 32
+
+
+class ColumnCodes(NamedTuple):
+    """The measured size of one column's vocabulary, and its first few categories in code order."""
+
+    categories: int
+    size_bytes: int
+    first: list[str]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of ``VOCABULARY_SCHEMA``, with the measured bytes of each column's part."""
+    """A table of ``VOCABULARY_SCHEMA``, with the measures that decide how each column is looked up."""
 
     table: DataFrame
-    size_bytes: Mapping[str, int]
+    columns: Mapping[str, ColumnCodes]
 
     @classmethod
     def of(cls, table: DataFrame) -> "Vocabulary":
         """Measure a stored vocabulary table."""
-        sizes = table.groupBy("column_name").agg(F.sum(row_bytes(table)))
-        return cls(table, dict(sorted(sizes.collect())))
-
-    def lookup(self, column: str) -> Lookup:
-        """One column's codes, as ``<column>_code`` keyed by the column's text."""
-        codes = self.table.where(F.col("column_name") == column).select(
-            F.col("category").alias(column), F.col("code").alias(f"{column}_code"), WEIGHT
-        )
-        return Lookup(codes, [column], self.size_bytes.get(column, 0))
+        first = f"sort_array(collect_list(if(code < {MAX_INLINE_CATEGORIES}, (code, category), NULL)))"
+        measures = F.count("*"), F.sum(row_bytes(table)), F.expr(f"{first}.category")
+        measured = table.groupBy("column_name").agg(*measures).collect()
+        return cls(table, {name: ColumnCodes(*values) for name, *values in measured})
+
+    def add_codes(self, rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
+        """Add ``<column>_code``, null for unlisted text. Short lists become literals; others are joined."""
+        literals = {}
+        for name in columns:
+            codes = self.columns.get(name, ColumnCodes(0, 0, []))
+            if codes.categories == len(codes.first):
+                places = F.expr(f"array({', '.join(map(str, range(codes.categories)))})")
+                literals[f"{name}_code"] = F.try_element_at(F.map_from_arrays(F.lit(codes.first), places), name)
+            else:
+                listed = self.table.where(f"column_name = '{name}'")
+                renamed = listed.selectExpr(f"category AS {name}", f"code AS {name}_code", WEIGHT)
+                rows = Lookup(renamed, [name], codes.size_bytes).join(rows, row_key)
+        return rows.withColumns(literals)
 
 
 def _category_values(records: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per record and column, so that a single scan serves all columns."""
-    texts = records.select(*kept, *(category_text(name).alias(name) for name in columns))
+    texts = records.withColumns({name: category_text(name) for name in columns})
     return texts.unpivot(list(kept), list(columns), "column_name", "category")
 
 
@@ -57,13 +75,11 @@ def apply_label_codes(
     rows: DataFrame, vocabulary: Vocabulary, columns: Sequence[str] = CATEGORIES, row_key: str = RECORD_ID
 ) -> DataFrame:
     """Replace category text by its code. Unlisted text gets the first code and is counted in ``unseen``."""
-    joined = rows.withColumns({name: category_text(name) for name in columns})
-    for name in columns:
-        joined = vocabulary.lookup(name).join(joined, row_key)
-    codes = {name: F.col(f"{name}_code") for name in columns}
-    return joined.select(
-        *(fill_constant(codes[name]).alias(name) if name in codes else name for name in rows.columns),
-        sum(code.isNull().cast("int") for code in codes.values()).alias("unseen"),
+    texts = rows.withColumns({name: category_text(name) for name in columns})
+    unseen = " + ".join(f"int({name}_code IS NULL)" for name in columns)
+    return vocabulary.add_codes(texts, columns, row_key).selectExpr(
+        *(f"coalesce({name}_code, 0) AS {name}" if name in columns else f"`{name}`" for name in rows.columns),
+        f"{unseen} AS unseen",
     )
 
 

@@ -40,7 +40,7 @@ def enrich(treatments: DataFrame) -> DataFrame:
 
 def select_features(rows: DataFrame, *kept: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The record id, the ``kept`` columns and the features. Patient and outcome never reach a model."""
-    return rows.select(RECORD_ID, *kept, *(F.col(name).cast("double") for name in features))
+    return rows.selectExpr(RECORD_ID, *kept, *(f"double({name}) AS {name}" for name in features))
 
 
 def align_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -72,7 +72,7 @@ class Preprocessor:
 
     def describe(self, rows: DataFrame, row_key: str = RECORD_ID) -> DataFrame:
         """What the model sees: one row per input row and slot, with the value before and after scaling."""
-        raw = F.array(*(F.col(name).cast("double") for name in self.features))
+        raw = F.array(*self.features).cast("array<double>")
         scaled = apply_scaler(self.encode(rows, row_key).withColumn("_raw", raw), self.scaler)
         slots = F.arrays_zip(
             F.lit([scale.slot for scale in self.scaler]), F.lit(self.features), "_raw", F.array(*self.features)

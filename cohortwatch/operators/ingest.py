@@ -30,25 +30,26 @@ def parse_treatment_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped wherever they stand. Works on tables and streams, without a shuffle.
     """
     line = F.col("line_text")
-    fields = {name: F.get("_fields", at) for at, name in enumerate(TREATMENT_COLUMNS)}
-    texts = {name: F.when(~field.isin(*MISSING_TEXTS), field) for name, field in fields.items()}
-    typed = lines.withColumn("_fields", split_fields(line)).withColumns(
-        {name: _convert(texts[name], kind) for name, kind in TREATMENT_COLUMNS.items()}
+    fields = F.transform(split_fields(line), lambda field: F.when(~field.isin(*MISSING_TEXTS), field))
+    texts = {name: f"get(_fields, {at})" for at, name in enumerate(TREATMENT_COLUMNS)}
+    typed = lines.withColumns({"_fields": fields, "_is_data": ~line.isin("", HEADER)}).withColumns(
+        {name: _convert(F.expr(texts[name]), kind) for name, kind in TREATMENT_COLUMNS.items()}
     )
 
-    def fails(wanted: DataType) -> Column:
+    def unreadable(wanted: DataType) -> str:
         names = [name for name, kind in TREATMENT_COLUMNS.items() if kind == wanted]
-        return reduce(or_, (texts[name].isNotNull() & F.col(name).isNull() for name in names))
+        return " OR ".join(f"({texts[name]} IS NOT NULL AND {name} IS NULL)" for name in names)
 
-    is_skipped = line.isin("", HEADER)
-    checks = (F.size("_fields") != len(TREATMENT_COLUMNS), fails(DoubleType()), fails(DateType()))
-    error = F.when(~is_skipped, F.coalesce(*(F.when(check, name) for name, check in zip(ERRORS, checks))))
-    outcome = F.when(is_skipped, SKIPPED).when(F.col("error").isNull(), ACCEPTED).otherwise(REJECTED)
-    return typed.withColumn("error", error).select(
+    error = f"""
+        CASE WHEN NOT _is_data THEN NULL
+             WHEN size(_fields) != {len(TREATMENT_COLUMNS)} THEN 'field_count'
+             WHEN {unreadable(DoubleType())} THEN 'bad_number'
+             WHEN {unreadable(DateType())} THEN 'bad_date' END"""
+    return typed.withColumn("error", F.expr(error)).selectExpr(
         *lines.columns,
-        outcome.alias("outcome"),
+        f"if(_is_data, if(error IS NULL, '{ACCEPTED}', '{REJECTED}'), '{SKIPPED}') AS outcome",
         "error",
-        *(F.when(outcome == ACCEPTED, F.col(name)).alias(name) for name in TREATMENT_COLUMNS),
+        *(f"if(_is_data AND error IS NULL, {name}, NULL) AS {name}" for name in TREATMENT_COLUMNS),
     )
 
 

@@ -23,8 +23,8 @@ WEIGHT = "records"
 
 def row_bytes(table: DataFrame) -> Column:
     """An upper bound on the bytes that a row of numbers, dates and text takes in memory."""
-    texts = [fill_constant(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return sum(texts, F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long"))
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    return F.expr(" + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts]))
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Lookup:
             joined = records.join(F.broadcast(table), list(self.keys), "left")
         else:
             joined = self._salted_join(records, table, row_key)
-        return joined.select(*records.columns, *(name for name in table.columns if name not in self.keys))
+        return joined.select(records["*"], *(name for name in table.columns if name not in self.keys))
 
     def _hot_keys(self) -> DataFrame:
         """Hashes of the keys that would fill more than a quarter of a task, with the slices each needs.

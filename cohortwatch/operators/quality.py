@@ -11,7 +11,7 @@ from cohortwatch.functions.dates import month_label
 from cohortwatch.functions.labels import map_label
 from cohortwatch.functions.numbers import nan_to_null
 from cohortwatch.functions.text import category_text
-from cohortwatch.operators.rows import with_values
+from cohortwatch.operators.rows import by_slot, slot_name, with_values
 from cohortwatch.schema import CATEGORIES, DATE
 
 
@@ -34,23 +34,17 @@ def missing_value_profile(records: DataFrame) -> DataFrame:
 
 
 def feature_drift(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per month and feature, the mean and deviation of the scaled values; 0 and 1 mean no drift.
-
-    Features are aggregated side by side and turned into rows afterwards, so records are not multiplied.
-    """
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature_name"),
-            F.count(name).alias("present"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            F.avg(name).alias("scaled_mean"),
-            F.stddev_pop(name).alias("scaled_deviation"),
+    """Per month and feature, the mean and deviation of the scaled values; 0 and 1 mean no drift."""
+    dated = with_values(scaled, DATE).withColumn("month_start", F.trunc(DATE, "month"))
+    summary = (
+        by_slot(dated, features, "month_start")
+        .groupBy("month_start", "slot")
+        .agg(
+            F.count("value").alias("present"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.avg("value").alias("scaled_mean"),
+            F.stddev_pop("value").alias("scaled_deviation"),
         )
-        for name in features
-    ]
-    return (
-        with_values(scaled, DATE)
-        .groupBy(F.trunc(DATE, "month").alias(DATE))
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(month_label(DATE).alias("month_label"), F.inline("summaries"))
     )
+    names = month_label("month_start").alias("month_label"), slot_name(features).alias("feature_name")
+    return summary.select(*names, *summary.columns[2:])

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from statistics import fmean
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS_PER_PASS = 65_536
@@ -27,18 +27,19 @@ class _Span:
     low: float | None = None
     high: float | None = None
 
-    def bucket(self, buckets: int) -> Column:
-        """A number that never falls as the value rises, null outside the span."""
-        value = F.col(self.column)
+    def bucket(self, buckets: int) -> str:
+        """SQL for a number that never falls as the value rises, and is null outside the span."""
+        value = f"`{self.column}`"
         is_small = self.size is not None and self.size <= buckets
         if self.low is not None:
-            offset = value - self.low
-            number = offset if is_small else F.rint(offset / float(self.high - self.low) * buckets)
-            return F.when(value.between(self.low, self.high), number.cast("double"))
+            low, high = (f"{bound}{'D' if isinstance(bound, float) else 'L'}" for bound in (self.low, self.high))
+            offset = f"({value} - {low})"
+            number = offset if is_small else f"rint({offset} / ({high} - {low}) * {buckets})"
+            return f"if({value} >= {low} AND {value} <= {high}, double({number}), NULL)"
         if is_small:
-            return value.cast("double")
-        magnitude = F.rint((F.log2(F.abs(value.cast("double"))) - SMALLEST_EXPONENT) * BUCKETS_PER_DOUBLING)
-        return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
+            return f"double({value})"
+        magnitude = f"rint((log2(abs(double({value}))) - {SMALLEST_EXPONENT}) * {BUCKETS_PER_DOUBLING})"
+        return f"if({value} = 0, 0, signum({value}) * {magnitude})"
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,10 @@ class _Histogram:
 def _histograms(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, _Histogram]:
     """Count all spans in one pass."""
     buckets = max(BUCKETS_PER_PASS // len(spans), 2)
-    entries = [
-        F.struct(F.lit(at).alias("span"), span.bucket(buckets).alias("bucket"), rows[span.column].alias("value"))
-        for at, span in enumerate(spans)
-    ]
+    entries = ", ".join(f"{at}, {span.bucket(buckets)}, `{span.column}`" for at, span in enumerate(spans))
     counted = (
-        rows.select(F.inline(F.array(*entries)))
-        .where(F.col("bucket").isNotNull())
+        rows.selectExpr(f"stack({len(spans)}, {entries}) AS (span, bucket, value)")
+        .where("bucket IS NOT NULL")
         .groupBy("span", "bucket")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .toArrow()

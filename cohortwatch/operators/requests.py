@@ -2,10 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwatch.functions import json_members
+from cohortwatch.functions.json_members import (
+    is_json_null,
+    is_object,
+    member,
+    number_text,
+    parse_object,
+    string_value,
+)
 from cohortwatch.operators.rows import compute_once
 
 REQUEST_ID = "request_id"
@@ -38,85 +45,71 @@ REQUEST_DEFAULTS = {
 }
 
 # Below this, a double holds every whole number exactly.
-EXACT_WHOLE_LIMIT = 2.0**53
+EXACT_WHOLE_LIMIT = 2**53
 
+Defaults = Mapping[str, float | None]
 
-def _read_fields(requests: DataFrame) -> DataFrame:
-    """Add ``_is_object`` and, per field, its tagged JSON member and the text or double that it holds."""
-    body = F.col("_body")
-    members = requests.withColumn("_body", json_members.parse_object(F.col("request_body"), list(REQUEST_FIELDS)))
-    members = compute_once(
-        members,
-        {"_is_object": json_members.is_object(body)}
-        | {f"_member_{key}": json_members.member(body, key) for key in REQUEST_FIELDS},
-    )
-
-    def content(key: str) -> Column:
-        member = F.col(f"_member_{key}")
-        if REQUEST_FIELDS[key] is str:
-            return json_members.string_value(member)
-        return json_members.number_text(member).try_cast("double")
 
-    return members.withColumns({f"_content_{key}": content(key) for key in REQUEST_FIELDS})
+def _content(key: str) -> str:
+    """SQL for the text or the double that the field's JSON member holds."""
+    if REQUEST_FIELDS[key] is str:
+        return string_value(f"member_{key}")
+    return f"try_cast({number_text(f'member_{key}')} AS double)"
 
 
-def _value(key: str) -> Column:
-    """The field as its declared type, null if it does not fit."""
-    content = F.col(f"_content_{key}")
+def _value(key: str) -> str:
+    """SQL for the field as its declared type, null if it does not fit."""
+    content = f"content_{key}"
     if REQUEST_FIELDS[key] is not int:
         return content
-    all_digits = json_members.number_text(F.col(f"_member_{key}")).try_cast("decimal(38,0)")
-    return (
-        F.when(content.isNull() | (content != F.rint(content)), None)
-        .when(F.abs(content) < EXACT_WHOLE_LIMIT, content.cast("long"))
-        .otherwise(all_digits.try_cast("long"))
-    )
+    all_digits = f"try_cast({number_text(f'member_{key}')} AS decimal(38, 0))"
+    return f"""
+        CASE WHEN abs({content}) >= {EXACT_WHOLE_LIMIT} THEN try_cast({all_digits} AS bigint)
+             WHEN {content} = rint({content}) THEN bigint({content}) END"""
 
 
-def _fault(key: str, is_optional: bool) -> Column:
-    """What is wrong with the field, null if nothing is."""
-    member, content = F.col(f"_member_{key}"), F.col(f"_content_{key}")
-    fault = (
-        F.when(F.col(key.lower()).isNotNull(), None)
-        .when(member.isNull(), None if is_optional else "absent")
-        .when(json_members.is_json_null(member), "null")
-    )
-    if REQUEST_FIELDS[key] is int:
-        fault = fault.when(content != F.rint(content), "fraction")
-    return fault.otherwise("wrong_type")
+def _fault(key: str, is_optional: bool) -> str:
+    """SQL for what is wrong with the field, null if nothing is."""
+    is_fraction = f"content_{key} != rint(content_{key})" if REQUEST_FIELDS[key] is int else "false"
+    return f"""
+        CASE WHEN value_{key} IS NOT NULL THEN NULL
+             WHEN member_{key} IS NULL THEN if({is_optional}, NULL, 'absent')
+             WHEN {is_json_null(f"member_{key}")} THEN 'null'
+             WHEN {is_fraction} THEN 'fraction'
+             ELSE 'wrong_type' END"""
 
 
-def validate_requests(requests: DataFrame, defaults: Mapping[str, float | None] = REQUEST_DEFAULTS) -> DataFrame:
-    """Add the 14 typed fields in lower case, and for an invalid request its ``error`` and ``faults`` instead.
+def validate_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:
+    """Add the 14 typed fields in lower case, or for an invalid request its ``error`` and ``faults``.
 
     ``error`` is 'body' or the failing keys joined by commas; ``faults`` gives each one's kind in the same
     way. The keys of ``defaults`` are optional. Works on tables and streams, without a shuffle.
     """
-    typed = _read_fields(requests).withColumns({key.lower(): _value(key) for key in REQUEST_FIELDS})
-    faults = {key: _fault(key, key in defaults) for key in REQUEST_FIELDS}
-
-    def listed(parts: list[Column], whole_body: str) -> Column:
-        return F.when(F.col("_is_object"), F.concat_ws(",", *parts)).otherwise(whole_body)
-
-    checked = compute_once(
-        typed,
-        {
-            "error": listed([F.when(fault.isNotNull(), key) for key, fault in faults.items()], "body"),
-            "faults": listed(list(faults.values()), "malformed"),
-        },
+    keys = list(REQUEST_FIELDS)
+    parsed = requests.withColumn("parsed", parse_object("request_body", keys))
+    members = {"is_object": is_object("parsed")} | {f"member_{key}": member("parsed", key) for key in keys}
+    fields = (
+        compute_once(parsed, members)
+        .selectExpr("*", *(f"{_content(key)} AS content_{key}" for key in keys))
+        .selectExpr("*", *(f"{_value(key)} AS value_{key}" for key in keys))
+        .selectExpr("*", *(f"{_fault(key, key in defaults)} AS fault_{key}" for key in keys))
     )
-    is_valid = F.col("error") == ""
-    return checked.select(
+    failing = ", ".join(f"if(fault_{key} IS NULL, NULL, '{key}')" for key in keys)
+    kinds = ", ".join(f"fault_{key}" for key in keys)
+    verdict = {
+        "failing": f"if(is_object, concat_ws(',', {failing}), 'body')",
+        "kinds": f"if(is_object, concat_ws(',', {kinds}), 'malformed')",
+    }
+    fallbacks = {key: "NULL" if defaults.get(key) is None else defaults[key] for key in keys}
+    return compute_once(fields, verdict).selectExpr(
         *requests.columns,
-        *(F.when(~is_valid, F.col(name)).alias(name) for name in ("error", "faults")),
-        *(
-            F.when(is_valid, F.coalesce(key.lower(), F.lit(defaults.get(key)))).alias(key.lower())
-            for key in REQUEST_FIELDS
-        ),
+        "if(failing = '', NULL, failing) AS error",
+        "if(failing = '', NULL, kinds) AS faults",
+        *(f"if(failing = '', coalesce(value_{key}, {fallbacks[key]}), NULL) AS {key.lower()}" for key in keys),
     )
 
 
-def valid_requests(requests: DataFrame, defaults: Mapping[str, float | None] = REQUEST_DEFAULTS) -> DataFrame:
+def valid_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:
     """The typed fields of the requests that pass validation."""
     return validate_requests(requests, defaults).where("error IS NULL").drop("request_body", "error", "faults")
 

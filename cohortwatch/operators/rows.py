@@ -1,8 +1,6 @@
 """Small row-level steps that many operators share."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +8,28 @@ from pyspark.sql import functions as F
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new, costly columns in a way that keeps later filters from computing them again.
+def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add new columns from costly SQL expressions, in a way that keeps filters from computing them again.
 
     Spark copies a column's whole expression into each filter that it pushes below a projection. It does
     not push a filter below the generator that makes its columns, here one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def by_slot(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per row and numeric column: the column's ``slot``, from 0, and its ``value``.
+
+    A few aggregates grouped by slot compile to far less code than the same aggregates for each column.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (slot, value)")
+
+
+def slot_name(columns: Sequence[str]) -> Column:
+    """The name of the column that a row's ``slot`` stands for."""
+    return F.get(F.lit(list(columns)), "slot")

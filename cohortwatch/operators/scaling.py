@@ -7,9 +7,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.operators.rows import by_slot
 from cohortwatch.schema import FEATURES
 from cohortwatch.session import small_table
 
@@ -29,20 +30,24 @@ class FeatureScale(NamedTuple):
     center: float | None
     spread: float | None
 
+    def scaled(self) -> Column:
+        """The feature as (value - center) / spread, or null if training had no value for it."""
+        if self.center is None:
+            return F.expr("double(NULL)")
+        return F.expr(f"(`{self.feature_name}` - double('{self.center}')) / double('{self.spread}')")
+
 
 Scaler = Sequence[FeatureScale]
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     """Each feature's mean and deviation over its non-null values, in one pass. A constant has spread 1."""
-    values = train.select(*(F.col(name).cast("double") for name in features))
-    measures = (F.count, F.avg, F.stddev_pop, F.min, F.max)
-    summaries = values.agg(*(F.struct(*(measure(name) for measure in measures)) for name in features)).first()
-    scaler = []
-    for slot, (count, center, spread, low, high) in enumerate(summaries):
+    measures = [measure("value") for measure in (F.count, F.avg, F.stddev_pop, F.min, F.max)]
+    scaler = [FeatureScale(name, slot, 0, None, None) for slot, name in enumerate(features)]
+    for slot, count, center, spread, low, high in by_slot(train, features).groupBy("slot").agg(*measures).collect():
         if count and math.isclose(low, high, rel_tol=ROUNDING_NOISE):
             center, spread = low, 1.0
-        scaler.append(FeatureScale(features[slot], slot, count, center, spread))
+        scaler[slot] = FeatureScale(features[slot], slot, count, center, spread)
     return scaler
 
 
@@ -54,11 +59,9 @@ def require_features(rows: DataFrame, features: Sequence[str]) -> None:
 
 
 def apply_scaler(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace each feature by (value - center) / spread. Nulls stay null."""
+    """Replace each feature by its scaled value. Nulls stay null."""
     require_features(rows, [scale.feature_name for scale in scaler])
-    return rows.withColumns(
-        {name: (F.col(name) - F.lit(center)) / F.lit(spread) for name, _, _, center, spread in scaler}
-    )
+    return rows.withColumns({scale.feature_name: scale.scaled() for scale in scaler})
 
 
 def scaler_table(spark: SparkSession, scaler: Scaler) -> DataFrame:

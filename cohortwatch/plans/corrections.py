@@ -66,7 +66,7 @@ def store_treatments(treatments: DataFrame, path: str) -> None:
         publish_table(as_first_versions(treatments).withColumn("change", F.lit("kept")), f"{path}/base")
 
 
-def read_treatments(spark: SparkSession, path: str) -> DataFrame:
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Each stored record in its winning version, with its ``change``: 'kept', 'updated' or 'inserted'."""
     store = _Store(spark, path)
     return overlay(store.base(RECORD_SCHEMA), store.changes(RECORD_SCHEMA), [RECORD_ID])
@@ -85,7 +85,7 @@ def merge_feed(feed: DataFrame, path: str) -> None:
 
 def compact_treatments(spark: SparkSession, path: str) -> None:
     """Fold the changes into a new base, once they have grown large. Versions are kept."""
-    publish_table(read_treatments(spark, path), f"{path}/base")
+    publish_table(read_merged(spark, path), f"{path}/base")
 
 
 def store_usage_series(treatments: DataFrame, path: str) -> None:

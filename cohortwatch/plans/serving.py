@@ -59,7 +59,7 @@ def predict_treatments(enriched: DataFrame, release: Release, path: str) -> Data
 
 
 @dataclass(frozen=True)
-class Review:
+class ModelAudit:
     """A released model set against a table of treatments and its hold-out."""
 
     release: Release
@@ -67,7 +67,7 @@ class Review:
     holdout: Holdout
 
     @classmethod
-    def of(cls, treatments: DataFrame, load_release: Callable[[], Release]) -> "Review":
+    def of(cls, treatments: DataFrame, load_release: Callable[[], Release]) -> "ModelAudit":
         """Load the model while the table is enriched and its hold-out is found."""
         spark = treatments.sparkSession
         return cls(*concurrently(spark, load_release, lambda: enrich(treatments), lambda: find_holdout(treatments)))
@@ -97,11 +97,11 @@ class Review:
         return shap_values(self.release.trees, scaled, self.background)
 
 
-def explain_holdout(review: Review, path: str) -> DataFrame:
+def explain_holdout(audit: ModelAudit, path: str) -> DataFrame:
     """Publish a Shapley value for every held-out record and feature."""
-    return publish_table(attributions(review.explain(review.test_rows), review.features, "base_value"), path)
+    return publish_table(attributions(audit.explain(audit.test_rows), audit.features, "base_value"), path)
 
 
-def summarise_holdout(review: Review, path: str) -> DataFrame:
+def summarise_holdout(audit: ModelAudit, path: str) -> DataFrame:
     """Publish the dashboard's ranking of features by their Shapley values on the hold-out."""
-    return publish_table(shap_summary(review.explain(review.test_rows), review.features), path)
+    return publish_table(shap_summary(audit.explain(audit.test_rows), audit.features), path)

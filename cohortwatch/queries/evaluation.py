@@ -13,9 +13,8 @@ from cohortwatch.operators.features import REGION_NAME
 from cohortwatch.operators.metrics import METRICS
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.scorecard import rule_score as scorecard_score
-from cohortwatch.plans.serving import Review
-from cohortwatch.queries.explanation import deployed_review
-from cohortwatch.queries.scoring import release_and_records
+from cohortwatch.plans.serving import ModelAudit
+from cohortwatch.queries.inputs import deployed_audit, read_treatments, release_and_records
 from cohortwatch.schema import DATE, LABEL, RECORD_ID
 from cohortwatch.sources.artifacts import deployed_release
 from cohortwatch.sources.metric_reports import lookup_metric, read_metrics, report_id, write_metrics
@@ -72,14 +71,14 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every treatment's score on the additive resistance scorecard."""
-    return read_table(spark, data_dir, "treatments").select(RECORD_ID, scorecard_score().alias("score"))
+    return read_treatments(spark, data_dir).select(RECORD_ID, scorecard_score().alias("score"))
 
 
 def scorecard_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's metrics beside the deployed model's, on the same labelled hold-out records."""
-    treatments = read_table(spark, data_dir, "treatments").withColumn("scorecard", scorecard_score())
-    review = Review.of(treatments, lambda: deployed_release(spark, data_dir))
-    scored = review.release.score_scaled(with_values(review.test_rows, LABEL))
+    treatments = read_treatments(spark, data_dir).withColumn("scorecard", scorecard_score())
+    audit = ModelAudit.of(treatments, lambda: deployed_release(spark, data_dir))
+    scored = audit.release.score_scaled(with_values(audit.test_rows, LABEL))
     both = scored.withColumnRenamed("probability", "served").unpivot(LABEL, ["scorecard", "served"], "model", "probability")
     compared = metrics.compare_models(both.withColumn("prediction", predicted_class(F.col("probability"))))
     return compared.select("model", "cases", *METRICS)
@@ -102,5 +101,5 @@ def model_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's hold-out log loss and accuracy after each of its trees."""
-    review = deployed_review(spark, data_dir)
-    return review.release.trees.learning_curve(with_values(review.test_rows, LABEL))
+    audit = deployed_audit(spark, data_dir)
+    return audit.release.trees.learning_curve(with_values(audit.test_rows, LABEL))

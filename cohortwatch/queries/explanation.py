@@ -8,42 +8,35 @@ from cohortwatch.operators.requests import REQUEST_ID
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.scoring import high_risk_requests
 from cohortwatch.plans import serving
-from cohortwatch.queries.scoring import read_requests
-from cohortwatch.sources.artifacts import deployed_release
+from cohortwatch.queries.inputs import deployed_audit, read_requests
 from cohortwatch.sources.storage import scratch_folder
-from cohortwatch.sources.tables import read_table
-
-
-def deployed_review(spark: SparkSession, data_dir: str) -> serving.Review:
-    """The deployed model set against the treatment table."""
-    return serving.Review.of(read_table(spark, data_dir, "treatments"), lambda: deployed_release(spark, data_dir))
 
 
 def explain_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact Shapley value for every held-out record and feature."""
-    return serving.explain_holdout(deployed_review(spark, data_dir), scratch_folder(spark))
+    return serving.explain_holdout(deployed_audit(spark, data_dir), scratch_folder(spark))
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by mean absolute Shapley value on the hold-out, with each one's spread."""
-    return serving.summarise_holdout(deployed_review(spark, data_dir), scratch_folder(spark))
+    return serving.summarise_holdout(deployed_audit(spark, data_dir), scratch_folder(spark))
 
 
 def regional_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features raise or lower predicted resistance in each region, over all of its records."""
-    review = deployed_review(spark, data_dir)
-    explained = review.explain(with_values(review.scaled, REGION_NAME))
-    return explain.mean_attributions(explained, review.features, [REGION_NAME]).withColumnRenamed(REGION_NAME, "region")
+    audit = deployed_audit(spark, data_dir)
+    explained = audit.explain(with_values(audit.scaled, REGION_NAME))
+    return explain.mean_attributions(explained, audit.features, [REGION_NAME]).withColumnRenamed(REGION_NAME, "region")
 
 
 def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importance over the whole table, estimated from a sample to within 5% or 0.002."""
-    review = deployed_review(spark, data_dir)
-    return explain.shap_importance_approx(review.release.trees, review.scaled, review.background, review.holdout.records)
+    audit = deployed_audit(spark, data_dir)
+    return explain.shap_importance_approx(audit.release.trees, audit.scaled, audit.background, audit.holdout.records)
 
 
 def explain_high_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that contribute most to each high-risk answer."""
-    review = deployed_review(spark, data_dir)
-    explained = review.explain(high_risk_requests(read_requests(spark, data_dir), review.release))
-    return explain.top_attributions(explained, review.features, REQUEST_ID)
+    audit = deployed_audit(spark, data_dir)
+    explained = audit.explain(high_risk_requests(read_requests(spark, data_dir), audit.release))
+    return explain.top_attributions(explained, audit.features, REQUEST_ID)

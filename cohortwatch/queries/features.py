@@ -9,6 +9,7 @@ from cohortwatch.operators.explain import BACKGROUND_ROWS, REVIEW_ROWS
 from cohortwatch.operators.features import enrich, select_features
 from cohortwatch.operators.lookup import WEIGHT
 from cohortwatch.plans import preparation
+from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import CATEGORIES, DATE, LABEL, RATE_HISTORY, RECORD_ID, USAGE_HISTORY
 from cohortwatch.session import concurrently
 from cohortwatch.sources import artifacts
@@ -16,13 +17,9 @@ from cohortwatch.sources.storage import scratch_folder
 from cohortwatch.sources.tables import read_table
 
 
-def _treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "treatments")
-
-
 def impute_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages with gaps filled by the exact median, and dosages by the most frequent one."""
-    treatments = _treatments(spark, data_dir)
+    treatments = read_treatments(spark, data_dir)
     flagged = treatments.select(
         RECORD_ID,
         "age",
@@ -35,70 +32,70 @@ def impute_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages with gaps filled by a one-pass approximate median."""
-    ages = _treatments(spark, data_dir).select(RECORD_ID, "age", nan_to_null("age").isNull().alias("was_missing"))
+    ages = read_treatments(spark, data_dir).select(RECORD_ID, "age", nan_to_null("age").isNull().alias("was_missing"))
     return impute.impute_median_approx(ages, "age")
 
 
 def mask_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages and dosages with a repeatable random 5% of each blanked."""
-    masked = masking.mask_values(_treatments(spark, data_dir))
+    masked = masking.mask_values(read_treatments(spark, data_dir))
     return masked.select(RECORD_ID, "age", "dosage_mg", "age_masked", F.col("dosage_mg_masked").alias("dosage_masked"))
 
 
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fills for age and dosage are from values that were hidden on purpose."""
-    return masking.imputation_error(_treatments(spark, data_dir))
+    return masking.imputation_error(read_treatments(spark, data_dir))
 
 
 def region_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily resistance rate, its 30-day mean, and that mean on the previous observed day."""
-    return history.rate_series(_treatments(spark, data_dir)).drop(WEIGHT)
+    return history.rate_series(read_treatments(spark, data_dir)).drop(WEIGHT)
 
 
 def hospital_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prescriptions per hospital and antibiotic, their 30-day sum, and the previous observed day's."""
-    return history.usage_series(_treatments(spark, data_dir))
+    return history.usage_series(read_treatments(spark, data_dir))
 
 
 def add_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's earlier 30-day regional resistance rate."""
-    return history.add_rate_history(_treatments(spark, data_dir)).select(RECORD_ID, RATE_HISTORY, "was_filled")
+    return history.add_rate_history(read_treatments(spark, data_dir)).select(RECORD_ID, RATE_HISTORY, "was_filled")
 
 
 def add_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's earlier 30-day count of prescriptions of its antibiotic in its hospital."""
-    return history.add_usage_history(_treatments(spark, data_dir)).select(RECORD_ID, "history_date", USAGE_HISTORY)
+    return history.add_usage_history(read_treatments(spark, data_dir)).select(RECORD_ID, "history_date", USAGE_HISTORY)
 
 
 def add_rate_history_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate history with a lag that crosses region borders, for models that were trained on it."""
-    records = history.add_rate_history(_treatments(spark, data_dir), scope="global")
+    records = history.add_rate_history(read_treatments(spark, data_dir), scope="global")
     return records.select(RECORD_ID, RATE_HISTORY, "was_filled")
 
 
 def add_usage_history_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage history with a lag that crosses pair borders, for models that were trained on it."""
-    return history.add_usage_history(_treatments(spark, data_dir), scope="global").select(RECORD_ID, USAGE_HISTORY)
+    return history.add_usage_history(read_treatments(spark, data_dir), scope="global").select(RECORD_ID, USAGE_HISTORY)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records numbered in time order, with the latest fifth held out."""
-    return split.chronological_split(_treatments(spark, data_dir).select(RECORD_ID, DATE))
+    return split.chronological_split(read_treatments(spark, data_dir).select(RECORD_ID, DATE))
 
 
 def split_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole-day cutoff at the 80% point in time, and the split sizes that it gives."""
-    return split.whole_day_cutoff(_treatments(spark, data_dir))
+    return split.whole_day_cutoff(read_treatments(spark, data_dir))
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest 500 held-out records, of which the first 100 are the background for explanations."""
-    return split.review_rows(_treatments(spark, data_dir).select(RECORD_ID, DATE), REVIEW_ROWS, BACKGROUND_ROWS)
+    return split.review_rows(read_treatments(spark, data_dir).select(RECORD_ID, DATE), REVIEW_ROWS, BACKGROUND_ROWS)
 
 
 def fit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vocabularies of the six category columns."""
-    return artifacts.save_vocabulary(encoding.fit_label_codes(_treatments(spark, data_dir)), scratch_folder(spark))
+    return artifacts.save_vocabulary(encoding.fit_label_codes(read_treatments(spark, data_dir)), scratch_folder(spark))
 
 
 def apply_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,36 +107,36 @@ def apply_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that the deployed model silently takes for its first category."""
-    return encoding.unseen_categories(_treatments(spark, data_dir), artifacts.deployed_vocabulary(spark, data_dir))
+    return encoding.unseen_categories(read_treatments(spark, data_dir), artifacts.deployed_vocabulary(spark, data_dir))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature table with its label."""
-    return select_features(preparation.build_features(_treatments(spark, data_dir), scratch_folder(spark)), LABEL)
+    return select_features(preparation.build_features(read_treatments(spark, data_dir), scratch_folder(spark)), LABEL)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mean and deviation of every feature over the train rows."""
     folder = scratch_folder(spark)
-    features = preparation.split_features(_treatments(spark, data_dir), folder)
+    features = preparation.split_features(read_treatments(spark, data_dir), folder)
     return artifacts.save_scaler(spark, scaling.fit_scaler(features.where(F.col("split") == split.TRAIN)), folder)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored train and test splits: scaled features with their labels."""
-    prepared = preparation.prepare_training(_treatments(spark, data_dir), scratch_folder(spark))
+    prepared = preparation.prepare_training(read_treatments(spark, data_dir), scratch_folder(spark))
     return select_features(artifacts.load_splits(spark, prepared), "split", LABEL)
 
 
 def prepare_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's features with the deployed model's codes and scaling."""
     preprocessor = artifacts.deployed_preprocessor(spark, data_dir)
-    return preparation.prepare_inference(_treatments(spark, data_dir), preprocessor).scaled
+    return preparation.prepare_inference(read_treatments(spark, data_dir), preprocessor).scaled
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each feature has moved from the deployed model's statistics."""
     preprocessor, enriched = concurrently(
-        spark, lambda: artifacts.deployed_preprocessor(spark, data_dir), lambda: enrich(_treatments(spark, data_dir))
+        spark, lambda: artifacts.deployed_preprocessor(spark, data_dir), lambda: enrich(read_treatments(spark, data_dir))
     )
     return quality.feature_drift(preprocessor.transform(enriched), preprocessor.features)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortwatch.operators import quality
 from cohortwatch.operators.ingest import SKIPPED
 from cohortwatch.plans import corrections, intake
+from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import RECORD_ID, TREATMENT_COLUMNS
 from cohortwatch.sources.storage import scratch_folder
 from cohortwatch.sources.tables import read_table
@@ -20,25 +21,25 @@ def ingest_treatment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_treatments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment table after a round trip through date-ordered CSV files."""
     path = scratch_folder(spark)
-    intake.export_treatments(read_table(spark, data_dir, "treatments"), path)
+    intake.export_treatments(read_treatments(spark, data_dir), path)
     return intake.read_export(spark, path)
 
 
 def merge_treatment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored treatment table after upserting the feed's new records, lab results and corrections."""
     path = scratch_folder(spark)
-    corrections.store_treatments(read_table(spark, data_dir, "treatments"), path)
+    corrections.store_treatments(read_treatments(spark, data_dir), path)
     corrections.merge_feed(read_table(spark, data_dir, "treatment_feed"), path)
-    return corrections.read_treatments(spark, path).select(RECORD_ID, *TREATMENT_COLUMNS, "change", "delivery_id")
+    return corrections.read_merged(spark, path).select(RECORD_ID, *TREATMENT_COLUMNS, "change", "delivery_id")
 
 
 def refresh_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the feed inserts, updates and deletes in the stored 30-day usage series."""
-    treatments, path = read_table(spark, data_dir, "treatments"), scratch_folder(spark)
+    treatments, path = read_treatments(spark, data_dir), scratch_folder(spark)
     corrections.store_usage_series(treatments, path)
     return corrections.refresh_usage_series(treatments, read_table(spark, data_dir, "treatment_feed"), path)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, the gaps that preparation must fill or that keep records out of training."""
-    return quality.missing_value_profile(read_table(spark, data_dir, "treatments"))
+    return quality.missing_value_profile(read_treatments(spark, data_dir))

@@ -4,25 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators import requests, scoring
-from cohortwatch.operators.features import enrich
 from cohortwatch.operators.requests import REQUEST_FIELDS, REQUEST_ID
 from cohortwatch.plans import serving
+from cohortwatch.queries.inputs import read_requests, read_treatments, release_and_records
 from cohortwatch.schema import RATE_HISTORY, USAGE_HISTORY
-from cohortwatch.session import concurrently, on_all_cores
+from cohortwatch.session import concurrently
 from cohortwatch.sources.artifacts import deployed_preprocessor, deployed_release
 from cohortwatch.sources.storage import scratch_folder
-from cohortwatch.sources.tables import read_table
-
-
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request table, spread for parsing."""
-    return on_all_cores(read_table(spark, data_dir, "scoring_requests"), REQUEST_ID)
-
-
-def release_and_records(spark: SparkSession, data_dir: str) -> list:
-    """The deployed model and the enriched treatments, made ready at the same time."""
-    treatments = read_table(spark, data_dir, "treatments")
-    return concurrently(spark, lambda: deployed_release(spark, data_dir), lambda: enrich(treatments))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +38,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests scored with histories from the stored treatments where the caller gave none."""
-    treatments = read_table(spark, data_dir, "treatments")
+    treatments = read_treatments(spark, data_dir)
     release, completed = concurrently(
         spark,
         lambda: deployed_release(spark, data_dir),

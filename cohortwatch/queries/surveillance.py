@@ -6,15 +6,12 @@ from cohortwatch.functions.labels import flag_equals
 from cohortwatch.operators import stewardship, surveillance
 from cohortwatch.operators.surveillance import PAIR, SEGMENT, daily_cases, in_segments
 from cohortwatch.plans.reporting import publish_report
+from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import DATE, RECORD_ID
 from cohortwatch.sources.storage import scratch_folder
 from cohortwatch.sources.tables import read_table
 
 
-def _treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "treatments")
-
-
 def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions, resistant cases and the current alert per segment. Absent input counts as empty."""
     return publish_report(read_table(spark, data_dir, "treatments", missing_ok=True), scratch_folder(spark))
@@ -22,61 +19,61 @@ def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's headline figures and alert message as display text."""
-    return surveillance.format_kpis(surveillance.surveillance_report(daily_cases(_treatments(spark, data_dir))))
+    return surveillance.format_kpis(surveillance.surveillance_report(daily_cases(read_treatments(spark, data_dir))))
 
 
 def region_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that a report can be filtered by, in order of first appearance."""
-    return surveillance.distinct_values(_treatments(spark, data_dir), "region")
+    return surveillance.distinct_values(read_treatments(spark, data_dir), "region")
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resistance rate per segment and calendar month."""
-    return surveillance.monthly_trend(daily_cases(_treatments(spark, data_dir)))
+    return surveillance.monthly_trend(daily_cases(read_treatments(spark, data_dir)))
 
 
 def rate_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's full strain-by-antibiotic grid of resistance rates."""
-    return surveillance.rate_crosstab(_treatments(spark, data_dir))
+    return surveillance.rate_crosstab(read_treatments(spark, data_dir))
 
 
 def recent_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records behind each segment's current alert."""
-    recent = surveillance.filter_recent(in_segments(_treatments(spark, data_dir)), SEGMENT)
+    recent = surveillance.filter_recent(in_segments(read_treatments(spark, data_dir)), SEGMENT)
     return recent.select(SEGMENT, RECORD_ID, DATE, "days_back", "hospital_id", *PAIR, flag_equals().alias("resistant"))
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The early warning that each segment had on every past day."""
-    alerts = surveillance.alert_history(daily_cases(_treatments(spark, data_dir)))
+    alerts = surveillance.alert_history(daily_cases(read_treatments(spark, data_dir)))
     return alerts.withColumnRenamed(DATE, "as_of_date")
 
 
 def distinct_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated patients treated, and with a resistant infection, per segment and year."""
-    return surveillance.distinct_patients(_treatments(spark, data_dir))
+    return surveillance.distinct_patients(read_treatments(spark, data_dir))
 
 
 def hospital_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day early warning for every hospital, and how stale its data is."""
-    return stewardship.hospital_alerts(_treatments(spark, data_dir))
+    return stewardship.hospital_alerts(read_treatments(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of critical resistance per hospital, with its length and peak."""
-    return stewardship.alert_episodes(_treatments(spark, data_dir))
+    return stewardship.alert_episodes(read_treatments(spark, data_dir))
 
 
 def strain_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strain and antibiotic pairs behind each region's current alert."""
-    return stewardship.strain_hotspots(_treatments(spark, data_dir))
+    return stewardship.strain_hotspots(read_treatments(spark, data_dir))
 
 
 def hospital_antibiogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's yearly resistance rates beside those of all hospitals and of its previous year."""
-    return stewardship.hospital_antibiogram(_treatments(spark, data_dir))
+    return stewardship.hospital_antibiogram(read_treatments(spark, data_dir))
 
 
 def usage_resistance_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per antibiotic, whether resistant cases follow heavier recent use in the same hospital."""
-    return stewardship.usage_resistance_link(_treatments(spark, data_dir))
+    return stewardship.usage_resistance_link(read_treatments(spark, data_dir))

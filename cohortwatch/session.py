@@ -27,11 +27,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent steps at once, so that their Spark jobs share the cluster; return their results."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 @contextmanager

@@ -69,7 +69,7 @@ def _checked_preprocessor(vocabulary_table: DataFrame, statistics: DataFrame) ->
     )
     preprocessor = Preprocessor(vocabulary, scaler)
     lacking = [name for name in FEATURES if name not in preprocessor.features]
-    lacking += [f"the categories of {name}" for name in CATEGORIES if name not in vocabulary.size_bytes]
+    lacking += [f"the categories of {name}" for name in CATEGORIES if name not in vocabulary.columns]
     if lacking:
         raise MissingInputError(f"The stored preprocessing state lacks {', '.join(lacking)}.")
     return preprocessor
