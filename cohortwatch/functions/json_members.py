@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType
 from cohortwatch.functions.numbers import DECIMAL_PATTERN
 from cohortwatch.schema import struct_of
 
-STRING_OR_NULL = r'(?s)(?<!\\)(?:"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*+:))'
+STRING_OR_NULL = r'(?s)"(?<!\\")([^"\\]*+(?:\\.[^"\\]*+)*+)"|(null)(?<!\\null)(?!\s*+:)'
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -12,6 +12,7 @@ from cohortwatch.functions.labels import predicted_class
 from cohortwatch.functions.numbers import sigmoid
 from cohortwatch.models.newton import fit_together
 from cohortwatch.operators.metrics import compare_models
+from cohortwatch.operators.rows import by_slot
 from cohortwatch.operators.scaling import ROUNDING_NOISE
 from cohortwatch.schema import DATE, FEATURES, LABEL
 from cohortwatch.session import small_table
@@ -29,16 +30,19 @@ class _Fold(NamedTuple):
 
 def _folds(rows: DataFrame, features: Sequence[str]) -> list[_Fold]:
     """The quarters that follow rows of both labels. One pass gives each quarter's moments to pool."""
-    moments = (F.array(*map(measure, features)) for measure in (F.avg, F.var_pop, F.min, F.max))
-    quarters = sorted(rows.groupBy("start").agg(F.count("*"), F.sum(LABEL), *moments).collect())
+    measures = [measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max)]
+    moments = by_slot(rows, [LABEL, *features], "start").groupBy("start", "slot").agg(*measures)
+    # By measure, calendar quarter and column; the label is column 0.
+    table = np.reshape(sorted(moments.collect()), (-1, 1 + len(features), len(moments.columns))).transpose(2, 0, 1)
     folds = []
-    for at in range(1, len(quarters)):
-        _, sizes, positives, means, variances, lows, highs = map(np.array, zip(*quarters[:at]))
-        if 0 < positives.sum() < sizes.sum():
-            center = np.average(means, axis=0, weights=sizes)
-            spread = np.sqrt(np.average(variances + (means - center) ** 2, axis=0, weights=sizes))
-            is_constant = np.isclose(lows.min(axis=0), highs.max(axis=0), rtol=ROUNDING_NOISE, atol=0)
-            folds.append(_Fold(quarters[at].start, int(sizes.sum()), center, np.where(is_constant, 1, spread)))
+    for at, start in enumerate(table[0, 1:, 0], start=1):
+        sizes, means, variances, lows, highs = table[2:, :at]
+        center = np.average(means, axis=0, weights=sizes)
+        spread = np.sqrt(np.average(variances + (means - center) ** 2, axis=0, weights=sizes))
+        is_constant = np.isclose(lows.min(axis=0), highs.max(axis=0), rtol=ROUNDING_NOISE, atol=0)
+        if not is_constant[0]:
+            spread[is_constant] = 1
+            folds.append(_Fold(int(start), int(sizes[:, 0].sum()), center[1:], spread[1:]))
     return folds
 
 

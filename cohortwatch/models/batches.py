@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 MAX_COLLECTED_SUMS = 32
+PACKED_COLUMNS = ["_width", "_block"]
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -36,8 +37,30 @@ def map_rows(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str],
     return function.asNondeterministic()(*inputs)
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """Numeric rows as one block of bytes per Arrow batch, for fits that read them many times.
+
+    Cached blocks reach Python by a plain copy, whereas cached rows are converted value by value each time.
+    """
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([[batch.num_columns], [to_matrix(batch.columns).tobytes()]], PACKED_COLUMNS)
+
+    return rows.mapInArrow(to_blocks, "{} long, {} binary".format(*PACKED_COLUMNS))
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if batch.schema.names == PACKED_COLUMNS:
+            for width, block in zip(*batch.columns):
+                yield np.frombuffer(block.as_buffer()).reshape(-1, width.as_py())
+        else:
+            yield to_matrix(batch.columns)
+
+
 def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
-    """Reduce each partition's batches to a vector of fixed length, and add the vectors up.
+    """Reduce each partition of plain or packed rows to a vector of fixed length, and add the vectors up.
 
     The sum is taken in levels, so no task and no caller receives more than a few hundred vectors.
     """
@@ -52,7 +75,7 @@ def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[np.ndarra
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum(np.frombuffer(vector.as_py()) for batch in batches for vector in batch[0])
 
-    sums = reduce_with(rows, lambda batches: summarise(to_matrix(batch.columns) for batch in batches))
+    sums = reduce_with(rows, lambda batches: summarise(_matrices(batches)))
     partitions = rows.rdd.getNumPartitions()
     while partitions > MAX_COLLECTED_SUMS:
         partitions = max(math.isqrt(partitions), math.ceil(partitions / 256))

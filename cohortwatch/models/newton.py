@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.models.batches import sum_over_partitions, to_matrix
+from cohortwatch.models.batches import pack, sum_over_partitions, to_matrix
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import FEATURES, LABEL
@@ -76,9 +76,9 @@ def fit_together(rows: DataFrame, assign: Assignment, models: int, features: int
                     terms[model] += _loss_terms(own_rows, weights[model])
             return terms.ravel()
 
-        return sum_over_partitions(rows, summarise)
+        return sum_over_partitions(blocks, summarise)
 
-    with cached(rows):
+    with cached(pack(rows)) as blocks:
         return _minimise(measure, models, features)
 
 

@@ -28,21 +28,25 @@ def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(DATE)
 
 
-def _rolling(aggregate: str, value: str, keys: Sequence[str], days: int) -> Column:
-    """An aggregate over the ``days`` that end on a row's own. Only SQL can state a range frame on dates."""
+def _over_days(aggregate: str, keys: Sequence[str], farthest: int | str, nearest: int) -> Column:
+    """An aggregate over the rows from ``farthest`` to ``nearest`` days back. Only SQL can state that frame."""
     partition = ", ".join(f"`{key}`" for key in keys)
-    frame = f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW"
-    return F.expr(f"{aggregate}(`{value}`) OVER (PARTITION BY {partition} ORDER BY {DATE} {frame})")
+    frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {partition} ORDER BY {DATE} {frame})")
 
 
 def rolling_mean(value: str, keys: Sequence[str], days: int = WINDOW_DAYS) -> Column:
-    """The unweighted mean of a daily value over the trailing days, skipping nulls."""
-    return _rolling("avg", value, keys, days)
+    """The unweighted mean of a daily value over the ``days`` that end on a row's own, skipping nulls."""
+    return _over_days(f"avg({value})", keys, days - 1, 0)
 
 
-def rolling_sum(value: str, keys: Sequence[str], days: int = WINDOW_DAYS) -> Column:
-    """The sum of a daily value over the trailing days."""
-    return _rolling("sum", value, keys, days)
+def rolling_sum(count: str, keys: Sequence[str], days: int = WINDOW_DAYS) -> Column:
+    """The sum of a daily count over the ``days`` that end on a row's own.
+
+    Spark adds a sliding frame up afresh for every row; the difference of two running sums costs two steps.
+    """
+    so_far, before_window = (_over_days(f"sum({count})", keys, "UNBOUNDED", back) for back in (0, days))
+    return so_far - fill_constant(before_window)
 
 
 def daily_rate(records: DataFrame, keys: Sequence[str] = RATE_KEYS) -> DataFrame:

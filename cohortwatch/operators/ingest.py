@@ -1,8 +1,5 @@
 """Checking raw CSV lines against the declared treatment schema."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType
@@ -10,6 +7,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType
 from cohortwatch.functions.csv_fields import split_fields
 from cohortwatch.functions.dates import parse_date
 from cohortwatch.functions.numbers import decimal_text
+from cohortwatch.operators.rows import compute_once
 from cohortwatch.schema import CSV_COLUMNS, DATE, TREATMENT_COLUMNS
 
 HEADER = ",".join(CSV_COLUMNS)
@@ -30,15 +28,18 @@ def parse_treatment_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped wherever they stand. Works on tables and streams, without a shuffle.
     """
     line = F.col("line_text")
-    fields = F.transform(split_fields(line), lambda field: F.when(~field.isin(*MISSING_TEXTS), field))
-    texts = {name: f"get(_fields, {at})" for at, name in enumerate(TREATMENT_COLUMNS)}
-    typed = lines.withColumns({"_fields": fields, "_is_data": ~line.isin("", HEADER)}).withColumns(
-        {name: _convert(F.expr(texts[name]), kind) for name, kind in TREATMENT_COLUMNS.items()}
+    split = lines.withColumns({"_fields": split_fields(line), "_is_data": ~line.isin("", HEADER)})
+    texts = {
+        f"_{name}": f"if(get(_fields, {at}) IN {MISSING_TEXTS}, NULL, get(_fields, {at}))"
+        for at, name in enumerate(TREATMENT_COLUMNS)
+    }
+    typed = compute_once(split, texts).withColumns(
+        {name: _convert(F.col(f"_{name}"), kind) for name, kind in TREATMENT_COLUMNS.items()}
     )
 
     def unreadable(wanted: DataType) -> str:
         names = [name for name, kind in TREATMENT_COLUMNS.items() if kind == wanted]
-        return " OR ".join(f"({texts[name]} IS NOT NULL AND {name} IS NULL)" for name in names)
+        return " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in names)
 
     error = f"""
         CASE WHEN NOT _is_data THEN NULL

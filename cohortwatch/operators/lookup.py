@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import fill_constant
@@ -38,12 +38,10 @@ class Lookup:
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
-        """Compute ``table`` once, measuring its size and any other aggregate ``figures`` on the way."""
-        measured = Observation()
-        size = fill_constant(F.sum(row_bytes(table))).alias("size_bytes")
-        stored = materialize(table.observe(measured, size, *(f.alias(name) for name, f in figures.items())))
-        values = measured.get
-        return cls(stored, list(keys), values["size_bytes"], {name: values[name] for name in figures})
+        """Compute ``table`` once, and measure its size and any other aggregate ``figures``."""
+        stored = materialize(table)
+        size_bytes, *values = stored.agg(F.sum(row_bytes(stored)), *figures.values()).first()
+        return cls(stored, list(keys), size_bytes or 0, dict(zip(figures, values)))
 
     def join(self, records: DataFrame, row_key: str = RECORD_ID) -> DataFrame:
         """Add the table's value columns to ``records``, null where a key has no row.
@@ -76,12 +74,13 @@ class Lookup:
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.withColumn("_hash", F.xxhash64(*self.keys)).join(hot, "_hash", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
+            return marked.withColumn("_salt", salt).select(side["*"], F.expr("_hash ^ _salt AS _slice"))
 
         unmatched = reduce(or_, (F.col(key).isNull() for key in self.keys))
         scatter = F.xxhash64(row_key)
+        # The slice leads the join keys, so the sort mostly compares one number instead of texts.
         return salted(records, F.when(unmatched, scatter).otherwise(F.pmod(scatter, slices))).join(
             salted(table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge"),
-            [*self.keys, "_salt"],
+            ["_slice", *self.keys],
             "left",
         )

@@ -1,6 +1,7 @@
 """Validating JSON prediction requests. A bad request gets an error value and never fails the job."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,27 +51,24 @@ EXACT_WHOLE_LIMIT = 2**53
 Defaults = Mapping[str, float | None]
 
 
-def _content(key: str) -> str:
-    """SQL for the text or the double that the field's JSON member holds."""
-    if REQUEST_FIELDS[key] is str:
-        return string_value(f"member_{key}")
-    return f"try_cast({number_text(f'member_{key}')} AS double)"
+def _text(key: str) -> str:
+    """SQL for the text that the field's value is read from, null if its JSON type cannot give one."""
+    read = string_value if REQUEST_FIELDS[key] is str else number_text
+    return read(f"member_{key}")
 
 
 def _value(key: str) -> str:
     """SQL for the field as its declared type, null if it does not fit."""
-    content = f"content_{key}"
-    if REQUEST_FIELDS[key] is not int:
-        return content
-    all_digits = f"try_cast({number_text(f'member_{key}')} AS decimal(38, 0))"
-    return f"""
-        CASE WHEN abs({content}) >= {EXACT_WHOLE_LIMIT} THEN try_cast({all_digits} AS bigint)
-             WHEN {content} = rint({content}) THEN bigint({content}) END"""
+    text, number = f"text_{key}", f"try_cast(text_{key} AS double)"
+    whole = f"""
+        CASE WHEN abs({number}) >= {EXACT_WHOLE_LIMIT} THEN try_cast(try_cast({text} AS decimal(38)) AS bigint)
+             WHEN {number} % 1 = 0 THEN bigint({number}) END"""
+    return {str: text, float: number, int: whole}[REQUEST_FIELDS[key]]
 
 
 def _fault(key: str, is_optional: bool) -> str:
     """SQL for what is wrong with the field, null if nothing is."""
-    is_fraction = f"content_{key} != rint(content_{key})" if REQUEST_FIELDS[key] is int else "false"
+    is_fraction = f"nanvl(try_cast(text_{key} AS double) % 1, 0) != 0" if REQUEST_FIELDS[key] is int else "false"
     return f"""
         CASE WHEN value_{key} IS NOT NULL THEN NULL
              WHEN member_{key} IS NULL THEN if({is_optional}, NULL, 'absent')
@@ -87,21 +85,20 @@ def validate_requests(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS
     """
     keys = list(REQUEST_FIELDS)
     parsed = requests.withColumn("parsed", parse_object("request_body", keys))
-    members = {"is_object": is_object("parsed")} | {f"member_{key}": member("parsed", key) for key in keys}
-    fields = (
-        compute_once(parsed, members)
-        .selectExpr("*", *(f"{_content(key)} AS content_{key}" for key in keys))
-        .selectExpr("*", *(f"{_value(key)} AS value_{key}" for key in keys))
-        .selectExpr("*", *(f"{_fault(key, key in defaults)} AS fault_{key}" for key in keys))
-    )
     failing = ", ".join(f"if(fault_{key} IS NULL, NULL, '{key}')" for key in keys)
     kinds = ", ".join(f"fault_{key}" for key in keys)
-    verdict = {
-        "failing": f"if(is_object, concat_ws(',', {failing}), 'body')",
-        "kinds": f"if(is_object, concat_ws(',', {kinds}), 'malformed')",
-    }
+    steps = (
+        {"is_object": is_object("parsed")} | {f"member_{key}": member("parsed", key) for key in keys},
+        {f"text_{key}": _text(key) for key in keys},
+        {f"value_{key}": _value(key) for key in keys},
+        {f"fault_{key}": _fault(key, key in defaults) for key in keys},
+        {
+            "failing": f"if(is_object, concat_ws(',', {failing}), 'body')",
+            "kinds": f"if(is_object, concat_ws(',', {kinds}), 'malformed')",
+        },
+    )
     fallbacks = {key: "NULL" if defaults.get(key) is None else defaults[key] for key in keys}
-    return compute_once(fields, verdict).selectExpr(
+    return reduce(compute_once, steps, parsed).selectExpr(
         *requests.columns,
         "if(failing = '', NULL, failing) AS error",
         "if(failing = '', NULL, kinds) AS faults",

@@ -15,7 +15,8 @@ def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add new columns from costly SQL expressions, in a way that keeps filters from computing them again.
 
     Spark copies a column's whole expression into each filter that it pushes below a projection. It does
-    not push a filter below the generator that makes its columns, here one that yields a single row.
+    not push a filter below the generator that makes its columns, here one that yields a single row. Each
+    generator also gets its own generated method, which keeps that small enough for the JVM to compile.
     """
     fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")

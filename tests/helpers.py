@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +44,14 @@ USUAL_REQUEST = {
     "Duration_days": 7,
 }
 
+# For tests of how models are handled; tests of how good they are use the full settings.
+QUICK_MODELS = {
+    "logistic_regression": {},
+    "random_forest": {"trees": 3, "depth": 3},
+    "gradient_boosted_trees": {"rounds": 3, "depth": 3},
+    "mlp": {"max_iter": 3},
+}
+
 
 def treatment(record_id, **changes):
     return {"record_id": record_id} | USUAL_TREATMENT | changes
@@ -114,3 +126,20 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def pairwise_auc(labels, scores):
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    gaps = scores[labels == 1][:, None] - scores[labels == 0]
+    return np.mean((gaps > 0) + (gaps == 0) / 2) if gaps.size else None
+
+
+def stopping_before_publication():
+    """Make jobs stop at the worst moment: everything is written, but nothing is marked as whole."""
+    return mock.patch("cohortwatch.sources.storage._mark", side_effect=InterruptedError)
