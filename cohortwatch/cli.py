@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.models.classifiers import SingleClassError
 from cohortwatch.operators.features import enrich
 from cohortwatch.operators.scoring import Release
+from cohortwatch.operators.surveillance import ALL, filter_segment, format_kpis, rate_heatmap
 from cohortwatch.plans import corrections, offline, serving
 from cohortwatch.plans.intake import export_treatments
-from cohortwatch.plans.reporting import publish_report
+from cohortwatch.plans.reporting import REPORT_PARTS, publish_report, read_report
 from cohortwatch.plans.training import publish_release
 from cohortwatch.queries import evaluation, explanation, features, intake, scoring, streams, surveillance, training
 from cohortwatch.queries.inputs import read_requests, read_treatments
@@ -100,22 +101,29 @@ def explain(spark: SparkSession, options: Namespace) -> None:
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Publish the surveillance report."""
-    publish_report(read_table(spark, options.data, "treatments", missing_ok=True), options.output).show()
+    """Publish the surveillance report, and show one segment of it."""
+    publish_report(read_table(spark, options.data, "treatments", missing_ok=True), options.output)
+    summary, trend, crosstab = (read_report(spark, options.output, part, options.region) for part in REPORT_PARTS)
+    format_kpis(summary).show(truncate=False, vertical=True)
+    trend.orderBy("month_label", ascending=False).show()
+    rate_heatmap(crosstab, options.region).show()
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish the treatments as date-ordered CSV files."""
-    print(export_treatments(read_treatments(spark, options.data), options.output))
+    print(export_treatments(filter_segment(read_treatments(spark, options.data), options.region), options.output))
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Apply the feed to the stored treatments and usage series, which the first run creates."""
     treatments, feed = read_treatments(spark, options.data), read_table(spark, options.data, "treatment_feed")
-    corrections.store_treatments(treatments, f"{options.output}/treatments")
-    corrections.merge_feed(feed, f"{options.output}/treatments")
-    corrections.store_usage_series(treatments, f"{options.output}/usage")
-    corrections.refresh_usage_series(treatments, feed, f"{options.output}/usage")
+    records_path, usage_path = f"{options.output}/treatments", f"{options.output}/usage"
+    corrections.store_treatments(treatments, records_path)
+    corrections.merge_feed(feed, records_path)
+    if options.compact:
+        corrections.compact_treatments(spark, records_path)
+    corrections.store_usage_series(treatments, usage_path)
+    corrections.refresh_usage_series(treatments, feed, usage_path)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -144,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         "--csv": {"help": "CSV file or folder to ingest"},
         "--stage": {"choices": offline.STAGES, "help": "run only this stage"},
         "--release": {"help": "published release to use in place of the data folder's deployed model"},
+        "--region": {"default": ALL, "help": "one region in place of all"},
+        "--compact": {"action": "store_true", "help": "fold the changes so far into the stored treatments"},
         "--landing": {"required": True, "help": "folder in which new files arrive"},
         "--interval": {"help": "such as '1 minute'; without it the job ends when it has caught up"},
     }
@@ -154,9 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         score: ("--data", "--output", "--release"),
         predict: ("--data", "--output", "--release"),
         explain: ("--data", "--output", "--release"),
-        report: ("--data", "--output"),
-        export: ("--data", "--output"),
-        merge: ("--data", "--output"),
+        report: ("--data", "--output", "--region"),
+        export: ("--data", "--output", "--region"),
+        merge: ("--data", "--output", "--compact"),
         stream: ("job", "--landing", "--output", "--data", "--release", "--interval"),
     }
     parser = argparse.ArgumentParser(prog="cohortwatch", description="Antibiotic resistance jobs on Spark.")

@@ -107,9 +107,8 @@ def fit_logistic_by_group(train: DataFrame, key: str, features: Sequence[str] =
     def fit_small(group: pa.Table) -> pa.Table:
         rows = to_matrix(group.select([LABEL, *features]).columns)
         weights, losses = _minimise(lambda trial: _loss_terms(rows, trial[0]), 1, len(features))
-        return pa.table(
-            {key: group[key][:1], "weights": weights.tolist(), "train_rows": [len(rows)], "objective": losses / len(rows)}
-        )
+        columns = [group[key][:1], weights.tolist(), [len(rows)], losses / len(rows)]
+        return pa.table(columns, names=[key, "weights", "train_rows", "objective"])
 
     def fit_large(sizes: dict[str, int]) -> DataFrame:
         numbers = small_table(spark, enumerate(sizes), f"_model int, {key} string")

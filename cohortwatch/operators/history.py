@@ -17,6 +17,8 @@ from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, USAGE_HISTORY, USAGE_KEYS
+from cohortwatch.session import concurrently
+from cohortwatch.sources.storage import materialize
 
 WINDOW_DAYS = 30
 
@@ -81,14 +83,13 @@ def lag_observation(
     if scope == "group":
         return lagged
 
-    ends = number_rows(daily.groupBy(*keys).agg(F.max_by(value, DATE).alias("_carried")), keys, "_place")
+    borders = {"_is_first": F.lag(DATE), "_is_last": F.lead(DATE)}
+    days = materialize(lagged.withColumns({mark: day.over(by_day(keys)).isNull() for mark, day in borders.items()}))
+    ends = number_rows(days.where("_is_last").select(*keys, F.col(value).alias("_carried")), keys, "_place")
     handed_on = ends.select((F.col("_place") + 1).alias("_place"), "_carried")
-    inherited = ends.select(*keys, "_place").join(handed_on, "_place").drop("_place")
-    return (
-        lagged.withColumn("_is_first", F.row_number().over(by_day(keys)) == 1)
-        .join(inherited, list(keys), "left")
-        .select(*daily.columns, F.when(F.col("_is_first"), F.col("_carried")).otherwise(F.col(name)).alias(name))
-    )
+    inherited = ends.select(*keys, "_place").join(handed_on, "_place")
+    previous = F.when(F.col("_is_first"), F.col("_carried")).otherwise(F.col(name))
+    return days.join(inherited, list(keys), "left").select(*daily.columns, previous.alias(name))
 
 
 def rate_series(
@@ -161,6 +162,30 @@ def add_usage_history(
     return join_usage(records, usage_lookup(records, keys, days, scope))
 
 
+def history_leakage(records: DataFrame) -> DataFrame:
+    """Per history: the records that the 'global' lag gives another key's value, and the values they get.
+
+    This tells how much a model that was trained with that lag has seen of other groups' futures.
+    """
+
+    def leak(feature: str, series: DataFrame, keys: Sequence[str], weight: str, prior: str) -> DataFrame:
+        first_days = series.withColumn("_place", F.row_number().over(by_day(keys))).where("_place = 1")
+        return with_values(first_days, prior).agg(
+            F.lit(feature).alias("feature_name"),
+            F.count("*").alias("affected_keys"),
+            fill_constant(F.sum(weight)).alias("affected_records"),
+            F.try_divide(F.sum(F.col(prior).cast("double") * F.col(weight)), F.sum(weight)).alias("mean_value"),
+            F.max(prior).cast("double").alias("max_value"),
+        )
+
+    rates, usage = concurrently(
+        records.sparkSession,
+        lambda: leak(RATE_HISTORY, rate_series(records, scope="global"), RATE_KEYS, WEIGHT, "prior_rate"),
+        lambda: leak(USAGE_HISTORY, usage_series(records, scope="global"), USAGE_KEYS, "daily_count", "prior_count"),
+    )
+    return rates.unionByName(usage)
+
+
 def as_of_lookup(askers: DataFrame, series: DataFrame, keys: Sequence[str], value: str) -> Lookup:
     """For each key and day in ``askers``, the ``value`` of the series on its latest day strictly before.
 

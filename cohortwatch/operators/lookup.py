@@ -37,17 +37,21 @@ class Lookup:
     figures: dict = field(default_factory=dict)
 
     @classmethod
-    def build(cls, table: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
-        """Compute ``table`` once, and measure its size and any other aggregate ``figures``."""
-        stored = materialize(table)
+    def of(cls, stored: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
+        """Measure a table that is cheap to read again: its size, and any other aggregate ``figures``."""
         size_bytes, *values = stored.agg(F.sum(row_bytes(stored)), *figures.values()).first()
         return cls(stored, list(keys), size_bytes or 0, dict(zip(figures, values)))
 
+    @classmethod
+    def build(cls, table: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
+        """Compute ``table`` once, then measure it."""
+        return cls.of(materialize(table), keys, **figures)
+
     def join(self, records: DataFrame, row_key: str = RECORD_ID) -> DataFrame:
         """Add the table's value columns to ``records``, null where a key has no row.
 
         The table is broadcast only if its measured size allows. Otherwise both sides are shuffled, and the
-        records of a hot or null key are spread over many tasks by their unique ``row_key``.
+        records of a hot or null key are spread over many tasks by ``row_key``, which tells them apart.
         """
         limit = int(records.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         table = self.table.drop(WEIGHT)

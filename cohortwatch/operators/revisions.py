@@ -57,7 +57,8 @@ def signed_records(revised: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each revision as its new version with ``sign`` 1, and its previous version with ``sign`` -1."""
     added = F.struct(*columns, F.lit(1).alias("sign"))
     withdrawn = F.struct(*(f"previous.{name}" for name in columns), F.lit(-1).alias("sign"))
-    return revised.select(F.inline(F.when(F.col("previous").isNull(), F.array(added)).otherwise(F.array(added, withdrawn))))
+    versions = F.when(F.col("previous").isNull(), F.array(added)).otherwise(F.array(added, withdrawn))
+    return revised.select(F.inline(versions))
 
 
 def corrected_trend(trend: DataFrame, signed: DataFrame) -> DataFrame:

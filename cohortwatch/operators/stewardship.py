@@ -7,10 +7,10 @@ from cohortwatch.functions.dates import days_between
 from cohortwatch.functions.labels import flag_equals, map_label
 from cohortwatch.functions.numbers import fill_constant, percentage
 from cohortwatch.operators.history import WINDOW_DAYS, by_day, daily_count, roll_counts
+from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.surveillance import (
     PAIR,
-    add_up,
     alert_history,
     count_cases,
     filter_recent,
@@ -74,18 +74,15 @@ def strain_hotspots(records: DataFrame, top: int = 5, days: int = WINDOW_DAYS) -
 
 def hospital_antibiogram(records: DataFrame) -> DataFrame:
     """Yearly rates per hospital and pair, beside those of all hospitals and of the hospital's year before."""
-    known = with_values(records, HOSPITAL, DATE, *PAIR)
-    cells = with_rate(count_cases(known, HOSPITAL, F.year(DATE).alias("year"), *PAIR))
-    # A join and not a window: one pair may be reported by any number of hospitals.
-    network = add_up(cells, "year", *PAIR).select(
-        "year", *PAIR, percentage("resistant", "total").alias("network_pct")
+    known = with_values(records, HOSPITAL, DATE, *PAIR).withColumn("year", F.year(DATE))
+    # A lookup and not a window: one pair may be reported by any number of hospitals.
+    network = count_cases(known, "year", *PAIR).select(
+        "year", *PAIR, F.col("total").alias(WEIGHT), percentage("resistant", "total").alias("network_pct")
     )
+    hospitals = with_rate(count_cases(known, HOSPITAL, "year", *PAIR))
+    cells = Lookup.build(network, ["year", *PAIR]).join(hospitals, HOSPITAL)
     year_before = Window.partitionBy(HOSPITAL, *PAIR).orderBy("year").rangeBetween(-1, -1)
-    return (
-        cells.withColumn("previous_year_pct", F.max("resistant_pct").over(year_before))
-        .join(network, ["year", *PAIR])
-        .select(*cells.columns, "network_pct", "previous_year_pct")
-    )
+    return cells.withColumn("previous_year_pct", F.max("resistant_pct").over(year_before))
 
 
 def usage_resistance_link(records: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

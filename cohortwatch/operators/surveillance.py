@@ -76,8 +76,10 @@ def kpi_summary(daily: DataFrame, key: str = SEGMENT, days: int = WINDOW_DAYS) -
     anchored = daily.withColumn("latest_date", F.max(DATE).over(Window.partitionBy(key)))
     is_recent = F.col(DATE) > shift_days("latest_date", -days)
     counts = anchored.groupBy(key, "latest_date").agg(
-        *(F.sum(name).alias(name) for name in ("total", "resistant")),
-        *(F.sum(F.when(is_recent, F.col(name)).otherwise(0)).alias(f"recent_{name}") for name in ("total", "resistant")),
+        F.sum("total").alias("total"),
+        F.sum("resistant").alias("resistant"),
+        F.sum(F.when(is_recent, F.col("total")).otherwise(0)).alias("recent_total"),
+        F.sum(F.when(is_recent, F.col("resistant")).otherwise(0)).alias("recent_resistant"),
     )
     columns = (key, "total", "resistant", "resistant_pct", "latest_date", "recent_total", "recent_resistant")
     return _with_alert(with_rate(counts).select(*columns))

@@ -77,7 +77,7 @@ def merge_feed(feed: DataFrame, path: str) -> None:
     store = _Store(feed.sparkSession, path)
     changes = store.changes(RECORD_SCHEMA)
     change = F.when(F.col("previous.change") != "inserted", "updated").otherwise("inserted")
-    revised = revisions(store.base(RECORD_SCHEMA).unionByName(changes), feed)
+    revised = revisions(store.base(RECORD_SCHEMA).unionByName(changes).select(RECORD_ID, *VERSION, "change"), feed)
     accepted = revised.withColumn("change", change).drop("previous")
     with store.publish_changes() as folder:
         write_table(overlay(changes, accepted, [RECORD_ID]), f"{folder}/rows")

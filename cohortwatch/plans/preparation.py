@@ -64,4 +64,5 @@ def prepare_training(
 def prepare_inference(treatments: DataFrame, preprocessor: Preprocessor) -> InferenceFeatures:
     """A batch's features in the stored slot order, with the stored codes and scaling. Nothing is refitted."""
     enriched = enrich(treatments)
-    return InferenceFeatures(select_features(preprocessor.transform(enriched), features=preprocessor.features), enriched)
+    scaled = select_features(preprocessor.transform(enriched), features=preprocessor.features)
+    return InferenceFeatures(scaled, enriched)

@@ -78,8 +78,8 @@ def scorecard_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's metrics beside the deployed model's, on the same labelled hold-out records."""
     treatments = read_treatments(spark, data_dir).withColumn("scorecard", scorecard_score())
     audit = ModelAudit.of(treatments, lambda: deployed_release(spark, data_dir))
-    scored = audit.release.score_scaled(with_values(audit.test_rows, LABEL))
-    both = scored.withColumnRenamed("probability", "served").unpivot(LABEL, ["scorecard", "served"], "model", "probability")
+    scored = audit.release.score_scaled(with_values(audit.test_rows, LABEL)).withColumnRenamed("probability", "served")
+    both = scored.unpivot(LABEL, ["scorecard", "served"], "model", "probability")
     compared = metrics.compare_models(both.withColumn("prediction", predicted_class(F.col("probability"))))
     return compared.select("model", "cases", *METRICS)
 

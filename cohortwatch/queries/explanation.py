@@ -22,6 +22,12 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.summarise_holdout(deployed_audit(spark, data_dir), scratch_folder(spark))
 
 
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low or high values of each feature raise predicted resistance on the hold-out."""
+    audit = deployed_audit(spark, data_dir)
+    return explain.shap_dependence(audit.explain(audit.test_rows), audit.features)
+
+
 def regional_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features raise or lower predicted resistance in each region, over all of its records."""
     audit = deployed_audit(spark, data_dir)

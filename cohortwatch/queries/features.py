@@ -10,7 +10,7 @@ from cohortwatch.operators.features import enrich, select_features
 from cohortwatch.operators.lookup import WEIGHT
 from cohortwatch.plans import preparation
 from cohortwatch.queries.inputs import read_treatments
-from cohortwatch.schema import CATEGORIES, DATE, LABEL, RATE_HISTORY, RECORD_ID, USAGE_HISTORY
+from cohortwatch.schema import CATEGORIES, DATE, FEATURES, LABEL, RATE_HISTORY, RECORD_ID, USAGE_HISTORY
 from cohortwatch.session import concurrently
 from cohortwatch.sources import artifacts
 from cohortwatch.sources.storage import scratch_folder
@@ -78,6 +78,11 @@ def add_usage_history_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.add_usage_history(read_treatments(spark, data_dir), scope="global").select(RECORD_ID, USAGE_HISTORY)
 
 
+def history_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records take another group's history when the lag crosses group borders."""
+    return history.history_leakage(read_treatments(spark, data_dir))
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records numbered in time order, with the latest fifth held out."""
     return split.chronological_split(read_treatments(spark, data_dir).select(RECORD_ID, DATE))
@@ -110,6 +115,11 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.unseen_categories(read_treatments(spark, data_dir), artifacts.deployed_vocabulary(spark, data_dir))
 
 
+def enrich_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its label and features in readable form: filled and enriched, but not encoded."""
+    return enrich(read_treatments(spark, data_dir)).select(RECORD_ID, DATE, LABEL, *FEATURES)
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature table with its label."""
     return select_features(preparation.build_features(read_treatments(spark, data_dir), scratch_folder(spark)), LABEL)
@@ -137,6 +147,8 @@ def prepare_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each feature has moved from the deployed model's statistics."""
     preprocessor, enriched = concurrently(
-        spark, lambda: artifacts.deployed_preprocessor(spark, data_dir), lambda: enrich(read_treatments(spark, data_dir))
+        spark,
+        lambda: artifacts.deployed_preprocessor(spark, data_dir),
+        lambda: enrich(read_treatments(spark, data_dir)),
     )
     return quality.feature_drift(preprocessor.transform(enriched), preprocessor.features)

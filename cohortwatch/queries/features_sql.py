@@ -43,10 +43,9 @@ def scaled(source: str, scaler: str) -> str:
 
 
 def by_feature(source: str) -> str:
-    """A SELECT with one row per row of ``source`` and feature, as ``feature_name``, ``slot`` and ``value``."""
+    """A SELECT with one row per row of ``source`` and feature, as ``feature_name`` and ``value``."""
     return f"""
-    SELECT *, unnest({list(FEATURES)}) AS feature_name, unnest(range({len(FEATURES)}))::INT AS slot,
-           unnest([{FEATURE_LIST}]::DOUBLE[]) AS value
+    SELECT *, unnest({list(FEATURES)}) AS feature_name, unnest([{FEATURE_LIST}]::DOUBLE[]) AS value
     FROM {source}"""
 
 
@@ -78,8 +77,8 @@ usage_series AS ({usage_series_of("records")})"""
 
 ENRICHED_CTES = f"""{SERIES_CTES},
 enriched AS (
-    SELECT f.*, f.region AS region_name, month(treatment_date) AS month,
-           isodow(treatment_date) - 1 AS dayofweek, year(treatment_date) AS year,
+    SELECT f.*, f.region AS region_name, month(treatment_date)::INT AS month,
+           isodow(treatment_date)::INT - 1 AS dayofweek, year(treatment_date)::INT AS year,
            coalesce(prior_rate, avg(prior_rate) OVER (), 0) AS rolling_region_res_rate_30d,
            coalesce(prior_count, 0) AS rolling_hosp_abx_usage_30d
     FROM filled f
@@ -107,7 +106,9 @@ features AS ({encoded("enriched", "vocabulary")}),
 scaler AS (
     SELECT feature_name, slot, count(value) AS train_values, avg(value) AS center,
            CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS spread
-    FROM ({by_feature("features")}) WHERE split = 'train' GROUP BY feature_name, slot)"""
+    FROM (SELECT unnest({list(FEATURES)}) AS feature_name, unnest(range({len(FEATURES)}))::INT AS slot)
+    LEFT JOIN ({by_feature("features")} WHERE split = 'train') USING (feature_name)
+    GROUP BY feature_name, slot)"""
 
 INFERENCE_CTES = f"""{ENRICHED_CTES}, {SERVED_VOCABULARY_CTES},
 served_codes AS ({encoded("enriched", "served_vocabulary")}),
@@ -149,6 +150,23 @@ LEFT JOIN (SELECT *, lag(rolling_count) OVER (ORDER BY hospital_id, antibiotic,
            FROM usage_series)
 USING (hospital_id, antibiotic, treatment_date)"""
 
+HISTORY_LEAKAGE = f"""
+WITH {SERIES_CTES},
+leaks AS (
+    SELECT 'rolling_region_res_rate_30d' AS feature_name, [region] AS key, value
+    FROM records JOIN (SELECT *, lag(rolling_rate) OVER everything AS value FROM rate_series
+                       WINDOW everything AS (ORDER BY region, treatment_date)
+                       QUALIFY lag(region) OVER everything <> region) USING (region, treatment_date)
+    UNION ALL
+    SELECT 'rolling_hosp_abx_usage_30d', [hospital_id, antibiotic], value
+    FROM records JOIN (SELECT *, lag(rolling_count) OVER (ORDER BY hospital_id, antibiotic, treatment_date) AS value
+                       FROM usage_series) USING (hospital_id, antibiotic, treatment_date)
+    WHERE prior_count IS NULL)
+SELECT feature_name, count(DISTINCT key) AS affected_keys, count(value) AS affected_records,
+       avg(value) AS mean_value, max(value) AS max_value
+FROM (VALUES ('rolling_region_res_rate_30d'), ('rolling_hosp_abx_usage_30d')) histories(feature_name)
+LEFT JOIN (SELECT * FROM leaks WHERE value IS NOT NULL) USING (feature_name) GROUP BY feature_name"""
+
 CHRONOLOGICAL_SPLIT = f"WITH {RECORD_CTES} SELECT record_id, treatment_date, row_index, split FROM records"
 
 FIRST_ROWS = f"""
@@ -176,6 +194,8 @@ SELECT feature_name, category, count(*) AS records, min(treatment_date) AS first
 FROM category_values JOIN served_features ON column_name = feature_name
 WHERE NOT list_contains(categories, category) GROUP BY ALL"""
 
+ENRICH_TREATMENTS = f"WITH {ENRICHED_CTES} SELECT record_id, treatment_date, label, {FEATURE_LIST} FROM enriched"
+
 BUILD_FEATURES = f"""
 WITH {TRAINING_CTES}
 SELECT record_id, label, {for_each("{0}::DOUBLE AS {0}", FEATURES)} FROM features"""

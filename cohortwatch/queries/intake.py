@@ -15,7 +15,8 @@ from cohortwatch.sources.tables import read_table
 def ingest_treatment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV data line as stored: its typed fields, or the error that put it in quarantine."""
     stored = intake.ingest_lines(read_table(spark, data_dir, "treatment_lines"), scratch_folder(spark))
-    return stored.where(F.col("outcome") != SKIPPED).select("line_id", "file_name", "line_no", "error", *TREATMENT_COLUMNS)
+    data_lines = stored.where(F.col("outcome") != SKIPPED)
+    return data_lines.select("line_id", "file_name", "line_no", "error", *TREATMENT_COLUMNS)
 
 
 def export_treatments_csv(spark: SparkSession, data_dir: str) -> DataFrame:

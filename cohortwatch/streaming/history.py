@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwatch.functions.dates import shift_days
 from cohortwatch.functions.labels import flag_equals, map_label
 from cohortwatch.operators.history import WINDOW_DAYS
+from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, USAGE_HISTORY, USAGE_KEYS
 from cohortwatch.session import concurrently
@@ -26,8 +27,8 @@ def _last_days(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts summed per key and day, for the days of each key's latest window."""
     sums = (F.sum(name).alias(name) for name in counts.drop(*keys, DATE).columns)
     daily = with_values(counts, *keys).groupBy(*keys, DATE).agg(*sums)
-    latest = F.max(DATE).over(Window.partitionBy(*keys))
-    return daily.withColumn("_is_live", F.col(DATE) > shift_days(latest, -WINDOW_DAYS)).where("_is_live").drop("_is_live")
+    anchored = daily.withColumn("_latest", F.max(DATE).over(Window.partitionBy(*keys)))
+    return anchored.where(F.col(DATE) > shift_days("_latest", -WINDOW_DAYS)).drop("_latest")
 
 
 def _advance(batch: DataFrame, previous: str | None, folder: str) -> None:
@@ -40,16 +41,18 @@ def _advance(batch: DataFrame, previous: str | None, folder: str) -> None:
 
     rate_days, usage_days = concurrently(
         spark,
-        lambda: update("rate_days", RATE_KEYS, "labelled", "resistant"),
-        lambda: update("usage_days", USAGE_KEYS, "records"),
+        lambda: update("rate_days", RATE_KEYS, WEIGHT, "labelled", "resistant"),
+        lambda: update("usage_days", USAGE_KEYS, WEIGHT),
     )
     rates = rate_days.groupBy(*RATE_KEYS).agg(
-        F.max(DATE).alias("rate_date"), F.avg(F.try_divide("resistant", "labelled")).alias(RATE_HISTORY)
+        F.max(DATE).alias("rate_date"),
+        F.avg(F.try_divide("resistant", "labelled")).alias(RATE_HISTORY),
+        F.sum(WEIGHT).alias(WEIGHT),
     )
-    usage = usage_days.groupBy(*USAGE_KEYS).agg(F.max(DATE).alias("usage_date"), F.sum("records").alias(USAGE_HISTORY))
+    usage = usage_days.groupBy(*USAGE_KEYS).agg(F.max(DATE).alias("usage_date"), F.sum(WEIGHT).alias(USAGE_HISTORY))
     known = read_state(spark, previous, "rows", HISTORY_SCHEMA).select(*KEYS)
     combinations = known.unionByName(with_values(batch, *KEYS).select(*KEYS)).distinct()
-    current = combinations.join(rates, list(RATE_KEYS)).join(usage, list(USAGE_KEYS))
+    current = Lookup.of(rates, RATE_KEYS).join(combinations, "hospital_id").join(usage, list(USAGE_KEYS))
     write_table(current, f"{folder}/rows")
 
 
@@ -60,7 +63,7 @@ def history_feature_stream(treatments: DataFrame, path: str, interval: str | Non
     state is therefore 30 rows per key at most, and still no record is too late. A watermark could not do
     this, because each key has a clock of its own.
     """
-    counts = {"records": F.lit(1), "labelled": map_label().isNotNull(), "resistant": flag_equals()}
+    counts = {WEIGHT: F.lit(1), "labelled": map_label().isNotNull(), "resistant": flag_equals()}
     arrivals = with_values(treatments, DATE).select(
         *KEYS, DATE, *(count.cast("long").alias(name) for name, count in counts.items())
     )

@@ -41,8 +41,12 @@ def publish_aggregate(
     aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, interval: str | None
 ) -> StreamingQuery:
     """Keep a small aggregate in Spark's state store, and publish ``finish`` of it after each batch."""
+
+    def publish_result(whole: DataFrame, _: int) -> None:
+        publish_table(finish(whole), path)
+
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish_result)
     settings = aggregate.sparkSession.conf
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda whole, _: publish_table(finish(whole), path))
     # A query copies the session's settings when it starts.
     usual = settings.get(SHUFFLE_PARTITIONS)
     settings.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)

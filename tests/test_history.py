@@ -29,8 +29,9 @@ def records_of(spark, cases):
 
 def test_the_window_is_30_days_of_equally_weighted_daily_rates(spark):
     records = records_of(spark, EXAMPLE)
-    assert column(history.rate_series(records), "rolling_rate", ["region", "treatment_date"]) == [0.5, 0.75, 0.5, 1, 0, 0.5]
-    assert column(history.usage_series(records), "rolling_count", ["hospital_id", "treatment_date"]) == [2, 3, 2, 1, 1, 2]
+    rates, usage = history.rate_series(records), history.usage_series(records)
+    assert column(rates, "rolling_rate", ["region", "treatment_date"]) == [0.5, 0.75, 0.5, 1, 0, 0.5]
+    assert column(usage, "rolling_count", ["hospital_id", "treatment_date"]) == [2, 3, 2, 1, 1, 2]
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,8 @@ def test_each_quarter_is_tested_on_a_model_of_the_earlier_ones(spark, small_data
     expected = []
     for quarter in sorted(quarters.unique())[1:]:
         train, test = quarters < quarter, quarters == quarter
-        inputs = (matrix - matrix[train].mean(axis=0)) / np.where(np.ptp(matrix[train], axis=0), matrix[train].std(axis=0), 1)
+        spread = np.where(np.ptp(matrix[train], axis=0), matrix[train].std(axis=0), 1)
+        inputs = (matrix - matrix[train].mean(axis=0)) / spread
         weights = logistic_weights(inputs[train], labels[train])
         probability = 1 / (1 + np.exp(-inputs[test] @ weights[:-1] - weights[-1]))
         quality = pairwise_auc(labels[test], probability), np.sqrt(np.mean((probability - labels[test]) ** 2))
@@ -60,7 +61,9 @@ def test_each_quarter_is_tested_on_a_model_of_the_earlier_ones(spark, small_data
     assert [tuple(row) for row in found] == [pytest.approx(row, abs=1e-4) for row in expected]
 
 
-@pytest.mark.parametrize("query", [training.fit_logistic, training.fit_logistic_by_region, training.backtest_by_quarter])
+@pytest.mark.parametrize(
+    "query", [training.fit_logistic, training.fit_logistic_by_region, training.backtest_by_quarter]
+)
 def test_nothing_is_fitted_without_both_labels(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path, treatments=[treatment(number) for number in range(5)])).isEmpty()
 

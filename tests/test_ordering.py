@@ -58,7 +58,8 @@ def skewed(spark):
     """Records of which a third share one key and a third have none, with a lookup that lacks some keys."""
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
     records = spark.range(9000).select(F.col("id").alias("record_id"), key.alias("key"))
-    table = records.where("key NOT LIKE '%7'").groupBy("key").agg(F.count("*").alias(WEIGHT), F.min("record_id").alias("value"))
+    listed = records.where("key NOT LIKE '%7'")
+    table = listed.groupBy("key").agg(F.count("*").alias(WEIGHT), F.min("record_id").alias("value"))
     return records, Lookup.build(table, ["key"])
 
 

@@ -52,7 +52,7 @@ def test_exactly_a_twentieth_is_masked_with_halves_to_even(spark, records, maske
 
 
 def test_masking_is_even_independent_and_ignores_storage_order(spark):
-    rows = spark.range(40_000).select(F.col("id").alias("record_id"), F.lit(1.0).alias("age"), F.lit(1.0).alias("dosage_mg"))
+    rows = spark.range(40_000).selectExpr("id AS record_id", "1D AS age", "1D AS dosage_mg")
     masked = masking.mask_values(rows)
     assert_same_rows(masked, masking.mask_values(rows.repartition(3).sortWithinPartitions(F.desc("record_id"))))
     assert 60 < masked.where("age_masked AND dosage_mg_masked").count() < 140

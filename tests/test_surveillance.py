@@ -47,9 +47,12 @@ def test_the_report_is_readable_per_segment_and_a_rerun_replaces_it(spark, awkwa
 
 
 def test_the_heatmap_shows_zero_for_pairs_that_never_occur(spark):
-    rows = [treatment(n, bacterial_strain=f"s{n}", antibiotic=f"a{n}", resistance_status="Resistant") for n in (1, 2)]
+    rows = [
+        treatment(number, bacterial_strain=f"s{number}", antibiotic=drug, resistance_status="Resistant")
+        for number, drug in enumerate(["Drug.1", "drug.1"], start=1)
+    ]
     heatmap = surveillance.rate_heatmap(surveillance.rate_crosstab(frame(spark, "treatments", rows)))
-    assert heatmap.columns == ["bacterial_strain", "a1", "a2"]
+    assert heatmap.columns == ["bacterial_strain", "Drug.1", "drug.1"]
     assert sorted(heatmap.collect()) == [("s1", 100, 0), ("s2", 0, 100)]
 
 
@@ -61,6 +64,7 @@ def test_patient_estimates_are_close_to_exact_counts(spark, medium_data, awkward
         FROM segmented WHERE treatment_date IS NOT NULL GROUP BY ALL"""
     for folder in (medium_data, awkward_data):
         expected = sorted(zip(*run_sql(exact, folder).to_pydict().values()))
-        for found, wanted in zip(sorted(queries.distinct_patients_approx(spark, folder).collect()), expected, strict=True):
+        estimates = sorted(queries.distinct_patients_approx(spark, folder).collect())
+        for found, wanted in zip(estimates, expected, strict=True):
             assert found[:3] == wanted[:3]
             assert found[3:] == pytest.approx(wanted[3:], rel=0.05)

@@ -38,7 +38,8 @@ def test_the_learning_curve_adds_one_tree_at_a_time(spark):
     matrix = grid_matrix(draw, 200)
     labels = np.arange(200)[:, None] % 2
     probabilities = 1 / (1 + np.exp(-tree_values(trees, NAMES, matrix).cumsum(axis=1)))
-    rows, model = as_rows(spark, matrix).selectExpr("*", "record_id % 2 AS label"), TreeEnsemble.from_nodes(trees, NAMES)
+    rows = as_rows(spark, matrix).selectExpr("*", "record_id % 2 AS label")
+    model = TreeEnsemble.from_nodes(trees, NAMES)
 
     curve = model.learning_curve(rows)
     losses = -np.log(np.where(labels == 1, probabilities, 1 - probabilities)).mean(axis=0)
@@ -55,13 +56,14 @@ def test_shapley_values_equal_the_sum_over_all_feature_sets(spark, depths):
     explained = shap_values(TreeEnsemble.from_nodes(trees, NAMES), as_rows(spark, matrix), as_rows(spark, background))
 
     found = np.array(column(explained, "shap"))
-    assert found == pytest.approx(np.array([shapley_values(trees, NAMES, row, background) for row in matrix]), abs=1e-12)
+    np.testing.assert_allclose(found, [shapley_values(trees, NAMES, row, background) for row in matrix], 0, 1e-12)
     assert not found[:, -1].any()
     assert explained.first().base_value == pytest.approx(tree_values(trees, NAMES, background).sum(axis=1).mean())
 
 
 def test_equal_attributions_rank_by_slot(spark):
-    rows = small_table(spark, [(1, 0, 0, 0, 0, [0, -1, 2, 0])], "id int, a int, b int, c int, d int, shap array<double>")
+    schema = "id int, a int, b int, c int, d int, shap array<double>"
+    rows = small_table(spark, [(1, 0, 0, 0, 0, [0, -1, 2, 0])], schema)
     assert column(top_attributions(rows, list("abcd"), "id"), "feature_name", "place") == ["c", "a", "d"]
 
 
