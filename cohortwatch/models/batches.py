@@ -1,7 +1,10 @@
 """Moving numeric rows between Spark partitions and NumPy, one Arrow batch at a time."""
 
+import gc
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 MAX_COLLECTED_SUMS = 32
-PACKED_COLUMNS = ["_width", "_block"]
+MAX_SUMS_PER_TASK = 256
+BLOCK = "_block"
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -37,47 +41,45 @@ def map_rows(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str],
     return function.asNondeterministic()(*inputs)
 
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Numeric rows as one block of bytes per Arrow batch, for fits that read them many times.
-
-    Cached blocks reach Python by a plain copy, whereas cached rows are converted value by value each time.
-    """
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+    """The blocks of packed rows, or a matrix for each batch of plain rows."""
+    for batch in batches:
+        if batch.schema.names == [BLOCK]:
+            yield from (pickle.loads(block.as_buffer()) for block in batch[BLOCK])
+        else:
+            yield to_matrix(batch.columns)
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([[batch.num_columns], [to_matrix(batch.columns).tobytes()]], PACKED_COLUMNS)
 
-    return rows.mapInArrow(to_blocks, "{} long, {} binary".format(*PACKED_COLUMNS))
+def _map_blocks(rows: DataFrame, convert: Callable[[Iterator[Any]], Iterable[Any]]) -> DataFrame:
+    """Turn each partition's blocks into other blocks."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after each task. Searching its imported modules would double a short pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        for block in convert(_blocks(batches)):
+            yield pa.record_batch([[pickle.dumps(block)]], [BLOCK])
 
-def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        if batch.schema.names == PACKED_COLUMNS:
-            for width, block in zip(*batch.columns):
-                yield np.frombuffer(block.as_buffer()).reshape(-1, width.as_py())
-        else:
-            yield to_matrix(batch.columns)
+    return rows.mapInArrow(run, f"{BLOCK} binary")
 
 
-def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
-    """Reduce each partition of plain or packed rows to a vector of fixed length, and add the vectors up.
+def pack(rows: DataFrame, prepare: Callable[[Any], Any] = np.asarray) -> DataFrame:
+    """Numeric rows as one block of NumPy data per Arrow batch, for fits that read them many times.
 
-    The sum is taken in levels, so no task and no caller receives more than a few hundred vectors.
+    A block is ``prepare`` of the batch's matrix, or of its earlier block if ``rows`` are already packed.
+    Cached blocks reach Python by a plain copy, whereas cached rows are converted value by value each time.
     """
+    return _map_blocks(rows, lambda blocks: map(prepare, blocks))
 
-    def reduce_with(table: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = np.atleast_1d(vector_of(batches)).astype(np.float64)
-            yield pa.record_batch([pa.array([vector.tobytes()])], ["vector"])
-
-        return table.mapInArrow(run, "vector binary")
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum(np.frombuffer(vector.as_py()) for batch in batches for vector in batch[0])
+def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[Any]], np.ndarray]) -> np.ndarray:
+    """Reduce each partition of plain or packed rows to an array of fixed shape, and add the arrays up.
 
-    sums = reduce_with(rows, lambda batches: summarise(_matrices(batches)))
+    The sum is taken in levels, so no task and no caller receives more than a few hundred arrays.
+    """
+    sums = _map_blocks(rows, lambda blocks: [summarise(blocks)])
     partitions = rows.rdd.getNumPartitions()
     while partitions > MAX_COLLECTED_SUMS:
-        partitions = max(math.isqrt(partitions), math.ceil(partitions / 256))
-        sums = reduce_with(sums.repartition(partitions), add_up)
-    return sum(np.frombuffer(row.vector) for row in sums.collect())
+        partitions = max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK))
+        sums = _map_blocks(sums.repartition(partitions), lambda arrays: [sum(arrays)])
+    return sum(_blocks(sums.toArrow().to_batches()))

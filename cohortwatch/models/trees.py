@@ -10,14 +10,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from operator import iand
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import sigmoid
 from cohortwatch.models.batches import map_rows, sum_over_partitions
-from cohortwatch.schema import FEATURES, LABEL
+from cohortwatch.schema import LABEL
 from cohortwatch.session import small_table
 
 # Every task gets a copy of the model, so its size is checked on loading.
@@ -26,18 +27,25 @@ MAX_NODES_PER_TREE = 511
 MAX_TABLE_BYTES = 512 * 1024 * 1024
 
 WORD_BITS = 64
-ROWS_PER_STEP = 512
+WORDS_PER_STEP = 32_768
+
+# A tree as it is stored: its nodes, root first, each with the fields of ``schema.TREE_NODE``.
+Nodes = list[dict]
+
+# Each feature's thresholds in rising order, then NaN, which gives missing values a bin of their own.
+Cuts = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
 class Leaf:
-    """A leaf's value and, for each feature slot tested on its path, a mask of the bins that reach it."""
+    """A leaf's place among its tree's nodes, its value, and a mask of the bins that reach it per tested slot."""
 
+    place: int
     value: float
     accepts: dict[int, np.ndarray]
 
 
-def bin_numbers(cuts: Sequence[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+def bin_numbers(cuts: Cuts, matrix: np.ndarray) -> np.ndarray:
     """The bin of every value, one line per feature. A feature's last bin is that of missing values."""
     return np.stack([np.searchsorted(edges, column, side="right") for edges, column in zip(cuts, matrix.T)])
 
@@ -48,7 +56,7 @@ def check_table_size(size_bytes: int) -> None:
         raise ValueError(f"The model's lookup tables need {size_bytes} bytes; the limit is {MAX_TABLE_BYTES}.")
 
 
-def collect_nodes(table: DataFrame) -> list[list[dict]]:
+def collect_nodes(table: DataFrame) -> list[Nodes]:
     """The node lists of a table of ``tree_id`` and ``nodes``, in boosting order."""
     within_size = F.when(F.size("nodes") <= MAX_NODES_PER_TREE, F.col("nodes")).alias("nodes")
     trees = table.orderBy("tree_id").limit(MAX_TREES + 1).select(within_size).toArrow()["nodes"].to_pylist()
@@ -57,52 +65,61 @@ def collect_nodes(table: DataFrame) -> list[list[dict]]:
     return trees
 
 
-def nodes_of_saved_model(spark: SparkSession, path: str) -> list[list[dict]]:
-    """The node lists of a saved MLlib ``GBTClassificationModel``.
-
-    MLlib goes left on "at most" where these nodes test "below", and its margin is half the log-odds.
-    """
-    weights = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight")
-    saved = spark.read.parquet(f"{path}/data").join(weights, "treeID")
-    nodes = F.sort_array(F.collect_list(F.struct("nodeData.*", "weight"))).alias("nodes")
-
-    def convert(node: dict) -> dict:
-        if node["leftChild"] < 0:
-            return {"feature_name": None, "leaf_value": 2 * node["weight"] * node["prediction"]}
-        return {
-            "feature_name": FEATURES[node["split"]["featureIndex"]],
-            "threshold": math.nextafter(node["split"]["leftCategoriesOrThreshold"][0], math.inf),
-            "if_below": node["leftChild"],
-            "if_not_below": node["rightChild"],
-            "if_missing": node["rightChild"],
-        }
-
-    trees = collect_nodes(saved.groupBy(F.col("treeID").alias("tree_id")).agg(nodes))
-    return [[convert(node) for node in tree] for tree in trees]
-
-
-def _leaves(nodes: list[dict], slots: dict[str, int], cuts: Sequence[np.ndarray]) -> Iterator[Leaf]:
-    """A tree's leaves from left to right."""
-    pending = [(nodes[0], {})]
+def leaves_of(nodes: Nodes, features: Sequence[str], cuts: Cuts) -> list[Leaf]:
+    """A tree's leaves from left to right. ``cuts`` must hold all of its thresholds."""
+    leaves, pending = [], [(0, {})]
     while pending:
-        node, accepts = pending.pop()
+        place, accepts = pending.pop()
+        node = nodes[place]
         if node["feature_name"] is None:
-            yield Leaf(node["leaf_value"], accepts)
+            leaves.append(Leaf(place, node["leaf_value"], accepts))
             continue
-        slot = slots[node["feature_name"]]
-        below = np.append(cuts[slot] <= node["threshold"], node["if_missing"] == node["if_below"])
+        slot = features.index(node["feature_name"])
+        below = np.concatenate([cuts[slot] <= node["threshold"], [node["if_missing"] == node["if_below"]]])
         for child, bins in ((node["if_not_below"], ~below), (node["if_below"], below)):
-            pending.append((nodes[child], accepts | {slot: bins & accepts.get(slot, True)}))
+            pending.append((child, accepts | {slot: bins & accepts[slot] if slot in accepts else bins}))
+    return leaves
 
 
-def _reached_values(tables: tuple, matrix: np.ndarray) -> Iterator[np.ndarray]:
-    """The leaf value that each row reaches in each word of leaves, in steps that fit the CPU cache."""
-    cuts, reach, values = tables
-    bins = bin_numbers(cuts, matrix)
-    word_starts = np.arange(0, values.size, WORD_BITS + 1)
-    for step in np.array_split(bins, len(matrix) // ROWS_PER_STEP + 1, axis=1):
-        reached = reduce(np.ndarray.__iand__, (bits.take(at, axis=0) for bits, at in zip(reach, step)))
-        yield values.take(np.bitwise_count(reached - 1) + word_starts)
+@dataclass(frozen=True)
+class LeafIndex:
+    """Leaves as bits, in words that each hold up to 64 leaves of one tree.
+
+    ``reach`` gives, per feature, bin and word, the leaves that accept the bin. ``values`` gives each word's
+    leaf values, and a last zero for rows whose leaf lies in another word of the same tree.
+    """
+
+    reach: Sequence[np.ndarray]
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Sequence[Leaf]], cuts: Cuts) -> "LeafIndex":
+        """Index the leaves of some trees, in tree order."""
+        words = [word for leaves in trees for word in batched(leaves, WORD_BITS)]
+        check_table_size(8 * len(words) * sum(len(edges) + 1 for edges in cuts))
+        all_leaves = np.array([2 ** len(word) - 1 for word in words], dtype=np.uint64)
+        reach = [np.tile(all_leaves, (len(edges) + 1, 1)) for edges in cuts]
+        values = np.zeros((len(words), WORD_BITS + 1))
+        for at, word in enumerate(words):
+            values[at, : len(word)] = [leaf.value for leaf in word]
+            for slot in {slot for leaf in word for slot in leaf.accepts}:
+                tested = {1 << bit: leaf.accepts[slot] for bit, leaf in enumerate(word) if slot in leaf.accepts}
+                reach[slot][:, at] -= np.array(list(tested), dtype=np.uint64) @ ~np.array(list(tested.values()))
+        return cls(reach, values)
+
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """Per row and word, the number of the leaf that the row reaches. Works in steps that fit the CPU cache."""
+        steps = np.array_split(bins, bins.shape[1] * len(self.values) // WORDS_PER_STEP + 1, axis=1)
+        words = (reduce(iand, (bits.take(at, axis=0) for bits, at in zip(self.reach, step))) for step in steps)
+        return np.concatenate([np.bitwise_count(word - 1) for word in words])
+
+    def values_at(self, reached: np.ndarray) -> np.ndarray:
+        """The values of reached leaves."""
+        return self.values.take(reached + np.arange(0, self.values.size, WORD_BITS + 1))
+
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's sum of leaf values."""
+        return self.values_at(self.reached(bins)).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -110,61 +127,39 @@ class TreeEnsemble:
     """Boosted trees whose leaf values add up to a margin in log-odds."""
 
     features: Sequence[str]
-    cuts: Sequence[np.ndarray]
+    cuts: Cuts
     trees: Sequence[Sequence[Leaf]]
 
     @classmethod
-    def from_nodes(cls, trees: Sequence[list[dict]], features: Sequence[str]) -> "TreeEnsemble":
+    def from_nodes(cls, trees: Sequence[Nodes], features: Sequence[str]) -> "TreeEnsemble":
         """Build an ensemble from each tree's node list, for rows that have ``features`` in that order."""
         if not trees:
             raise ValueError("The stored model has no trees.")
-        thresholds = {name: {np.nan} for name in features}
+        thresholds = {name: set() for name in features}
         for test in (node for nodes in trees for node in nodes if node["feature_name"] is not None):
             if test["feature_name"] not in thresholds:
                 raise ValueError(f"The model tests {test['feature_name']}, which the stored features lack.")
             thresholds[test["feature_name"]].add(test["threshold"])
-        # NaN sorts last, which gives missing values a bin of their own.
-        cuts = [np.sort(list(values)) for values in thresholds.values()]
-        slots = {name: slot for slot, name in enumerate(features)}
-        return cls(list(features), cuts, [list(_leaves(nodes, slots, cuts)) for nodes in trees])
-
-    def _tables(self) -> tuple:
-        """The cuts; per feature and bin, the bits of the leaves that accept it; and the value of each bit.
-
-        A word holds up to 64 leaves of one tree. Its extra, zero value is for rows that end in another word.
-        """
-        words = [word for leaves in self.trees for word in batched(leaves, WORD_BITS)]
-        check_table_size(8 * len(words) * sum(len(edges) + 1 for edges in self.cuts))
-        all_leaves = np.array([2 ** len(word) - 1 for word in words], dtype=np.uint64)
-        reach = [np.tile(all_leaves, (len(edges) + 1, 1)) for edges in self.cuts]
-        values = np.zeros((len(words), WORD_BITS + 1))
-        for at, word in enumerate(words):
-            values[at, : len(word)] = [leaf.value for leaf in word]
-            for slot in {slot for leaf in word for slot in leaf.accepts}:
-                tested = {1 << bit: ~leaf.accepts[slot] for bit, leaf in enumerate(word) if slot in leaf.accepts}
-                reach[slot][:, at] -= np.array(list(tested), dtype=np.uint64) @ list(tested.values())
-        return self.cuts, reach, values.ravel()
+        cuts = [np.array([*sorted(values), np.nan]) for values in thresholds.values()]
+        return cls(list(features), cuts, [leaves_of(nodes, features, cuts) for nodes in trees])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` to rows of scaled features, without a shuffle."""
-        tables = rows.sparkSession.sparkContext.broadcast(self._tables())
-
-        def margins(matrix: np.ndarray) -> np.ndarray:
-            return np.concatenate([values.sum(axis=1) for values in _reached_values(tables.value, matrix)])
-
-        scored = rows.withColumn("margin", map_rows(margins, self.features))
-        return scored.withColumn("probability", sigmoid(F.col("margin")))
+        cuts = self.cuts
+        index = LeafIndex.of(self.trees, cuts)
+        margin = map_rows(lambda matrix: index.margins(bin_numbers(cuts, matrix)), self.features)
+        return rows.withColumn("margin", margin).withColumn("probability", sigmoid(F.col("margin")))
 
     def learning_curve(self, labelled: DataFrame) -> DataFrame:
         """Log loss and accuracy on labelled rows after each tree, from one pass over the rows."""
-        spark = labelled.sparkSession
-        tables = spark.sparkContext.broadcast(self._tables())
+        spark, cuts = labelled.sparkSession, self.cuts
+        index = LeafIndex.of(self.trees, cuts)
         last_words = np.cumsum([math.ceil(len(leaves) / WORD_BITS) for leaves in self.trees]) - 1
 
         def totals(matrices: Iterator[np.ndarray]) -> np.ndarray:
             cases, loss, right = sums = np.zeros((3, len(last_words)))
             for matrix in matrices:
-                values = np.concatenate(list(_reached_values(tables.value, matrix[:, 1:])))
+                values = index.values_at(index.reached(bin_numbers(cuts, matrix[:, 1:])))
                 margins, is_positive = values.cumsum(axis=1)[:, last_words], matrix[:, :1] == 1
                 cases += len(matrix)
                 loss += np.logaddexp(0, np.where(is_positive, -margins, margins)).sum(axis=0)

@@ -3,15 +3,15 @@
 Functions here work inside one version folder; see ``storage.publish``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.models.classifiers import BOOSTED, MODEL_KINDS
-from cohortwatch.models.trees import TreeEnsemble, collect_nodes, nodes_of_saved_model
+from cohortwatch.models.classifiers import MODEL_KINDS
+from cohortwatch.models.trees import Nodes, TreeEnsemble, collect_nodes
 from cohortwatch.operators.encoding import VOCABULARY_SCHEMA, Vocabulary
 from cohortwatch.operators.features import REGION_NAME, Preprocessor
 from cohortwatch.operators.lookup import WEIGHT
@@ -89,18 +89,17 @@ def save_models(models: Mapping[str, Transformer], folder: str) -> None:
         model.save(f"{folder}/{name}")
 
 
-def load_models(spark: SparkSession, folder: str, names: Iterable[str] = tuple(MODEL_KINDS)) -> dict[str, Transformer]:
-    """Reload the named models; each must be there."""
-    loaders = {name: partial(MODEL_KINDS[name].load, _stored(spark, folder, name)) for name in names}
-    return dict(zip(loaders, concurrently(spark, *loaders.values())))
+def load_model(spark: SparkSession, folder: str, name: str) -> Transformer:
+    """Reload one stored model, which must be there."""
+    return MODEL_KINDS[name].load(_stored(spark, folder, name))
 
 
-def boosted_nodes(spark: SparkSession, folder: str) -> list[list[dict]]:
-    """The stored boosted model as node lists, the form in which models are served and explained."""
-    return nodes_of_saved_model(spark, _stored(spark, folder, BOOSTED))
+def load_models(spark: SparkSession, folder: str, names: Sequence[str] = tuple(MODEL_KINDS)) -> dict[str, Transformer]:
+    """Reload the named models."""
+    return dict(zip(names, concurrently(spark, *(partial(load_model, spark, folder, name) for name in names))))
 
 
-def save_release(spark: SparkSession, preprocessor: Preprocessor, trees: list[list[dict]], folder: str) -> None:
+def save_release(spark: SparkSession, preprocessor: Preprocessor, trees: list[Nodes], folder: str) -> None:
     """Store a boosted model's trees together with the preprocessing state that they were trained with."""
     table = small_table(spark, enumerate(trees), TABLES["served_trees"]).coalesce(1)
     concurrently(

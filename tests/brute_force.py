@@ -67,3 +67,29 @@ def logistic_weights(matrix, labels):
     for _ in range(3000):
         weights -= step @ (inputs.T @ (1 / (1 + np.exp(-inputs @ weights)) - labels) + penalty * weights)
     return weights
+
+
+def newton_step(labels, margins):
+    """For one leaf's rows: its penalised Newton step, the gain of that step, and the rows' curvature."""
+    probabilities = 1 / (1 + np.exp(-margins))
+    slope, curvature = np.sum(probabilities - labels), np.sum(probabilities * (1 - probabilities))
+    return -slope / (curvature + 1), slope**2 / (curvature + 1), curvature
+
+
+def boosted_margins(matrix, labels, rounds, rate, depth):
+    """The margins of second-order boosting that tries every split of every leaf, one tree after another."""
+    margins = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
+
+    def grow(rows, levels):
+        step, best_gain, _ = newton_step(labels[rows], margins[rows])
+        best = None
+        for below in (values < limit for values in matrix.T for limit in np.unique(values)) if levels else ():
+            sides = rows & below, rows & ~below
+            _, gains, curvatures = zip(*(newton_step(labels[side], margins[side]) for side in sides))
+            if min(curvatures) >= 1 and sum(gains) > best_gain + 1e-6:
+                best, best_gain = sides, sum(gains)
+        return sum(grow(side, levels - 1) for side in best) if best else rows * rate * step
+
+    for _ in range(rounds):
+        margins = margins + grow(np.ones(len(labels), dtype=bool), depth)
+    return margins
