@@ -4,6 +4,8 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import add
 from typing import Any
 
 import numpy as np
@@ -16,6 +18,9 @@ MAX_COLLECTED_SUMS = 32
 MAX_SUMS_PER_TASK = 256
 BLOCK = "_block"
 
+# Numbers and arrays of fixed shape that add up over rows.
+Sums = tuple[float | np.ndarray, ...]
+
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns side by side as doubles, with NaN for null."""
@@ -72,14 +77,23 @@ def pack(rows: DataFrame, prepare: Callable[[Any], Any] = np.asarray) -> DataFra
     return _map_blocks(rows, lambda blocks: map(prepare, blocks))
 
 
-def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[Any]], np.ndarray]) -> np.ndarray:
-    """Reduce each partition of plain or packed rows to an array of fixed shape, and add the arrays up.
+def _add_sums(left: Sums, right: Sums) -> Sums:
+    """Add two tuples of sums, part by part."""
+    return tuple(map(add, left, right))
+
+
+def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[Any]], Sums]) -> Sums:
+    """Reduce the blocks of each partition, which may have none, to sums, and add those up.
 
-    The sum is taken in levels, so no task and no caller receives more than a few hundred arrays.
+    They are added in levels, so no task and no caller receives more than a few hundred of them.
     """
+
+    def add_up(parts: Iterator[Sums]) -> Sums:
+        return reduce(_add_sums, parts, summarise(iter(())))
+
     sums = _map_blocks(rows, lambda blocks: [summarise(blocks)])
     partitions = rows.rdd.getNumPartitions()
     while partitions > MAX_COLLECTED_SUMS:
         partitions = max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK))
-        sums = _map_blocks(sums.repartition(partitions), lambda arrays: [sum(arrays)])
-    return sum(_blocks(sums.toArrow().to_batches()))
+        sums = _map_blocks(sums.repartition(partitions), lambda parts: [add_up(parts)])
+    return add_up(_blocks(sums.toArrow().to_batches()))

@@ -7,14 +7,14 @@ sum of log losses plus half the sum of squared weights; the intercept, which com
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.models.batches import pack, sum_over_partitions, to_matrix
+from cohortwatch.models.batches import Sums, pack, sum_over_partitions, to_matrix
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import FEATURES, LABEL
@@ -31,17 +31,22 @@ LARGE_GROUPS_AT_ONCE = 1_000
 Assignment = Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
-def _loss_terms(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log loss of some rows, its gradient and its Hessian, as one vector that adds up over rows."""
-    labels, inputs = rows[:, 0], np.column_stack([rows[:, 1:], np.ones(len(rows))])
-    margins = inputs @ weights
-    softplus = np.logaddexp(0, margins)
-    probabilities = np.exp(margins - softplus)
-    hessian = (inputs.T * (probabilities * np.exp(-softplus))) @ inputs
-    return np.concatenate([[softplus.sum() - labels @ margins], (probabilities - labels) @ inputs, hessian.ravel()])
+def _loss_terms(assigned: Iterable[tuple[int, np.ndarray]], weights: np.ndarray) -> Sums:
+    """Per model: the log loss of the rows assigned to it at its line of ``weights``, its gradient and Hessian."""
+    models, width = weights.shape
+    losses, gradients, hessians = np.zeros(models), np.zeros((models, width)), np.zeros((models, width, width))
+    for model, rows in assigned:
+        labels, inputs = rows[:, 0], np.column_stack([rows[:, 1:], np.ones(len(rows))])
+        margins = inputs @ weights[model]
+        softplus = np.logaddexp(0, margins)
+        probabilities = np.exp(margins - softplus)
+        losses[model] += softplus.sum() - labels @ margins
+        gradients[model] += (probabilities - labels) @ inputs
+        hessians[model] += (inputs.T * (probabilities * np.exp(-softplus))) @ inputs
+    return losses, gradients, hessians
 
 
-def _minimise(measure: Callable[[np.ndarray], np.ndarray], models: int, features: int) -> tuple[np.ndarray, np.ndarray]:
+def _minimise(measure: Callable[[np.ndarray], Sums], models: int, features: int) -> tuple[np.ndarray, np.ndarray]:
     """Each model's weights and penalised loss. A step that does not lower the loss is halved."""
     width = features + 1
     penalty = np.append(np.ones(features), 0)
@@ -49,11 +54,11 @@ def _minimise(measure: Callable[[np.ndarray], np.ndarray], models: int, features
     expected_gain = np.full(models, np.inf)
     for _ in range(MAX_PASSES):
         trial = best - step
-        terms = measure(trial).reshape(models, -1)
-        loss = terms[:, 0] + trial**2 @ penalty / 2
+        losses, gradients, hessians = measure(trial)
+        loss = losses + trial**2 @ penalty / 2
         better = loss < lowest
-        gradient = (terms[:, 1 : width + 1] + trial * penalty)[better]
-        hessian = terms[better, width + 1 :].reshape(-1, width, width) + np.diag(penalty + 1e-12)
+        gradient = (gradients + trial * penalty)[better]
+        hessian = hessians[better] + np.diag(penalty + 1e-12)
         best[better], lowest[better] = trial[better], loss[better]
         step[better] = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
         expected_gain[better] = (gradient * step[better]).sum(axis=1)
@@ -66,17 +71,9 @@ def _minimise(measure: Callable[[np.ndarray], np.ndarray], models: int, features
 
 def fit_together(rows: DataFrame, assign: Assignment, models: int, features: int) -> tuple[np.ndarray, np.ndarray]:
     """Fit several models in shared passes over ``rows``, which stay where they are. Gives weights and losses."""
-    size = 1 + (features + 1) + (features + 1) ** 2
 
-    def measure(weights: np.ndarray) -> np.ndarray:
-        def summarise(matrices: Iterator[np.ndarray]) -> np.ndarray:
-            terms = np.zeros((models, size))
-            for matrix in matrices:
-                for model, own_rows in assign(matrix):
-                    terms[model] += _loss_terms(own_rows, weights[model])
-            return terms.ravel()
-
-        return sum_over_partitions(blocks, summarise)
+    def measure(weights: np.ndarray) -> Sums:
+        return sum_over_partitions(blocks, lambda part: _loss_terms(chain.from_iterable(map(assign, part)), weights))
 
     with cached(pack(rows)) as blocks:
         return _minimise(measure, models, features)
@@ -106,7 +103,7 @@ def fit_logistic_by_group(train: DataFrame, key: str, features: Sequence[str] =
 
     def fit_small(group: pa.Table) -> pa.Table:
         rows = to_matrix(group.select([LABEL, *features]).columns)
-        weights, losses = _minimise(lambda trial: _loss_terms(rows, trial[0]), 1, len(features))
+        weights, losses = _minimise(lambda trial: _loss_terms([(0, rows)], trial), 1, len(features))
         columns = [group[key][:1], weights.tolist(), [len(rows)], losses / len(rows)]
         return pa.table(columns, names=[key, "weights", "train_rows", "objective"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import sigmoid
-from cohortwatch.models.batches import map_rows, sum_over_partitions
+from cohortwatch.models.batches import Sums, map_rows, sum_over_partitions
 from cohortwatch.schema import LABEL
 from cohortwatch.session import small_table
 
@@ -143,34 +143,33 @@ class TreeEnsemble:
         cuts = [np.array([*sorted(values), np.nan]) for values in thresholds.values()]
         return cls(list(features), cuts, [leaves_of(nodes, features, cuts) for nodes in trees])
 
+    @property
+    def index(self) -> LeafIndex:
+        """The lookup tables that find a row's leaves."""
+        return LeafIndex.of(self.trees, self.cuts)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` to rows of scaled features, without a shuffle."""
-        cuts = self.cuts
-        index = LeafIndex.of(self.trees, cuts)
+        cuts, index = self.cuts, self.index
         margin = map_rows(lambda matrix: index.margins(bin_numbers(cuts, matrix)), self.features)
         return rows.withColumn("margin", margin).withColumn("probability", sigmoid(F.col("margin")))
 
     def learning_curve(self, labelled: DataFrame) -> DataFrame:
         """Log loss and accuracy on labelled rows after each tree, from one pass over the rows."""
-        spark, cuts = labelled.sparkSession, self.cuts
-        index = LeafIndex.of(self.trees, cuts)
+        cuts, index = self.cuts, self.index
         last_words = np.cumsum([math.ceil(len(leaves) / WORD_BITS) for leaves in self.trees]) - 1
 
-        def totals(matrices: Iterator[np.ndarray]) -> np.ndarray:
-            cases, loss, right = sums = np.zeros((3, len(last_words)))
+        def totals(matrices: Iterator[np.ndarray]) -> Sums:
+            cases, loss, right = 0, np.zeros(len(last_words)), np.zeros(len(last_words))
             for matrix in matrices:
                 values = index.values_at(index.reached(bin_numbers(cuts, matrix[:, 1:])))
                 margins, is_positive = values.cumsum(axis=1)[:, last_words], matrix[:, :1] == 1
                 cases += len(matrix)
                 loss += np.logaddexp(0, np.where(is_positive, -margins, margins)).sum(axis=0)
                 right += ((margins > 0) == is_positive).sum(axis=0)
-            return sums.ravel()
-
-        summed = sum_over_partitions(labelled.select(LABEL, *self.features), totals)
-        per_tree = np.broadcast_to(summed, 3 * len(last_words)).reshape(3, -1).T.tolist()
-        curve = [
-            (trees, int(cases), loss / cases, right / cases)
-            for trees, (cases, loss, right) in enumerate(per_tree, start=1)
-            if cases
-        ]
-        return small_table(spark, curve, "rounds int, cases long, log_loss double, accuracy double")
+            return cases, loss, right
+
+        cases, losses, rights = sum_over_partitions(labelled.select(LABEL, *self.features), totals)
+        per_tree = enumerate(zip(losses.tolist(), rights.tolist()), start=1)
+        curve = [(trees, cases, loss / cases, right / cases) for trees, (loss, right) in per_tree if cases]
+        return small_table(labelled.sparkSession, curve, "rounds int, cases long, log_loss double, accuracy double")

@@ -71,5 +71,11 @@ def test_nothing_is_fitted_without_both_labels(spark, tmp_path, query):
 def test_sums_over_many_partitions_are_taken_in_levels(spark, monkeypatch):
     monkeypatch.setattr(batches, "MAX_COLLECTED_SUMS", 2)
     rows = spark.range(25, numPartitions=30)
-    total = batches.sum_over_partitions(rows, lambda matrices: sum((m.sum(axis=0) for m in matrices), np.zeros(2)))
-    assert list(total) == [300, 300]
+
+    def count_and_total(matrices):
+        values = [value for matrix in matrices for value in matrix[:, 0]]
+        return len(values), np.full(2, sum(values))
+
+    count, total = batches.sum_over_partitions(rows, count_and_total)
+    assert (count, list(total)) == (25, [300, 300])
+    assert batches.sum_over_partitions(rows.limit(0), count_and_total)[0] == 0
