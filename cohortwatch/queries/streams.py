@@ -27,23 +27,23 @@ def request_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's early warning, kept current as treatments arrive."""
-    path = scratch_folder(spark)
-    surveillance.alert_stream(replay_table(spark, data_dir, "treatments"), path).awaitTermination()
+    arriving, path = replay_table(spark, data_dir, "treatments", surveillance.CASE_COLUMNS), scratch_folder(spark)
+    surveillance.alert_stream(arriving, path).awaitTermination()
     return surveillance.read_alerts(spark, path)
 
 
 def corrected_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend, kept right as new records, lab results and corrections arrive."""
     treatments, path = read_table(spark, data_dir, "treatments"), scratch_folder(spark)
-    feed = replay_table(spark, data_dir, "treatment_feed")
+    feed = replay_table(spark, data_dir, "treatment_feed", surveillance.VERSIONED_CASE_COLUMNS)
     surveillance.corrected_trend_stream(treatments, feed, path).awaitTermination()
     return surveillance.read_trend(spark, path)
 
 
 def history_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two history features per region, hospital and antibiotic, kept current as treatments arrive."""
-    path = scratch_folder(spark)
-    history.history_feature_stream(replay_table(spark, data_dir, "treatments"), path).awaitTermination()
+    arriving, path = replay_table(spark, data_dir, "treatments", history.INPUT_COLUMNS), scratch_folder(spark)
+    history.history_feature_stream(arriving, path).awaitTermination()
     return history.read_histories(spark, path)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -27,6 +29,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent steps at once, so that their Spark jobs share the cluster; return their results."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

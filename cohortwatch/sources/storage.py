@@ -6,8 +6,10 @@ whole, and readers take the newest marked one. A rerun therefore replaces an out
 run leaves the previous output in place, and no job has to delete anything that it did not make.
 """
 
+import logging
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 PUBLISHED_MARK = "_PUBLISHED"
 SOURCE_MARK = "_BUILT_FROM_"
 
+log = logging.getLogger(__name__)
+
 
 class MissingInputError(FileNotFoundError):
     """Something that a job needs was never stored, or was left half written."""
@@ -116,6 +120,29 @@ def publish(spark: SparkSession, path: str, source: str | None = None) -> Iterat
     if source:
         _mark(spark, f"{folder}/{SOURCE_MARK}{_name(source)}")
     _mark(spark, f"{folder}/{PUBLISHED_MARK}")
+    log.info("Published %s", folder)
+
+
+class RollingOutput:
+    """An output that one run publishes again and again, as a stream does after every batch.
+
+    Of the version folders that this object made, only the newest ``kept`` stay. Those of other runs are left alone.
+    """
+
+    def __init__(self, path: str, kept: int):
+        self.path = path
+        self.kept = kept
+        self._made = deque()
+
+    @contextmanager
+    def publish(self, spark: SparkSession, source: str | None = None) -> Iterator[str]:
+        """As ``publish``; afterwards the oldest surplus version is removed."""
+        with publish(spark, self.path, source) as folder:
+            yield folder
+        self._made.append(folder)
+        if len(self._made) > self.kept:
+            files, own_folder = _locate(spark, self._made.popleft())
+            files.delete(own_folder, True)
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +32,14 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a whole stored table in about ``batches`` batches, as when backfilling a streaming job.
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Stream ``columns`` of a whole stored table in about ``batches`` batches, as when backfilling a job.
 
     A table with enough files is streamed where it lies. Any other is first cut into more files.
     """
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).select(*columns)
     folder, files = table_path(data_dir, name), len(table.inputFiles())
     if files < batches:
         rows = table.count()
@@ -45,4 +48,4 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         folder = f"{scratch_folder(spark)}/{name}"
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, name, max(math.ceil(files / batches), 1))
+    return watch_folder(spark, folder, name, max(math.ceil(files / batches), 1)).select(*columns)

@@ -11,12 +11,13 @@ from cohortwatch.functions.labels import flag_equals, map_label
 from cohortwatch.operators.history import WINDOW_DAYS
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
-from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, USAGE_HISTORY, USAGE_KEYS
+from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, STATUS, USAGE_HISTORY, USAGE_KEYS
 from cohortwatch.session import concurrently
 from cohortwatch.sources.storage import write_table
 from cohortwatch.streaming.sinks import fold_batches, read_current, read_state
 
 KEYS = (*RATE_KEYS, *USAGE_KEYS)
+INPUT_COLUMNS = (*KEYS, DATE, STATUS)
 HISTORY_SCHEMA = (
     f"region string, hospital_id string, antibiotic string, rate_date date, {RATE_HISTORY} double, "
     f"usage_date date, {USAGE_HISTORY} long"

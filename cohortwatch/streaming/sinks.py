@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortwatch.session import small_table
-from cohortwatch.sources.storage import exists, is_built_from, latest_version, publish, publish_table
+from cohortwatch.session import SHUFFLE_PARTITIONS, small_table
+from cohortwatch.sources.storage import RollingOutput, exists, is_built_from, latest_version, write_table
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# How many of its own versions a running job keeps, so that slow readers can finish.
+KEPT_VERSIONS = 30
 
 # Aggregates by day or hour are tiny, and every state partition costs a file commit in every batch.
 STATE_PARTITIONS = 4
@@ -41,9 +42,11 @@ def publish_aggregate(
     aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, interval: str | None
 ) -> StreamingQuery:
     """Keep a small aggregate in Spark's state store, and publish ``finish`` of it after each batch."""
+    output = RollingOutput(path, KEPT_VERSIONS)
 
     def publish_result(whole: DataFrame, _: int) -> None:
-        publish_table(finish(whole), path)
+        with output.publish(whole.sparkSession) as folder:
+            write_table(finish(whole), f"{folder}/rows")
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish_result)
     settings = aggregate.sparkSession.conf
@@ -63,12 +66,13 @@ def fold_batches(
 
     A version records its batch, so a batch that is repeated after a restart is not applied again.
     """
+    output = RollingOutput(path, KEPT_VERSIONS)
 
     def apply(batch: DataFrame, number: int) -> None:
         spark, source = batch.sparkSession, f"batch-{number}"
         previous = latest_version(spark, path)
         if not is_built_from(spark, previous, source):
-            with publish(spark, path, source) as folder:
+            with output.publish(spark, source) as folder:
                 advance(batch, previous, folder)
 
     return _start(rows.writeStream.foreachBatch(apply), path, interval)

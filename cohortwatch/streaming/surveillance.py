@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.operators.revisions import VERSION, as_first_versions, corrected_trend, revisions, signed_records
+from cohortwatch.operators.revisions import (
+    VERSION,
+    as_first_versions,
+    corrected_trend,
+    latest_versions,
+    revisions,
+    signed_records,
+)
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.surveillance import count_cases, daily_cases, monthly_trend, recent_rate, segment_days
 from cohortwatch.schema import DATE, RECORD_ID, STATUS
-from cohortwatch.sources.storage import latest_version, publish_table, versions, write_table
+from cohortwatch.sources.storage import exists, latest_version, publish_table, versions, write_table
 from cohortwatch.streaming.sinks import fold_batches, publish_aggregate, read_current, read_state
 
 ALERT_SCHEMA = (
@@ -15,7 +22,11 @@ ALERT_SCHEMA = (
     "alert_level string"
 )
 TREND_SCHEMA = "segment string, month_label string, total long, resistant long, resistant_pct double"
-TREND_INPUTS = ("region", DATE, STATUS)
+CASE_COLUMNS = ("region", DATE, STATUS)
+VERSIONED_CASE_COLUMNS = (RECORD_ID, *VERSION, *CASE_COLUMNS)
+
+# Fewer than the versions that a job keeps, so no part is removed while it is needed.
+MAX_LEDGER_PARTS = 20
 
 
 def alert_stream(treatments: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -29,29 +40,42 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return read_current(spark, path, ALERT_SCHEMA)
 
 
+def _ledger_parts(spark: SparkSession, path: str) -> list[str]:
+    """The tables that hold every delivery counted so far: the last whole ledger, and the revisions since."""
+    parts = []
+    for folder in reversed(versions(spark, path)):
+        if exists(spark, f"{folder}/ledger"):
+            return [*parts, f"{folder}/ledger"]
+        if exists(spark, f"{folder}/revisions"):
+            parts.append(f"{folder}/revisions")
+    return parts
+
+
 def corrected_trend_stream(
     treatments: DataFrame, feed: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the monthly trend of stored ``treatments`` right while a stream of deliveries revises them.
 
     A batch adds its winning versions to the trend and withdraws those that they replace; the table is never
-    aggregated again. Each version folder holds its batch's ``revisions``, and all of them must be kept:
-    together they say which version of a record is counted.
+    aggregated again. A batch stores only its own ``revisions``. Now and then these are folded into one
+    ``ledger``, so that the number of tables to read does not grow with the age of the job.
     """
     if latest_version(treatments.sparkSession, path) is None:
         publish_table(monthly_trend(daily_cases(treatments)), path)
-    needed = [RECORD_ID, *VERSION, *TREND_INPUTS]
-    stored = as_first_versions(treatments).select(*needed)
+    stored = as_first_versions(treatments).select(*VERSIONED_CASE_COLUMNS)
 
     def advance(batch: DataFrame, previous: str, folder: str) -> None:
         spark = batch.sparkSession
-        earlier = [f"{version}/revisions" for version in versions(spark, path)[1:]]
-        known = stored.unionByName(spark.read.schema(stored.schema).parquet(*earlier)) if earlier else stored
+        read_parts = spark.read.schema(stored.schema).parquet
+        parts = _ledger_parts(spark, path)
+        known = stored.unionByName(read_parts(*parts)) if parts else stored
         revised = write_table(revisions(known, batch), f"{folder}/revisions")
+        if len(parts) >= MAX_LEDGER_PARTS:
+            write_table(latest_versions(read_parts(*parts, f"{folder}/revisions")), f"{folder}/ledger")
         trend = read_state(spark, previous, "rows", TREND_SCHEMA)
-        write_table(corrected_trend(trend, signed_records(revised, TREND_INPUTS)), f"{folder}/rows")
+        write_table(corrected_trend(trend, signed_records(revised, CASE_COLUMNS)), f"{folder}/rows")
 
-    return fold_batches(feed.select(*needed), advance, path, interval)
+    return fold_batches(feed.select(*VERSIONED_CASE_COLUMNS), advance, path, interval)
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_a_failed_run_leaves_the_previous_output_in_place(spark, tmp_path):
         assert spark.read.parquet(storage.table_folder(spark, path)).count() == size
 
 
+def test_a_rolling_output_removes_only_its_own_old_versions(spark, tmp_path):
+    def publish_empty_versions(count):
+        output, made = storage.RollingOutput(str(tmp_path), kept=2), []
+        for _ in range(count):
+            with output.publish(spark) as folder:
+                made.append(folder)
+        return made
+
+    earlier_run, this_run = publish_empty_versions(1), publish_empty_versions(5)
+    assert storage.versions(spark, str(tmp_path)) == earlier_run + this_run[-2:]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

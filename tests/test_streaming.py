@@ -14,7 +14,7 @@ from cohortwatch.queries import streams, streams_sql
 from cohortwatch.sources.artifacts import deployed_release
 from cohortwatch.sources.storage import MissingInputError
 from cohortwatch.sources.tables import read_table, replay_table, watch_folder
-from cohortwatch.streaming import history, intake, requests, surveillance
+from cohortwatch.streaming import history, intake, requests, sinks, surveillance
 from tests.helpers import (
     arrow_table,
     assert_same_rows,
@@ -104,6 +104,20 @@ def test_a_correction_withdraws_its_record_and_a_stale_one_is_ignored(spark, tmp
     assert catch_up() == []
 
 
+def test_the_trend_stays_right_when_old_versions_are_folded_and_removed(spark, awkward_data, tmp_path, monkeypatch):
+    assert surveillance.MAX_LEDGER_PARTS < sinks.KEPT_VERSIONS
+    monkeypatch.setattr(surveillance, "MAX_LEDGER_PARTS", 2)
+    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 3)
+    job, landing, output = jobs(spark, awkward_data)["CORRECTED_TREND_STREAM"], tmp_path / "landing", tmp_path / "trend"
+    deliveries = stored_rows(awkward_data, job.table)
+    for start in range(6):
+        arrive(landing, job.table, deliveries[start::6])
+    job.start(watch_folder(spark, str(landing), job.table, files_per_batch=1), str(output)).awaitTermination()
+
+    assert len(list(output.glob("v*/revisions"))) == 3
+    assert_same_rows(job.read(spark, str(output)), run_sql(streams_sql.CORRECTED_TREND_STREAM, awkward_data))
+
+
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_data, tmp_path):
     read_table(spark, small_data, "treatments").repartition(6).write.parquet(f"{tmp_path}/treatments.parquet")
     for at, folder in enumerate((small_data, str(tmp_path))):
