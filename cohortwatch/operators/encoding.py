@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import category_text
 from cohortwatch.operators.lookup import WEIGHT, Lookup, row_bytes
 from cohortwatch.operators.ordering import running_totals
+from cohortwatch.operators.rows import slot_name
 from cohortwatch.schema import CATEGORIES, DATE, RECORD_ID
 
 VOCABULARY_SCHEMA = f"column_name string, category string, code int, {WEIGHT} long"
@@ -43,6 +44,11 @@ class Vocabulary:
         measured = table.groupBy("column_name").agg(*measures).collect()
         return cls(table, {name: ColumnCodes(*values) for name, *values in measured})
 
+    def categories_by_code(self, column: str) -> Lookup:
+        """One column's ``category`` for each ``code``, for rows among which all codes are equally common."""
+        listed = self.table.where(F.col("column_name") == column).select("code", "category", F.lit(1).alias(WEIGHT))
+        return Lookup(listed, ["code"], self.columns[column].size_bytes)
+
     def add_codes(self, rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
         """Add ``<column>_code``, null for unlisted text. Short lists become literals; others are joined."""
         literals = {}
@@ -58,15 +64,16 @@ class Vocabulary:
         return rows.withColumns(literals)
 
 
-def _category_values(records: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per record and column, so that a single scan serves all columns."""
-    texts = records.withColumns({name: category_text(name) for name in columns})
-    return texts.unpivot(list(kept), list(columns), "column_name", "category")
+def _category_counts(records: DataFrame, columns: Sequence[str], *others: Column) -> DataFrame:
+    """Per column and category: the number of records and any other aggregates, from a single scan."""
+    texts = F.posexplode(F.array(*map(category_text, columns))).alias("slot", "category")
+    counts = records.select("*", texts).groupBy("slot", "category").agg(F.count("*").alias(WEIGHT), *others)
+    return counts.select(slot_name(columns).alias("column_name"), *counts.columns[1:])
 
 
 def fit_label_codes(records: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """The vocabulary table: each column's distinct values, numbered from 0 in code-point order."""
-    counts = _category_values(records, columns).groupBy("column_name", "category").agg(F.count("*").alias(WEIGHT))
+    counts = _category_counts(records, columns)
     placed = running_totals(counts, ["column_name"], ["category"], {"place": F.lit(1)})
     return placed.select("column_name", "category", (F.col("place") - 1).cast("int").alias("code"), WEIGHT)
 
@@ -85,11 +92,7 @@ def apply_label_codes(
 
 def unseen_categories(records: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """The values that a vocabulary table lacks: how often and when they occur, and what they pass for."""
-    found = (
-        _category_values(records, columns, DATE)
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("records"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
-    )
+    found = _category_counts(records, columns, F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
     # One row per encoded column.
     defaults = vocabulary.where("code = 0").select("column_name", F.col("category").alias("taken_for"))
     return (

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.dates import calendar_parts
 from cohortwatch.functions.labels import map_label
 from cohortwatch.functions.numbers import nan_to_null
 from cohortwatch.operators.encoding import Vocabulary, apply_label_codes
-from cohortwatch.operators.history import join_rate, join_usage, rate_lookup, usage_lookup
+from cohortwatch.operators.history import EVERY_DAY, join_rate, join_usage, rate_lookup, usage_lookup
 from cohortwatch.operators.impute import fill_gaps, treatment_fills
 from cohortwatch.operators.scaling import Scaler, apply_scaler, require_features
 from cohortwatch.schema import DATE, FEATURES, LABEL, RECORD_ID
@@ -25,15 +25,18 @@ from cohortwatch.session import concurrently, on_all_cores
 REGION_NAME = "region_name"
 
 
-def enrich(treatments: DataFrame) -> DataFrame:
-    """Add the label, calendar fields and both histories, and fill ages and dosages. Text stays text."""
+def enrich(treatments: DataFrame, on_days: Column | str = EVERY_DAY) -> DataFrame:
+    """Add the label, calendar fields and both histories, and fill ages and dosages. Text stays text.
+
+    Only records whose date meets ``on_days`` are returned, but fills and histories come from all of them.
+    """
     usage, rates, fills = concurrently(
         treatments.sparkSession,
-        lambda: usage_lookup(treatments),
+        lambda: usage_lookup(treatments, on_days=on_days),
         lambda: rate_lookup(treatments),
         lambda: treatment_fills(treatments),
     )
-    joined = join_rate(join_usage(on_all_cores(treatments, RECORD_ID), usage), rates)
+    joined = join_rate(join_usage(on_all_cores(treatments.where(on_days), RECORD_ID), usage), rates)
     derived = {LABEL: map_label(), REGION_NAME: F.col("region"), "duration_days": nan_to_null("duration_days")}
     return fill_gaps(joined, fills).withColumns(derived | calendar_parts(DATE)).drop("was_filled", "history_date")
 

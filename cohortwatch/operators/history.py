@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.dates import days_between
 from cohortwatch.functions.labels import map_label
 from cohortwatch.functions.numbers import fill_constant, ratio
 from cohortwatch.operators.lookup import WEIGHT, Lookup
@@ -21,6 +22,7 @@ from cohortwatch.session import concurrently
 from cohortwatch.sources.storage import materialize
 
 WINDOW_DAYS = 30
+EVERY_DAY = "true"
 
 Scope = Literal["group", "global"]
 
@@ -126,12 +128,19 @@ def rate_lookup(
 
 
 def usage_lookup(
-    records: DataFrame, keys: Sequence[str] = USAGE_KEYS, days: int = WINDOW_DAYS, scope: Scope = "group"
+    records: DataFrame,
+    keys: Sequence[str] = USAGE_KEYS,
+    days: int = WINDOW_DAYS,
+    scope: Scope = "group",
+    on_days: Column | str = EVERY_DAY,
 ) -> Lookup:
-    """The prior count per key and day, and the key's previous day with records."""
+    """The prior count per key and day, and the key's previous day with records.
+
+    ``on_days`` is a condition on the date that says which days will be looked up. Earlier days still count.
+    """
     daily = daily_count(records, keys).withColumn("history_date", F.lag(DATE).over(by_day(keys)))
     series = roll_counts(daily, keys, days, scope).withColumnRenamed("daily_count", WEIGHT)
-    return Lookup.build(series.drop("rolling_count"), [*keys, DATE])
+    return Lookup.build(series.where(on_days).drop("rolling_count"), [*keys, DATE])
 
 
 def join_rate(records: DataFrame, rates: Lookup) -> DataFrame:
@@ -186,6 +195,23 @@ def history_leakage(records: DataFrame) -> DataFrame:
     return rates.unionByName(usage)
 
 
+def stale_histories(records: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per hospital: how old the usage histories of its records are.
+
+    A history ends on the pair's previous day with records, so after a pause it describes a time long past. It is
+    stale if it ended more than ``days`` before the record. Records that lack a key or a date are left out.
+    """
+    gap, weight = F.col("_gap"), F.col("daily_count")
+    daily = daily_count(records).withColumn("_gap", days_between(F.lag(DATE).over(by_day(USAGE_KEYS)), DATE))
+    return daily.groupBy("hospital_id").agg(
+        F.sum(weight).alias("records"),
+        F.sum(F.when(gap.isNull(), weight).otherwise(0)).alias("without_history"),
+        F.sum(F.when(gap > days, weight).otherwise(0)).alias("stale"),
+        F.try_divide(F.sum(gap * weight), F.sum(F.when(gap.isNotNull(), weight))).alias("mean_age_days"),
+        F.max(gap).alias("max_age_days"),
+    )
+
+
 def as_of_lookup(askers: DataFrame, series: DataFrame, keys: Sequence[str], value: str) -> Lookup:
     """For each key and day in ``askers``, the ``value`` of the series on its latest day strictly before.
 

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import fill_constant
 from cohortwatch.schema import RECORD_ID
-from cohortwatch.session import small_table
+from cohortwatch.session import shuffle_partitions, small_table
 from cohortwatch.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.cohortwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
+# A hash join spares the records a sort, but cannot spill, so each task's share of the table has to be small.
+MAX_HASHED_BYTES_PER_TASK = 128 * 1024 * 1024
+
 # The column of a lookup table that says how many records carry each key.
 WEIGHT = "records"
 
@@ -67,7 +70,7 @@ class Lookup:
         By that definition there are fewer than four of them per shuffle partition.
         """
         spark = self.table.sparkSession
-        slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = 4 * shuffle_partitions(spark)
         share = F.try_divide(WEIGHT, self.table.agg(F.sum(WEIGHT)).scalar())
         hot = self.table.select(F.xxhash64(*self.keys), F.ceil(share * slices).alias("slices"))
         return small_table(spark, dict(hot.where("slices > 1").collect()).items(), "_hash long, _slices long")
@@ -82,9 +85,11 @@ class Lookup:
 
         unmatched = reduce(or_, (F.col(key).isNull() for key in self.keys))
         scatter = F.xxhash64(row_key)
-        # The slice leads the join keys, so the sort mostly compares one number instead of texts.
+        fits_in_memory = self.size_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(records.sparkSession)
+        strategy = "shuffle_hash" if fits_in_memory else "merge"
+        # The slice leads the join keys, so a sort mostly compares one number instead of texts.
         return salted(records, F.when(unmatched, scatter).otherwise(F.pmod(scatter, slices))).join(
-            salted(table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge"),
+            salted(table, F.explode(F.sequence(F.lit(0), slices - 1))).hint(strategy),
             ["_slice", *self.keys],
             "left",
         )

@@ -17,8 +17,6 @@ from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, RECORD_ID, USAGE_H
 from cohortwatch.session import concurrently
 from cohortwatch.sources.storage import materialize
 
-MAX_FORMULARY = 10_000
-
 
 @dataclass(frozen=True)
 class Release:
@@ -83,18 +81,6 @@ def fill_request_histories(requests: DataFrame, treatments: DataFrame) -> DataFr
     return rates.join(usage.join(asked, REQUEST_ID), REQUEST_ID).withColumns(histories).select(*asked.columns)
 
 
-def _formulary(preprocessor: Preprocessor) -> Column:
-    """The antibiotics that the model knows, as a literal array of name and code."""
-    known = preprocessor.vocabulary.table.where(
-        (F.col("column_name") == "antibiotic") & (F.col("category") != MISSING_CATEGORY)
-    )
-    drugs = known.select("category", "code").take(MAX_FORMULARY + 1)
-    if len(drugs) > MAX_FORMULARY:
-        raise ValueError(f"The model lists more than {MAX_FORMULARY} antibiotics, which is no formulary.")
-    names = F.lit([name for name, _ in drugs]).cast("array<string>")
-    return F.arrays_zip(names, F.lit([code for _, code in drugs]).cast("array<int>"))
-
-
 def antibiotic_alternatives(requests: DataFrame, release: Release, top: int = 3) -> DataFrame:
     """For each high-risk request, the ``top`` other antibiotics with the least predicted resistance.
 
@@ -102,17 +88,19 @@ def antibiotic_alternatives(requests: DataFrame, release: Release, top: int = 3)
     """
     asked = valid_requests(requests).withColumn("_prescribed", F.col("antibiotic"))
     unchanged = [name for name in release.preprocessor.features if name != "antibiotic"]
-    candidates = (
+    vocabulary = release.preprocessor.vocabulary
+    codes = F.sequence(F.lit(0), F.lit(vocabulary.columns["antibiotic"].categories - 1))
+    trials = (
         release.score(asked, REQUEST_ID)
         .where(F.col("risk_level") == "High")
-        .select(
-            REQUEST_ID,
-            "_prescribed",
-            *unchanged,
-            reported_probability("current_probability"),
-            F.inline(_formulary(release.preprocessor)).alias("_candidate", "antibiotic"),
-        )
-        .where(F.col("_candidate") != F.col("_prescribed"))
+        .select(REQUEST_ID, "_prescribed", *unchanged, reported_probability("current_probability"))
+        .withColumn("code", F.explode(codes))
+    )
+    candidates = (
+        vocabulary.categories_by_code("antibiotic")
+        .join(trials, REQUEST_ID)
+        .withColumnsRenamed({"code": "antibiotic", "category": "_candidate"})
+        .where(~F.col("_candidate").isin(F.col("_prescribed"), MISSING_CATEGORY))
     )
     drug_scale = [scale for scale in release.preprocessor.scaler if scale.feature_name == "antibiotic"]
     scored = release.score_scaled(apply_scaler(candidates, drug_scale)).select(

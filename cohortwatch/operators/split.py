@@ -31,7 +31,7 @@ def _train_size(records: int, fraction: float) -> int:
     return int(Fraction(str(fraction)) * records)
 
 
-def _as_date(day: int) -> Column:
+def _as_date(day: int | None) -> Column:
     return F.date_from_unix_date(F.lit(day))
 
 
@@ -57,19 +57,25 @@ class Holdout:
     days: list[DayCount]
     first_id: int | None
 
+    def on_days(self, count: int | None = None) -> Column:
+        """Whether a date is among those of the held-out records, or of the earliest ``count`` of them."""
+        if not self.days:
+            return F.lit(False)
+        date, first_day = F.col(DATE), self.days[0][0]
+        if first_day is None:
+            return date.isNull()
+        rest = _skip(self.days, self.records if count is None else count)
+        if rest and rest[0][0] is not None:
+            return date.between(_as_date(first_day), _as_date(rest[0][0]))
+        return date.isNull() | (date >= _as_date(first_day))
+
     @property
     def is_test(self) -> Column:
         """Whether a record is held out."""
         if not self.days:
             return F.lit(False)
-        date, first_day = F.col(DATE), self.days[0][0]
-        from_first_id = F.col(RECORD_ID) >= self.first_id
-        if first_day is None:
-            return date.isNull() & from_first_id
-        # The first half names only the date, so Spark also applies it to tables joined on the date.
-        return (date.isNull() | (date >= _as_date(first_day))) & (
-            ~date.eqNullSafe(_as_date(first_day)) | from_first_id
-        )
+        on_first_day = F.col(DATE).eqNullSafe(_as_date(self.days[0][0]))
+        return self.on_days() & (~on_first_day | (F.col(RECORD_ID) >= self.first_id))
 
     @property
     def split(self) -> Column:
@@ -78,11 +84,7 @@ class Holdout:
 
     def first_rows(self, records: DataFrame, count: int) -> DataFrame:
         """The earliest ``count`` held-out records, reading only the days that hold them."""
-        held_out = records.where(self.is_test)
-        rest = _skip(self.days, count)
-        if rest and rest[0][0] is not None:
-            held_out = held_out.where(F.col(DATE) <= _as_date(rest[0][0]))
-        return first_rows(held_out, count)
+        return first_rows(records.where(self.is_test & self.on_days(count)), count)
 
 
 def find_holdout(records: DataFrame, fraction: float = TRAIN_FRACTION) -> Holdout:
@@ -94,7 +96,7 @@ def find_holdout(records: DataFrame, fraction: float = TRAIN_FRACTION) -> Holdou
         return Holdout(total, [], None)
     day, held_out = test_days[0]
     size = dict(days)[day]
-    ids = records.where(F.col(DATE).isNull() if day is None else F.col(DATE) == _as_date(day)).select(RECORD_ID)
+    ids = records.where(F.col(DATE).eqNullSafe(_as_date(day))).select(RECORD_ID)
     return Holdout(total, test_days, order_statistics(ids, lambda _: [size - held_out], size)[RECORD_ID][0])
 
 

@@ -1,25 +1,31 @@
-"""Where resistance comes from: hospitals, strain and antibiotic pairs, and prescribing pressure."""
+"""Where resistance comes from and what it costs: hospitals, strain and antibiotic pairs, prescribing, recovery."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.dates import days_between
-from cohortwatch.functions.labels import flag_equals, map_label
+from cohortwatch.functions.labels import LABELS, flag_equals, map_label
 from cohortwatch.functions.numbers import fill_constant, percentage
 from cohortwatch.operators.history import WINDOW_DAYS, by_day, daily_count, roll_counts
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.surveillance import (
     PAIR,
+    SEGMENT,
     alert_history,
     count_cases,
     filter_recent,
+    in_segments,
     recent_rate,
     with_rate,
 )
-from cohortwatch.schema import DATE, USAGE_KEYS
+from cohortwatch.schema import DATE, LABEL, OUTCOME, USAGE_KEYS
 
 HOSPITAL = "hospital_id"
+DAYS_PER_YEAR = 365.25
+
+# The treatment outcomes that count, with 1 for a success.
+RECOVERIES = {"Recovered": 1, "Not Recovered": 0}
 
 
 def hospital_alerts(records: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -110,3 +116,45 @@ def usage_resistance_link(records: DataFrame, days: int = WINDOW_DAYS) -> DataFr
         # Pearson's correlation in its point-biserial form.
         ((with_resistance - without) * F.sqrt(F.try_divide(share * (1 - share), variance))).alias("correlation"),
     )
+
+
+def emerging_resistance(records: DataFrame, z_limit: float = 3.09) -> DataFrame:
+    """Per segment and pair: how fast resistance is rising, and whether chance could explain the rise.
+
+    ``points_per_year`` is the least-squares slope of the resistant percentage over time, and ``z_score`` is the
+    Cochran-Armitage statistic of that trend. A pair is ``emerging`` above ``z_limit``; by default, chance alone
+    takes about one pair in a thousand that far. A single day gives no slope, and a single kind of finding no score.
+    """
+    day, is_resistant = F.unix_date(DATE), flag_equals()
+    slope, share = F.regr_slope(is_resistant, day), F.avg(is_resistant)
+    trends = (
+        in_segments(with_values(records, DATE, *PAIR))
+        .groupBy(SEGMENT, *PAIR)
+        .agg(
+            F.count("*").alias("total"),
+            F.sum(is_resistant).alias("resistant"),
+            (slope * 100 * DAYS_PER_YEAR).alias("points_per_year"),
+            (slope * F.sqrt(F.try_divide(F.count("*") * F.var_pop(day), share * (1 - share)))).alias("z_score"),
+        )
+    )
+    return trends.withColumn("emerging", fill_constant(F.col("z_score") > z_limit, False))
+
+
+def recovery_by_resistance(records: DataFrame) -> DataFrame:
+    """Per antibiotic: how often patients recover with and without resistance, and what the difference costs.
+
+    ``excess_failures`` is how many more resistant cases would have recovered at the sensitive cases' rate. Only
+    records with a known finding and outcome count.
+    """
+    judged = records.select("antibiotic", map_label().alias(LABEL), map_label(OUTCOME, RECOVERIES).alias("recovered"))
+    outcomes = {name.lower(): F.when(F.col(LABEL) == label, F.col("recovered")) for name, label in LABELS.items()}
+    rates = (
+        with_values(judged, *judged.columns)
+        .groupBy("antibiotic")
+        .agg(
+            *(F.count(outcome).alias(f"{name}_cases") for name, outcome in outcomes.items()),
+            *((100 * F.avg(outcome)).alias(f"{name}_recovered_pct") for name, outcome in outcomes.items()),
+        )
+    )
+    shortfall = (F.col("sensitive_recovered_pct") - F.col("resistant_recovered_pct")) / 100
+    return rates.withColumn("excess_failures", F.col("resistant_cases") * shortfall)

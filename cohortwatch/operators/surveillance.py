@@ -19,6 +19,7 @@ from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import DATE, RECORD_ID
+from cohortwatch.session import shuffle_partitions
 from cohortwatch.sources.storage import materialize
 
 ALL = "All"
@@ -28,6 +29,8 @@ PAIR = ("bacterial_strain", "antibiotic")
 # 2^14 registers give a standard error of 0.8%.
 PATIENT_SKETCH_BITS = 14
 
+MAX_GRID_SLICES = 256
+
 
 def filter_segment(rows: DataFrame, value: str | None = None, column: str = "region") -> DataFrame:
     """The rows of one region, or all rows for None or 'All'."""
@@ -125,12 +128,23 @@ def alert_history(daily: DataFrame, key: str = SEGMENT, days: int = WINDOW_DAYS)
     )
 
 
+def _full_grid(cells: DataFrame, row: str, column: str) -> DataFrame:
+    """Per segment, every combination of a ``row`` value and a ``column`` value that occur in its ``cells``.
+
+    A grid is far larger than its two axes, so each segment's rows are cut into slices before they are filled.
+    """
+    slices = min(shuffle_partitions(cells.sparkSession), MAX_GRID_SLICES)
+    rows, columns = (cells.select(SEGMENT, axis).distinct() for axis in (row, column))
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(row), F.lit(slices))).repartition(slices, SEGMENT, "_slice")
+    copied = columns.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(copied, [SEGMENT, "_slice"]).drop("_slice")
+
+
 def rate_crosstab(records: DataFrame, axes: Sequence[str] = PAIR) -> DataFrame:
     """Per segment, the resistance rate in every cell of the strain-by-antibiotic grid, 0 in empty cells."""
     regions = count_cases(with_values(records, *axes), "region", *axes)
     cells = materialize(add_up(in_segments(regions), SEGMENT, *axes))
-    rows, columns = (cells.select(SEGMENT, axis).distinct() for axis in axes)
-    grid = rows.join(columns, SEGMENT).join(cells, [SEGMENT, *axes], "left")
+    grid = _full_grid(cells, *axes).join(cells, [SEGMENT, *axes], "left")
     return with_rate(grid.fillna(0, ["total"])).drop("resistant")
 
 

@@ -12,7 +12,7 @@ from cohortwatch.operators.split import TRAIN, TRAIN_FRACTION, find_holdout
 from cohortwatch.schema import DATE, LABEL
 from cohortwatch.session import concurrently
 from cohortwatch.sources.artifacts import save_scaler, save_splits, save_vocabulary
-from cohortwatch.sources.storage import materialize, publish
+from cohortwatch.sources.storage import publish
 
 
 class InferenceFeatures(NamedTuple):
@@ -51,7 +51,8 @@ def prepare_training(
     """
     spark = treatments.sparkSession
     with publish(spark, path, source) as folder:
-        unscaled = materialize(split_features(treatments, folder, fraction))
+        # Joining the stored lookups twice costs less than storing an unscaled copy of every record.
+        unscaled = split_features(treatments, folder, fraction)
         scaler = fit_scaler(unscaled.where(F.col("split") == TRAIN))
         concurrently(
             spark,

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ ANSWERS_SCHEMA = (
     "resistance_probability double, risk_level string, alert string"
 )
 
+# Which records an audit needs features for: all, the held-out ones, or only the background of explanations.
+Coverage = Literal["table", "holdout", "background"]
+
 
 def _keep_invalid_bodies(checked: DataFrame) -> DataFrame:
     return checked.withColumn("request_body", F.when(~F.col("valid"), F.col("request_body")))
@@ -67,10 +71,16 @@ class ModelAudit:
     holdout: Holdout
 
     @classmethod
-    def of(cls, treatments: DataFrame, load_release: Callable[[], Release]) -> "ModelAudit":
-        """Load the model while the table is enriched and its hold-out is found."""
-        spark = treatments.sparkSession
-        return cls(*concurrently(spark, load_release, lambda: enrich(treatments), lambda: find_holdout(treatments)))
+    def of(
+        cls, treatments: DataFrame, load_release: Callable[[], Release], covers: Coverage = "holdout"
+    ) -> "ModelAudit":
+        """Load the model, find the hold-out, and enrich the records of the days that the audit ``covers``."""
+        spark, find = treatments.sparkSession, partial(find_holdout, treatments)
+        if covers == "table":
+            return cls(*concurrently(spark, load_release, partial(enrich, treatments), find))
+        release, holdout = concurrently(spark, load_release, find)
+        days = holdout.on_days({"holdout": None, "background": BACKGROUND_ROWS}[covers])
+        return cls(release, enrich(treatments, days), holdout)
 
     @property
     def features(self) -> list[str]:
@@ -79,7 +89,7 @@ class ModelAudit:
 
     @cached_property
     def scaled(self) -> DataFrame:
-        """All records as the model sees them."""
+        """The covered records as the model sees them."""
         return self.release.preprocessor.transform(self.enriched)
 
     @property

@@ -30,19 +30,19 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features raise or lower predicted resistance in each region, over all of its records."""
-    audit = deployed_audit(spark, data_dir)
+    audit = deployed_audit(spark, data_dir, "table")
     explained = audit.explain(with_values(audit.scaled, REGION_NAME))
     return explain.mean_attributions(explained, audit.features, [REGION_NAME]).withColumnRenamed(REGION_NAME, "region")
 
 
 def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importance over the whole table, estimated from a sample to within 5% or 0.002."""
-    audit = deployed_audit(spark, data_dir)
+    audit = deployed_audit(spark, data_dir, "table")
     return explain.shap_importance_approx(audit.release.trees, audit.scaled, audit.background, audit.holdout.records)
 
 
 def explain_high_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that contribute most to each high-risk answer."""
-    audit = deployed_audit(spark, data_dir)
+    audit = deployed_audit(spark, data_dir, "background")
     explained = audit.explain(high_risk_requests(read_requests(spark, data_dir), audit.release))
     return explain.top_attributions(explained, audit.features, REQUEST_ID)

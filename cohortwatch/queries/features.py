@@ -83,6 +83,11 @@ def history_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_leakage(read_treatments(spark, data_dir))
 
 
+def stale_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital, how many records get a usage history that ended over 30 days before them."""
+    return history.stale_histories(read_treatments(spark, data_dir))
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records numbered in time order, with the latest fifth held out."""
     return split.chronological_split(read_treatments(spark, data_dir).select(RECORD_ID, DATE))

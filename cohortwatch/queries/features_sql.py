@@ -167,6 +167,18 @@ SELECT feature_name, count(DISTINCT key) AS affected_keys, count(value) AS affec
 FROM (VALUES ('rolling_region_res_rate_30d'), ('rolling_hosp_abx_usage_30d')) histories(feature_name)
 LEFT JOIN (SELECT * FROM leaks WHERE value IS NOT NULL) USING (feature_name) GROUP BY feature_name"""
 
+STALE_HISTORIES = """
+WITH gaps AS (
+    SELECT hospital_id,
+           treatment_date - (SELECT max(e.treatment_date) FROM treatments e
+                             WHERE e.hospital_id = t.hospital_id AND e.antibiotic = t.antibiotic
+                               AND e.treatment_date < t.treatment_date) AS gap
+    FROM treatments t
+    WHERE hospital_id IS NOT NULL AND antibiotic IS NOT NULL AND treatment_date IS NOT NULL)
+SELECT hospital_id, count(*) AS records, count(*) FILTER (gap IS NULL) AS without_history,
+       count(*) FILTER (gap > 30) AS stale, avg(gap) AS mean_age_days, max(gap)::INT AS max_age_days
+FROM gaps GROUP BY hospital_id"""
+
 CHRONOLOGICAL_SPLIT = f"WITH {RECORD_CTES} SELECT record_id, treatment_date, row_index, split FROM records"
 
 FIRST_ROWS = f"""

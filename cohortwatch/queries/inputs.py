@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.operators.features import enrich
 from cohortwatch.operators.requests import REQUEST_ID
 from cohortwatch.operators.scoring import Release
-from cohortwatch.plans.serving import ModelAudit
+from cohortwatch.plans.serving import Coverage, ModelAudit
 from cohortwatch.session import concurrently, on_all_cores
 from cohortwatch.sources.artifacts import deployed_release
 from cohortwatch.sources.tables import read_table
@@ -27,6 +27,6 @@ def release_and_records(spark: SparkSession, data_dir: str) -> tuple[Release, Da
     return concurrently(spark, lambda: deployed_release(spark, data_dir), lambda: enrich(treatments))
 
 
-def deployed_audit(spark: SparkSession, data_dir: str) -> ModelAudit:
+def deployed_audit(spark: SparkSession, data_dir: str, covers: Coverage = "holdout") -> ModelAudit:
     """The deployed model set against the treatment table."""
-    return ModelAudit.of(read_treatments(spark, data_dir), lambda: deployed_release(spark, data_dir))
+    return ModelAudit.of(read_treatments(spark, data_dir), lambda: deployed_release(spark, data_dir), covers)

@@ -77,3 +77,13 @@ def hospital_antibiogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_resistance_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per antibiotic, whether resistant cases follow heavier recent use in the same hospital."""
     return stewardship.usage_resistance_link(read_treatments(spark, data_dir))
+
+
+def emerging_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how fast each strain's resistance to each antibiotic is rising, and whether it is emerging."""
+    return stewardship.emerging_resistance(read_treatments(spark, data_dir))
+
+
+def recovery_by_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per antibiotic, the recovery rates of resistant and sensitive cases, and the failures that the gap implies."""
+    return stewardship.recovery_by_resistance(read_treatments(spark, data_dir))

@@ -154,3 +154,28 @@ SELECT antibiotic, count(*) AS labelled, sum(label)::BIGINT AS resistant,
 FROM enriched
 WHERE hospital_id IS NOT NULL AND antibiotic IS NOT NULL AND treatment_date IS NOT NULL AND label IS NOT NULL
 GROUP BY antibiotic"""
+
+EMERGING_RESISTANCE = f"""
+WITH {SEGMENT_CTES},
+points AS (
+    SELECT *, is_resistant::INT AS flag, treatment_date - DATE '1970-01-01' AS day_number FROM segmented
+    WHERE treatment_date IS NOT NULL AND bacterial_strain IS NOT NULL AND antibiotic IS NOT NULL)
+SELECT segment, bacterial_strain, antibiotic, count(*) AS total, sum(flag)::BIGINT AS resistant,
+       nullif(regr_slope(flag, day_number), 'NaN') * 36525 AS points_per_year,
+       nullif(corr(flag, day_number), 'NaN') * sqrt(count(*)) AS z_score,
+       coalesce(z_score > 3.09, false) AS emerging
+FROM points GROUP BY segment, bacterial_strain, antibiotic"""
+
+RECOVERY_BY_RESISTANCE = """
+WITH judged AS (
+    SELECT antibiotic, resistance_status = 'Resistant' AS is_resistant,
+           if(treatment_outcome = 'Recovered', 100, 0) AS points
+    FROM treatments
+    WHERE antibiotic IS NOT NULL AND resistance_status IN ('Resistant', 'Sensitive')
+      AND treatment_outcome IN ('Recovered', 'Not Recovered'))
+SELECT antibiotic, count(*) FILTER (is_resistant) AS resistant_cases,
+       count(*) FILTER (NOT is_resistant) AS sensitive_cases,
+       avg(points) FILTER (is_resistant) AS resistant_recovered_pct,
+       avg(points) FILTER (NOT is_resistant) AS sensitive_recovered_pct,
+       resistant_cases * (sensitive_recovered_pct - resistant_recovered_pct) / 100 AS excess_failures
+FROM judged GROUP BY antibiotic"""

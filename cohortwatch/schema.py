@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 RECORD_ID = "record_id"
 DATE = "treatment_date"
 STATUS = "resistance_status"
+OUTCOME = "treatment_outcome"
 LABEL = "label"
 RATE_HISTORY = "rolling_region_res_rate_30d"
 USAGE_HISTORY = "rolling_hosp_abx_usage_30d"

@@ -71,10 +71,12 @@ def test_a_small_lookup_is_broadcast(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_lookup_spreads_hot_and_null_keys_and_keeps_every_row(skewed):
+@pytest.mark.parametrize(("task_bytes", "strategy"), [(10**6, "ShuffledHashJoin"), (10**3, "SortMergeJoin")])
+def test_a_large_lookup_spreads_hot_and_null_keys_and_keeps_every_row(skewed, monkeypatch, task_bytes, strategy):
+    monkeypatch.setattr("cohortwatch.operators.lookup.MAX_HASHED_BYTES_PER_TASK", task_bytes)
     records, lookup = skewed
     joined = lookup.join(records)
-    assert "SortMergeJoin" in physical_plan(joined)
+    assert strategy in physical_plan(joined)
     assert_same_rows(joined, records.join(lookup.table, "key", "left").select("record_id", "key", "value"))
     task_sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.count("value"))
     assert max(size for _, size, _ in task_sizes.collect()) < 9000 / 4

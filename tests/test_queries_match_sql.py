@@ -5,7 +5,8 @@ import importlib
 import pytest
 
 from cohortwatch.cli import named_queries
-from tests.helpers import assert_same_rows, run_sql
+from cohortwatch.schema import TABLES
+from tests.helpers import assert_same_rows, run_sql, stored_rows, write_tables
 
 SQL_MODULES = [
     importlib.import_module(f"cohortwatch.queries.{topic}_sql")
@@ -26,10 +27,22 @@ SIZE_DEPENDENT = [
     "chronological_split",
     "recent_treatments",
     "score_requests_with_history",
+    "antibiotic_alternatives",
+    "scorecard_vs_model",
+    "rate_crosstab",
     "compare_models",
     "roc_curve",
 ]
 
+# The queries that report something even about nothing.
+ROWS_WITHOUT_INPUT = {
+    "surveillance_report": 1,
+    "dashboard_texts": 1,
+    "imputation_error": 2,
+    "history_leakage": 2,
+    "fit_scaler": 14,
+}
+
 
 def check(spark, name, data_dir):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
@@ -50,3 +63,14 @@ def test_on_awkward_data_in_another_time_zone(spark, awkward_data, configure, na
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_large_data(spark, awkward_data, name):
     check(spark, name, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory, small_data):
+    tables = {name: stored_rows(small_data, name) if name.startswith("served_") else [] for name in TABLES}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_data, name):
+    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
