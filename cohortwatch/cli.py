@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import json
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -14,6 +16,7 @@ from cohortwatch.operators.scoring import Release
 from cohortwatch.operators.surveillance import ALL, filter_segment, format_kpis, rate_heatmap
 from cohortwatch.plans import corrections, offline, serving
 from cohortwatch.plans.intake import export_treatments
+from cohortwatch.plans.preparation import publish_inference
 from cohortwatch.plans.reporting import REPORT_PARTS, publish_report, read_report
 from cohortwatch.plans.training import publish_release
 from cohortwatch.queries import evaluation, explanation, features, intake, scoring, streams, surveillance, training
@@ -70,18 +73,29 @@ def train(spark: SparkSession, options: Namespace) -> None:
     """Run the offline job from CSV files to models and their report, or one stage of it."""
     stages = [options.stage] if options.stage else offline.unfinished_stages(spark, options.work)
     lines = read_csv_lines(spark, options.csv) if options.csv and "ingest" in stages else None
-    finished = offline.run_offline(spark, options.work, lines, options.stage)
+    finished = offline.run_offline(spark, options.work, lines, options.stage, options.settings)
     print(f"Stages run: {', '.join(finished) or 'none'}")
     if not offline.unfinished_stages(spark, options.work):
         offline.model_report(spark, options.work).show(truncate=False)
 
 
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """Prepare features, train the models and evaluate them, starting from the treatment table."""
+    offline.retrain(read_treatments(spark, options.data), options.work, options.settings).show(truncate=False)
+
+
 def release(spark: SparkSession, options: Namespace) -> None:
-    """Publish the offline job's boosted model for scoring."""
+    """Publish the boosted model of a train or retrain run for scoring."""
     prepared, trained = (require_version(spark, f"{options.work}/{stage}") for stage in ("prepare", "train"))
     print(publish_release(spark, prepared, trained, options.output))
 
 
+def prepare(spark: SparkSession, options: Namespace) -> None:
+    """Publish every treatment's features as a released model wants them, and in readable form."""
+    preprocessor = _model(spark, options).preprocessor
+    print(publish_inference(read_treatments(spark, options.data), preprocessor, options.output))
+
+
 def score(spark: SparkSession, options: Namespace) -> None:
     """Answer the table of prediction requests."""
     serving.answer_requests(read_requests(spark, options.data), _model(spark, options), options.output)
@@ -151,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
         "--work": {"required": True, "help": "folder of the offline job's stages"},
         "--csv": {"help": "CSV file or folder to ingest"},
         "--stage": {"choices": offline.STAGES, "help": "run only this stage"},
+        "--settings": {
+            "type": json.loads,
+            "default": {},
+            "help": 'JSON of fit arguments by model, such as {"random_forest": {"depth": 14}}',
+        },
         "--release": {"help": "published release to use in place of the data folder's deployed model"},
         "--region": {"default": ALL, "help": "one region in place of all"},
         "--compact": {"action": "store_true", "help": "fold the changes so far into the stored treatments"},
@@ -159,8 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         query: ("name", "--data", "--save"),
-        train: ("--work", "--csv", "--stage"),
+        train: ("--work", "--csv", "--stage", "--settings"),
+        retrain: ("--work", "--data", "--settings"),
         release: ("--work", "--output"),
+        prepare: ("--data", "--output", "--release"),
         score: ("--data", "--output", "--release"),
         predict: ("--data", "--output", "--release"),
         explain: ("--data", "--output", "--release"),
@@ -182,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and give the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cohortwatch").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
     except (MissingInputError, SingleClassError) as error:

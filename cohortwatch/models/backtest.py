@@ -30,13 +30,18 @@ class _Fold(NamedTuple):
 
 def _folds(rows: DataFrame, features: Sequence[str]) -> list[_Fold]:
     """The quarters that follow rows of both labels. One pass gives each quarter's moments to pool."""
-    measures = [measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max)]
-    moments = by_slot(rows, [LABEL, *features], "start").groupBy("start", "slot").agg(*measures)
-    # By measure, calendar quarter and column; the label is column 0.
-    table = np.reshape(sorted(moments.collect()), (-1, 1 + len(features), len(moments.columns))).transpose(2, 0, 1)
+    measures = {"size": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    # One row per calendar quarter and column; the label is slot 0.
+    moments = (
+        by_slot(rows, [LABEL, *features], "start")
+        .groupBy("start", "slot")
+        .agg(*(measure("value").alias(name) for name, measure in measures.items()))
+        .toPandas()
+    )
+    by_quarter = [moments.pivot(index="start", columns="slot", values=name) for name in measures]
     folds = []
-    for at, start in enumerate(table[0, 1:, 0], start=1):
-        sizes, means, variances, lows, highs = table[2:, :at]
+    for start in by_quarter[0].index[1:]:
+        sizes, means, variances, lows, highs = (table[table.index < start].to_numpy() for table in by_quarter)
         center = np.average(means, axis=0, weights=sizes)
         spread = np.sqrt(np.average(variances + (means - center) ** 2, axis=0, weights=sizes))
         is_constant = np.isclose(lows.min(axis=0), highs.max(axis=0), rtol=ROUNDING_NOISE, atol=0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import category_text
-from cohortwatch.operators.lookup import WEIGHT, Lookup, row_bytes
+from cohortwatch.operators.lookup import WEIGHT, Lookup, TableSize, measure_size
 from cohortwatch.operators.ordering import running_totals
 from cohortwatch.operators.rows import slot_name
 from cohortwatch.schema import CATEGORIES, DATE, RECORD_ID
@@ -25,7 +25,7 @@ class ColumnCodes(NamedTuple):
     """The measured size of one column's vocabulary, and its first few categories in code order."""
 
     categories: int
-    size_bytes: int
+    size: TableSize
     first: list[str]
 
 
@@ -40,27 +40,29 @@ class Vocabulary:
     def of(cls, table: DataFrame) -> "Vocabulary":
         """Measure a stored vocabulary table."""
         first = f"sort_array(collect_list(if(code < {MAX_INLINE_CATEGORIES}, (code, category), NULL)))"
-        measures = F.count("*"), F.sum(row_bytes(table)), F.expr(f"{first}.category")
+        measures = F.count("*"), measure_size(table), F.expr(f"{first}.category")
         measured = table.groupBy("column_name").agg(*measures).collect()
-        return cls(table, {name: ColumnCodes(*values) for name, *values in measured})
+        columns = {name: ColumnCodes(count, TableSize(*size), leading) for name, count, size, leading in measured}
+        return cls(table, columns)
 
     def categories_by_code(self, column: str) -> Lookup:
         """One column's ``category`` for each ``code``, for rows among which all codes are equally common."""
         listed = self.table.where(F.col("column_name") == column).select("code", "category", F.lit(1).alias(WEIGHT))
-        return Lookup(listed, ["code"], self.columns[column].size_bytes)
+        codes = self.columns[column]
+        return Lookup(listed, ["code"], codes.size._replace(records=codes.categories))
 
     def add_codes(self, rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
         """Add ``<column>_code``, null for unlisted text. Short lists become literals; others are joined."""
         literals = {}
         for name in columns:
-            codes = self.columns.get(name, ColumnCodes(0, 0, []))
+            codes = self.columns.get(name, ColumnCodes(0, TableSize(0, 0), []))
             if codes.categories == len(codes.first):
                 places = F.expr(f"array({', '.join(map(str, range(codes.categories)))})")
                 literals[f"{name}_code"] = F.try_element_at(F.map_from_arrays(F.lit(codes.first), places), name)
             else:
                 listed = self.table.where(f"column_name = '{name}'")
                 renamed = listed.selectExpr(f"category AS {name}", f"code AS {name}_code", WEIGHT)
-                rows = Lookup(renamed, [name], codes.size_bytes).join(rows, row_key)
+                rows = Lookup(renamed, [name], codes.size).join(rows, row_key)
         return rows.withColumns(literals)
 
 

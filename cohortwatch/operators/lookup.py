@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,18 @@ MAX_HASHED_BYTES_PER_TASK = 128 * 1024 * 1024
 WEIGHT = "records"
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the bytes that a row of numbers, dates and text takes in memory."""
+class TableSize(NamedTuple):
+    """A generous estimate of a lookup table's bytes in memory, and the records that carry its keys."""
+
+    memory: int
+    records: int
+
+
+def measure_size(table: DataFrame) -> Column:
+    """An aggregate that gives the fields of ``TableSize`` for a table of numbers, dates and text."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts]))
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    return F.expr(f"struct(coalesce(sum({row_bytes}), 0), coalesce(sum({WEIGHT}), 0))")
 
 
 @dataclass(frozen=True)
@@ -36,14 +45,14 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    size_bytes: int
+    size: TableSize
     figures: dict = field(default_factory=dict)
 
     @classmethod
     def of(cls, stored: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
         """Measure a table that is cheap to read again: its size, and any other aggregate ``figures``."""
-        size_bytes, *values = stored.agg(F.sum(row_bytes(stored)), *figures.values()).first()
-        return cls(stored, list(keys), size_bytes or 0, dict(zip(figures, values)))
+        size, *values = stored.agg(measure_size(stored), *figures.values()).first()
+        return cls(stored, list(keys), TableSize(*size), dict(zip(figures, values)))
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], **figures: Column) -> "Lookup":
@@ -54,11 +63,12 @@ class Lookup:
         """Add the table's value columns to ``records``, null where a key has no row.
 
         The table is broadcast only if its measured size allows. Otherwise both sides are shuffled, and the
-        records of a hot or null key are spread over many tasks by ``row_key``, which tells them apart.
+        records of a hot or null key are spread over many tasks by ``row_key``, which tells them apart. A hot
+        key that the table does not list is left to Spark's adaptive skew handling.
         """
         limit = int(records.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         table = self.table.drop(WEIGHT)
-        if self.size_bytes <= limit:
+        if self.size.memory <= limit:
             joined = records.join(F.broadcast(table), list(self.keys), "left")
         else:
             joined = self._salted_join(records, table, row_key)
@@ -70,10 +80,10 @@ class Lookup:
         By that definition there are fewer than four of them per shuffle partition.
         """
         spark = self.table.sparkSession
-        slices = 4 * shuffle_partitions(spark)
-        share = F.try_divide(WEIGHT, self.table.agg(F.sum(WEIGHT)).scalar())
-        hot = self.table.select(F.xxhash64(*self.keys), F.ceil(share * slices).alias("slices"))
-        return small_table(spark, dict(hot.where("slices > 1").collect()).items(), "_hash long, _slices long")
+        slice_records = self.size.records // (4 * shuffle_partitions(spark)) + 1
+        hot = self.table.where(F.col(WEIGHT) > slice_records)
+        slices = hot.select(F.xxhash64(*self.keys), F.ceil(F.col(WEIGHT) / slice_records)).collect()
+        return small_table(spark, dict(slices).items(), "_hash long, _slices long")
 
     def _salted_join(self, records: DataFrame, table: DataFrame, row_key: str) -> DataFrame:
         hot = F.broadcast(self._hot_keys())
@@ -85,7 +95,7 @@ class Lookup:
 
         unmatched = reduce(or_, (F.col(key).isNull() for key in self.keys))
         scatter = F.xxhash64(row_key)
-        fits_in_memory = self.size_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(records.sparkSession)
+        fits_in_memory = self.size.memory <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(records.sparkSession)
         strategy = "shuffle_hash" if fits_in_memory else "merge"
         # The slice leads the join keys, so a sort mostly compares one number instead of texts.
         return salted(records, F.when(unmatched, scatter).otherwise(F.pmod(scatter, slices))).join(

@@ -64,6 +64,15 @@ def run_offline(
     return stages
 
 
+def retrain(treatments: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Run the stages after ingest on a table that is already typed, and return each model's metrics."""
+    spark = treatments.sparkSession
+    prepare_training(treatments, f"{path}/prepare")
+    for stage in ("train", "evaluate"):
+        _run_stage(spark, stage, path, None, settings)
+    return read_evaluation(spark, require_version(spark, f"{path}/evaluate"))
+
+
 def model_report(spark: SparkSession, path: str) -> DataFrame:
     """Each model's metrics, with the number of lines and rows that went through the finished job."""
     if unfinished := unfinished_stages(spark, path):

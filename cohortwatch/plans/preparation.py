@@ -12,7 +12,7 @@ from cohortwatch.operators.split import TRAIN, TRAIN_FRACTION, find_holdout
 from cohortwatch.schema import DATE, LABEL
 from cohortwatch.session import concurrently
 from cohortwatch.sources.artifacts import save_scaler, save_splits, save_vocabulary
-from cohortwatch.sources.storage import publish
+from cohortwatch.sources.storage import publish, write_table
 
 
 class InferenceFeatures(NamedTuple):
@@ -62,8 +62,19 @@ def prepare_training(
     return folder
 
 
+def _model_inputs(enriched: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    return select_features(preprocessor.transform(enriched), features=preprocessor.features)
+
+
 def prepare_inference(treatments: DataFrame, preprocessor: Preprocessor) -> InferenceFeatures:
     """A batch's features in the stored slot order, with the stored codes and scaling. Nothing is refitted."""
     enriched = enrich(treatments)
-    scaled = select_features(preprocessor.transform(enriched), features=preprocessor.features)
-    return InferenceFeatures(scaled, enriched)
+    return InferenceFeatures(_model_inputs(enriched, preprocessor), enriched)
+
+
+def publish_inference(treatments: DataFrame, preprocessor: Preprocessor, path: str) -> str:
+    """Publish both tables of ``prepare_inference`` under their names, and return the version folder."""
+    with publish(treatments.sparkSession, path) as folder:
+        enriched = write_table(enrich(treatments), f"{folder}/enriched")
+        write_table(_model_inputs(enriched, preprocessor), f"{folder}/scaled")
+    return folder

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from cohortwatch.functions.numbers import nan_to_null
 from cohortwatch.operators.lookup import WEIGHT, Lookup
-from cohortwatch.operators.ordering import number_rows
+from cohortwatch.operators.ordering import running_totals
 from cohortwatch.schema import CSV_COLUMNS, TABLES
 from cohortwatch.session import small_table
-from cohortwatch.sources.storage import MissingInputError, exists
+from cohortwatch.sources.storage import MissingInputError, exists, materialize
 
 HEADER_NAMES = {name.lower(): name for name in ("Record_ID", *CSV_COLUMNS)}
 
@@ -54,20 +54,28 @@ def read_csv(
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as a ``treatment_lines`` table. Line ids rise with the file name and line number."""
+    """Read text files as a ``treatment_lines`` table. Line ids rise with the file name and line number.
+
+    Files are read in blocks. Only the blocks' line counts are put in order; the lines are never sorted.
+    """
     if not exists(spark, path):
         raise MissingInputError(f"There are no CSV files at {path}.")
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_arrival"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_arrival"),
+            F.col("value").alias("line_text"),
+        )
     )
-    numbered = number_rows(lines, ["file_name", "_block", "_arrival"], "line_id")
-    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("_start"), F.count("*").alias(WEIGHT))
+    block = ["file_name", "_block"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias(WEIGHT), F.max("_arrival").alias("_last_arrival"))
+    blocks = running_totals(blocks, ["file_name"], ["_block"], {"_last_no": F.col(WEIGHT)})
+    blocks = running_totals(blocks, [], block, {"_last_id": F.col(WEIGHT)})
+    before_last = F.col("_last_arrival") - F.col("_arrival")
     return (
-        Lookup.build(starts, ["file_name"])
-        .join(numbered, "line_id")
-        .withColumn("line_no", F.col("line_id") - F.col("_start") + 1)
+        Lookup.build(blocks, block)
+        .join(lines, "_arrival")
+        .withColumns({"line_id": F.col("_last_id") - before_last, "line_no": F.col("_last_no") - before_last})
         .select(*TABLES["treatment_lines"].names)
     )

@@ -1,9 +1,14 @@
+import json
+
 from cohortwatch.cli import main
+from cohortwatch.operators.features import select_features
+from cohortwatch.plans.corrections import read_merged
 from cohortwatch.plans.intake import accepted_records, read_export, read_ingested
-from cohortwatch.sources.storage import table_folder
+from cohortwatch.sources.artifacts import load_splits
+from cohortwatch.sources.storage import require_version, table_folder
 from cohortwatch.streaming.surveillance import read_alerts
 from tests.awkward_tables import CSV_LINES
-from tests.helpers import column, treatment, write_tables
+from tests.helpers import QUICK_MODELS, assert_same_rows, column, delivery, treatment, write_tables
 
 
 def test_a_query_can_be_saved(spark, small_data, tmp_path):
@@ -34,6 +39,27 @@ def test_one_stage_runs_from_a_csv_file_and_a_missing_input_is_reported(spark, t
     assert "prepare is absent" in capsys.readouterr().err
 
 
+def test_a_retrained_model_is_released_and_used(spark, small_data, tmp_path):
+    work, release = f"{tmp_path}/work", f"{tmp_path}/release"
+    assert main(["retrain", "--data", small_data, "--work", work, "--settings", json.dumps(QUICK_MODELS)]) == 0
+    assert main(["release", "--work", work, "--output", release]) == 0
+    for command in ("prepare", "predict", "explain"):
+        assert main([command, "--data", small_data, "--release", release, "--output", f"{tmp_path}/{command}"]) == 0
+
+    batch = require_version(spark, f"{tmp_path}/prepare")
+    splits = load_splits(spark, require_version(spark, f"{work}/prepare"))
+    assert_same_rows(spark.read.parquet(f"{batch}/scaled"), select_features(splits))
+    assert spark.read.parquet(f"{batch}/enriched").count() == 2000
+    assert spark.read.parquet(table_folder(spark, f"{tmp_path}/predict")).count() == 2000
+    assert spark.read.parquet(table_folder(spark, f"{tmp_path}/explain/attributions")).count() == 400 * 14
+
+
+def test_the_feed_is_merged(spark, tmp_path):
+    data = write_tables(tmp_path, treatments=[treatment(1), treatment(2)], treatment_feed=[delivery(1, 2, age=7.0)])
+    assert main(["merge", "--data", data, "--output", f"{tmp_path}/store", "--compact"]) == 0
+    assert column(read_merged(spark, f"{tmp_path}/store/treatments"), "age") == [40, 7]
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     landing = write_tables(tmp_path / "landing", treatments=[treatment(1)])
     assert main(["stream", "alerts", "--landing", landing, "--output", f"{tmp_path}/alerts"]) == 0
