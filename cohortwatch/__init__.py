@@ -1,3 +1,10 @@
 """Antibiotic resistance surveillance and prediction on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the package's functions with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

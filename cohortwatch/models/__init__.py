@@ -1,8 +1 @@
 """Classifiers, tree ensembles and their explanations. This is the only code that runs in Python workers."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry these functions with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
