@@ -27,7 +27,7 @@ MAX_NODES_PER_TREE = 511
 MAX_TABLE_BYTES = 512 * 1024 * 1024
 
 WORD_BITS = 64
-WORDS_PER_STEP = 32_768
+WORDS_PER_STEP = 16_384
 
 # A tree as it is stored: its nodes, root first, each with the fields of ``schema.TREE_NODE``.
 Nodes = list[dict]
@@ -118,8 +118,8 @@ class LeafIndex:
         return self.values.take(reached + np.arange(0, self.values.size, WORD_BITS + 1))
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's sum of leaf values."""
-        return self.values_at(self.reached(bins)).sum(axis=1)
+        """Each row's sum of leaf values, added in tree order."""
+        return sum(values.take(leaves) for values, leaves in zip(self.values, self.reached(bins).T))
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,14 @@
 """The evaluation queries in DuckDB SQL."""
 
+from cohortwatch.queries.features_sql import nan_to_null
 from cohortwatch.queries.scoring_sql import PREDICTION_CTES
 
 METRIC_LIST = "accuracy, precision, recall, f1, roc_auc, rmse, mae"
 
-SCORE_CTES = """
+SCORE_CTES = f"""
 scores AS (
-    SELECT *, if(NOT isnan(probability), probability, prediction) AS score
-    FROM scored_cases WHERE NOT isnan(label))"""
+    SELECT *, coalesce({nan_to_null("probability")}, prediction) AS score
+    FROM scored_cases WHERE {nan_to_null("label")} IS NOT NULL)"""
 
 
 def metrics_of(source: str, keys: str) -> str:
@@ -53,15 +54,15 @@ SELECT run_name, model,
        count(*) AS cases, sum(label)::BIGINT AS positives, avg(label) AS observed_rate,
        avg(score) AS mean_probability,
        count(*) / sum(count(*)) OVER (PARTITION BY run_name, model) AS case_share
-FROM scores WHERE NOT isnan(probability) GROUP BY 1, 2, 3"""
+FROM scores WHERE {nan_to_null("probability")} IS NOT NULL GROUP BY 1, 2, 3"""
 
-RULE_SCORE = """
+RULE_SCORE = f"""
 SELECT record_id,
        (15 * coalesce(least(greatest(treatment_date - DATE '2021-01-01', 0), 1094), 0)
         + 1094 * (10 + if(bacterial_strain = 'E. coli' AND antibiotic = 'Amoxicillin', 20, 0)
                      + if(bacterial_strain = 'MRSA' AND antibiotic <> 'Vancomycin', 60, 0)
                      + if(region = 'Region_Delta', 10, 0)
-                     + if(age > 65 AND NOT isnan(age), 5, 0))) / 109400 AS score
+                     + if({nan_to_null("age")} > 65, 5, 0))) / 109400 AS score
 FROM treatments"""
 
 SCORECARD_VS_MODEL = f"""

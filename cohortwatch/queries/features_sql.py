@@ -11,6 +11,11 @@ def for_each(template: str, names: tuple[str, ...], separator: str = ", ") -> st
     return separator.join(template.format(name) for name in names)
 
 
+def nan_to_null(column: str) -> str:
+    """A stored double with null for NaN. The text step keeps DuckDB from trusting file statistics, which omit NaN."""
+    return f"if(isnan({column}::TEXT::DOUBLE), NULL, {column})"
+
+
 def usage_series_of(source: str) -> str:
     """A SELECT of the usage series over the records in ``source``."""
     return f"""
@@ -49,7 +54,7 @@ def by_feature(source: str) -> str:
     FROM {source}"""
 
 
-NUMBERS_WITHOUT_NAN = for_each("if(isnan({0}), NULL, {0}) AS {0}", ("age", "dosage_mg", "duration_days"))
+NUMBERS_WITHOUT_NAN = for_each(nan_to_null("{0}") + " AS {0}", ("age", "dosage_mg", "duration_days"))
 
 RECORD_CTES = f"""
 records AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.operators import impute, masking, split
 from cohortwatch.operators.encoding import Vocabulary, apply_label_codes, fit_label_codes
-from cohortwatch.operators.features import select_features
+from cohortwatch.operators.features import enrich, select_features
 from cohortwatch.operators.scaling import apply_scaler, fit_scaler
 from cohortwatch.plans.preparation import prepare_inference, prepare_training
 from cohortwatch.queries import features
@@ -16,7 +16,7 @@ from cohortwatch.session import small_table
 from cohortwatch.sources.artifacts import load_preprocessor, load_splits
 from cohortwatch.sources.storage import MissingInputError, require_version
 from cohortwatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, column, frame, stored_rows, treatment
+from tests.helpers import assert_same_rows, column, frame, physical_plan, stored_rows, treatment
 
 
 def numbers(spark, *values):
@@ -90,6 +90,15 @@ def test_the_holdout_is_the_latest_fifth(spark, days):
     assert column(split.chronological_split(records).where("split = 'test'"), "record_id", "row_index") == expected
 
 
+def test_enriching_some_days_gives_their_usual_features_and_filters_the_scan(spark, awkward_data):
+    treatments = read_table(spark, awkward_data, "treatments")
+    holdout, everything = split.find_holdout(treatments), enrich(treatments)
+    for days in (holdout.on_days(), holdout.on_days(3)):
+        some = enrich(treatments, days)
+        assert "GreaterThanOrEqual(treatment_date" in physical_plan(some)
+        assert_same_rows(some, everything.where(days))
+
+
 def test_the_whole_day_cutoff_holds_the_80_percent_point(spark, small_data, awkward_data):
     for folder in (small_data, awkward_data):
         days = [row["treatment_date"] for row in stored_rows(folder, "treatments")]

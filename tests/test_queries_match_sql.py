@@ -6,7 +6,7 @@ import pytest
 
 from cohortwatch.cli import named_queries
 from cohortwatch.schema import TABLES
-from tests.helpers import assert_same_rows, run_sql, stored_rows, write_tables
+from tests.helpers import assert_same_rows, physical_plan, run_sql, stored_rows, write_tables
 
 SQL_MODULES = [
     importlib.import_module(f"cohortwatch.queries.{topic}_sql")
@@ -34,6 +34,9 @@ SIZE_DEPENDENT = [
     "roc_curve",
 ]
 
+# Plan steps that pair all rows or call Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # The queries that report something even about nothing.
 ROWS_WITHOUT_INPUT = {
     "surveillance_report": 1,
@@ -45,7 +48,10 @@ ROWS_WITHOUT_INPUT = {
 
 
 def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+    rows = QUERIES[name](spark, data_dir)
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
