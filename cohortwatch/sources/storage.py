@@ -15,6 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_SETTING = "spark.cohortwatch.outputDir"
 PUBLISHED_MARK = "_PUBLISHED"
 SOURCE_MARK = "_BUILT_FROM_"
 
@@ -46,6 +47,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark takes it to have, so that other libraries find the same place."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -68,6 +75,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def output_path(spark: SparkSession, job: str) -> str:
+    """Where a ready-made job publishes: under ``spark.cohortwatch.outputDir``, or else in a new scratch folder."""
+    folder = spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark)
+    return f"{folder.rstrip('/')}/{job}"
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)
