@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,16 @@ from cohortwatch.operators.features import enrich
 from cohortwatch.operators.scoring import Release
 from cohortwatch.operators.surveillance import ALL, filter_segment, format_kpis, rate_heatmap
 from cohortwatch.plans import corrections, offline, serving
-from cohortwatch.plans.intake import export_treatments
+from cohortwatch.plans.batch_scoring import predict_from_csv
+from cohortwatch.plans.dashboard import dashboard_from_csv, model_panels, read_dashboard
+from cohortwatch.plans.intake import accepted_records, export_treatments, ingest_csv, load_csv
 from cohortwatch.plans.preparation import publish_inference
 from cohortwatch.plans.reporting import REPORT_PARTS, publish_report, read_report
 from cohortwatch.plans.training import publish_release
 from cohortwatch.queries import evaluation, explanation, features, intake, scoring, streams, surveillance, training
 from cohortwatch.queries.inputs import read_requests, read_treatments
 from cohortwatch.session import build_session
-from cohortwatch.sources.artifacts import deployed_release, load_release
-from cohortwatch.sources.csv_files import read_csv_lines
+from cohortwatch.sources.artifacts import deployed_release, is_deployed, load_release
 from cohortwatch.sources.storage import MissingInputError, require_version
 from cohortwatch.sources.tables import read_table, watch_folder
 from cohortwatch.streaming.history import history_feature_stream
@@ -60,6 +62,18 @@ def _model(spark: SparkSession, options: Namespace) -> Release:
     return deployed_release(spark, options.data)
 
 
+def _treatments(spark: SparkSession, options: Namespace, missing_ok: bool = False) -> DataFrame:
+    """The records of the CSV files if any are named, with their quarantine beside the output; else the table."""
+    if options.csv:
+        return accepted_records(ingest_csv(spark, options.csv, f"{options.output}/ingest", missing_ok))
+    return read_table(spark, options.data, "treatments", missing_ok)
+
+
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV files by their headers into a new data folder, and print that."""
+    print(load_csv(spark, options.files, options.output))
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     rows = named_queries()[options.name](spark, options.data)
@@ -71,9 +85,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Run the offline job from CSV files to models and their report, or one stage of it."""
-    stages = [options.stage] if options.stage else offline.unfinished_stages(spark, options.work)
-    lines = read_csv_lines(spark, options.csv) if options.csv and "ingest" in stages else None
-    finished = offline.run_offline(spark, options.work, lines, options.stage, options.settings)
+    finished = offline.run_offline(spark, options.work, options.csv, options.stage, options.settings)
     print(f"Stages run: {', '.join(finished) or 'none'}")
     if not offline.unfinished_stages(spark, options.work):
         offline.model_report(spark, options.work).show(truncate=False)
@@ -93,7 +105,7 @@ def release(spark: SparkSession, options: Namespace) -> None:
 def prepare(spark: SparkSession, options: Namespace) -> None:
     """Publish every treatment's features as a released model wants them, and in readable form."""
     preprocessor = _model(spark, options).preprocessor
-    print(publish_inference(read_treatments(spark, options.data), preprocessor, options.output))
+    print(publish_inference(_treatments(spark, options), preprocessor, options.output))
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
@@ -102,9 +114,12 @@ def score(spark: SparkSession, options: Namespace) -> None:
 
 
 def predict(spark: SparkSession, options: Namespace) -> None:
-    """Score every stored treatment."""
+    """Score every stored treatment, or every line of CSV files."""
     model = _model(spark, options)
-    serving.predict_treatments(enrich(read_treatments(spark, options.data)), model, options.output)
+    if options.csv:
+        predict_from_csv(spark, options.csv, model, options.output)
+    else:
+        serving.predict_treatments(enrich(read_treatments(spark, options.data)), model, options.output)
 
 
 def explain(spark: SparkSession, options: Namespace) -> None:
@@ -115,12 +130,22 @@ def explain(spark: SparkSession, options: Namespace) -> None:
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Publish the surveillance report, and show one segment of it."""
-    publish_report(read_table(spark, options.data, "treatments", missing_ok=True), options.output)
+    """Publish the surveillance report, and show one segment of it with the stored quality of a trained model."""
+    publish_report(_treatments(spark, options, missing_ok=True), options.output)
     summary, trend, crosstab = (read_report(spark, options.output, part, options.region) for part in REPORT_PARTS)
     format_kpis(summary).show(truncate=False, vertical=True)
     trend.orderBy("month_label", ascending=False).show()
     rate_heatmap(crosstab, options.region).show()
+    for panel in model_panels(spark, f"{options.trained}/evaluate") if options.trained else []:
+        panel.orderBy("importance_rank").select("panel", "item", "value").show(truncate=False)
+
+
+def dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Publish every dashboard figure for CSV files, with the model's quality and drivers on them if there is one."""
+    has_model = options.release or is_deployed(spark, options.data)
+    dashboard_from_csv(spark, options.files, options.output, partial(_model, spark, options) if has_model else None)
+    figures = read_dashboard(spark, f"{options.output}/dashboard", options.region)
+    figures.where("panel NOT IN ('trend', 'heatmap')").orderBy("importance_rank", "panel").show(truncate=False)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -134,10 +159,8 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     records_path, usage_path = f"{options.output}/treatments", f"{options.output}/usage"
     corrections.store_treatments(treatments, records_path)
     corrections.merge_feed(feed, records_path)
-    if options.compact:
-        corrections.compact_treatments(spark, records_path)
     corrections.store_usage_series(treatments, usage_path)
-    corrections.refresh_usage_series(treatments, feed, usage_path)
+    corrections.refresh_usage_series(feed, usage_path)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -159,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "job": {"choices": list(STREAM_INPUTS)},
+        "files": {"help": "CSV file or folder"},
         "--data": {"default": ".", "help": "folder of the input tables (default: the current folder)"},
         "--output": {"required": True, "help": "where to publish the result"},
         "--save": {"help": "new folder for the result as Parquet"},
@@ -172,22 +196,24 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--release": {"help": "published release to use in place of the data folder's deployed model"},
         "--region": {"default": ALL, "help": "one region in place of all"},
-        "--compact": {"action": "store_true", "help": "fold the changes so far into the stored treatments"},
+        "--trained": {"help": "work folder of a train or retrain run whose evaluation to show"},
         "--landing": {"required": True, "help": "folder in which new files arrive"},
         "--interval": {"help": "such as '1 minute'; without it the job ends when it has caught up"},
     }
     commands = {
         query: ("name", "--data", "--save"),
+        load: ("files", "--output"),
         train: ("--work", "--csv", "--stage", "--settings"),
         retrain: ("--work", "--data", "--settings"),
         release: ("--work", "--output"),
-        prepare: ("--data", "--output", "--release"),
+        prepare: ("--data", "--csv", "--output", "--release"),
         score: ("--data", "--output", "--release"),
-        predict: ("--data", "--output", "--release"),
+        predict: ("--data", "--csv", "--output", "--release"),
         explain: ("--data", "--output", "--release"),
-        report: ("--data", "--output", "--region"),
+        report: ("--data", "--csv", "--output", "--region", "--trained"),
+        dashboard: ("files", "--data", "--output", "--region", "--release"),
         export: ("--data", "--output", "--region"),
-        merge: ("--data", "--output", "--compact"),
+        merge: ("--data", "--output"),
         stream: ("job", "--landing", "--output", "--data", "--release", "--interval"),
     }
     parser = argparse.ArgumentParser(prog="cohortwatch", description="Antibiotic resistance jobs on Spark.")

@@ -1,9 +1,9 @@
 """Reading the members of a strict JSON object together with their JSON types.
 
 ``from_json`` reads 4 and "4" alike, cannot tell null from absent, and ignores whatever follows the first
-value. So before parsing, each string gets a leading ':' and each null becomes the string 'null:', and an
-end mark follows the object. Every key of the text is then tagged, which means that no text can forge the
-untagged end mark.
+value; it also rounds decimals to doubles. So before parsing, each string gets a leading ':', each null and each
+decimal becomes a string with a trailing one, and an end mark follows the object. Every key of the text is then
+tagged, which means that no text can forge the untagged end mark.
 
 The functions that apply once per member take and give SQL text, which is far cheaper to build than columns.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, StringType
 from cohortwatch.functions.numbers import DECIMAL_PATTERN
 from cohortwatch.schema import struct_of
 
-STRING_OR_NULL = r'(?s)"(?<!\\")([^"\\]*+(?:\\.[^"\\]*+)*+)"|(null)(?<!\\null)(?!\s*+:)'
+JSON_DECIMAL = r"(?<=[:\s])-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+TO_TAG = rf'(?s)"(?<!\\")([^"\\]*+(?:\\.[^"\\]*+)*+)"|(null(?<!\\null)|{JSON_DECIMAL})(?!\s*+:)'
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,7 +29,7 @@ STRICT_JSON = {
 def parse_object(text: Column | str, keys: Sequence[str]) -> Column:
     """Parse JSON text for ``is_object`` and ``member``. Select it as a column first, to parse only once."""
     members = struct_of(end=StringType(), **{f":{key}": StringType() for key in keys})
-    tagged = F.regexp_replace(text, STRING_OR_NULL, '"$2:$1"')
+    tagged = F.regexp_replace(text, TO_TAG, '"$2:$1"')
     framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
     return F.from_json(framed, struct_of(items=ArrayType(members), corrupt=StringType()), STRICT_JSON)
 
@@ -54,14 +55,17 @@ def string_value(value: str) -> str:
 
 
 def number_text(value: str) -> str:
-    """Text that casts to a number only if the member is a number, decimal text or a truth value.
-
-    The parser writes a number too large for a double as "Infinity", with the quotes.
-    """
+    """Text that casts to a number only if the member is a number, decimal text or a truth value."""
     return f"""
         CASE WHEN {value} = 'true' THEN '1'
              WHEN {value} = 'false' THEN '0'
-             WHEN {value} = '"Infinity"' THEN 'Infinity'
-             WHEN {value} = '"-Infinity"' THEN '-Infinity'
-             WHEN NOT startswith({value}, ':') THEN {value}
+             WHEN NOT startswith({value}, ':') THEN trim(TRAILING ':' FROM {value})
              WHEN substr({value}, 2) RLIKE r'{DECIMAL_PATTERN}' THEN substr({value}, 2) END"""
+
+
+def has_fraction(number: str) -> str:
+    """Whether a number's text is no whole number: its last digit other than 0 is left behind the point."""
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS double), 0)"
+    decimals = rf"length(regexp_extract({number}, r'\.([0-9]*[1-9])'))"
+    zeros = f"length(regexp_extract({number}, '^[^.eE]*[1-9](0*)'))"
+    return f"({number} RLIKE '^[^eE]*[1-9]' AND {exponent} < if({decimals} > 0, {decimals}, -{zeros}))"

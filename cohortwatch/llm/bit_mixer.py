@@ -29,8 +29,11 @@ MAX_LOG_ODDS = 12
 KNOTS = 2 * MAX_LOG_ODDS + 2
 
 GRAMS_PER_STEP = 64
-MIXER_RATE = 0.03
-MAP_RATE = 0.02
+MIXER_RATE = 0.1
+MAP_RATE = 0.05
+
+# A gate steps by its mean gradient, as if this many more bits had none. That steadies gates which few bits use.
+STEADYING_MASS = 8
 
 
 class Bits(NamedTuple):
@@ -119,18 +122,22 @@ class Mixer:
         against = self._forward(bits)[1] * (1 - 2 * bits.value).astype(np.float32)
         return np.log1p(np.exp(against)).reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
 
-    def learn(self, bits: Bits, times: np.ndarray) -> np.ndarray:
-        """Predict the grams in turn and step towards their bits; return how many bits each parameter has seen."""
+    def learn(self, bits: Bits, weights: np.ndarray) -> np.ndarray:
+        """Predict the grams in turn and step towards their bits, by ``weights`` of at most 1 and at a falling rate.
+
+        Returns how much each parameter has seen.
+        """
         usage = Mixer(np.zeros(len(self.parameters)))
-        for start in range(0, len(times), GRAMS_PER_STEP):
+        for start in range(0, len(weights), GRAMS_PER_STEP):
             step = Bits(*(field[8 * start : 8 * (start + GRAMS_PER_STEP)] for field in bits))
-            mass = np.repeat(times[start : start + GRAMS_PER_STEP], 8).astype(np.float64)
+            mass = np.repeat(weights[start : start + GRAMS_PER_STEP], 8)
+            pace = mass * (1 - start / len(weights))
             mixed, refined, knot, way = self._forward(step)
             gate_mass = np.bincount(step.gate, mass, GATES)
-            error = MIXER_RATE * (step.value - _squash(mixed)) * mass / gate_mass[step.gate]
+            error = MIXER_RATE * pace * (step.value - _squash(mixed)) / (gate_mass[step.gate] + STEADYING_MASS)
             self._weights += np.column_stack([np.bincount(step.gate, error * row, GATES) for row in step.inputs.T])
             usage._weights += gate_mass[:, None]
-            error = MAP_RATE * (step.value - _squash(refined)) * mass / np.bincount(knot, mass)[knot]
+            error = MAP_RATE * pace * (step.value - _squash(refined))
             for knots, share in ((knot, 1 - way), (knot + 1, way)):
                 self._corrections += np.bincount(knots, error * share, len(self._corrections))
                 usage._corrections += np.bincount(knots, mass * share, len(self._corrections))

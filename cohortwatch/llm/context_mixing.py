@@ -103,24 +103,39 @@ def _bit_table(grams: DataFrame, shard_slots: int) -> np.ndarray:
     return table
 
 
+def _lessons(grams: DataFrame) -> DataFrame:
+    """All occurrences as lessons, each with a ``weight`` of at most 1, a hashed ``turn`` and a ``learner``.
+
+    A gram that is more frequent than the mean is split into several lessons. Learners then meet grams about as
+    often as the text has them, no lesson outweighs the others, and there are at most twice as many as grams.
+    """
+    distinct, mean = grams.agg(F.count("*"), F.coalesce(F.avg("times"), F.lit(1))).first()
+    parts, first = F.col("parts"), F.col("first")
+    split = (
+        grams.withColumn("parts", F.ceil(F.col("times") / mean))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), parts, F.lit(GRAMS_AT_ONCE))))
+        .withColumn("part", F.explode(F.sequence(first, F.least(first + GRAMS_AT_ONCE - 1, parts))))
+    )
+    turn, weight = F.xxhash64("gram", "part"), F.col("times") / parts / mean
+    learner = F.pmod(turn, F.lit(distinct // GRAMS_PER_LEARNER + 1))
+    return split.select("gram", weight.alias("weight"), turn.alias("turn"), learner.alias("learner"))
+
+
 def _learned_parameters(grams: DataFrame, table: np.ndarray) -> np.ndarray:
-    """Let one learner run online through each hashed share of the grams, and average them by what each has seen.
+    """Let each learner run online through its lessons, and average the learners by what each has seen.
 
-    The shares have a fixed size, so the result does not depend on the cluster or on the corpus's partitions.
+    Their shares have a fixed size, so the result does not depend on the cluster or on the corpus's partitions.
     """
     shared = grams.sparkSession.sparkContext.broadcast(table)
 
     def learn(share: pa.Table) -> pa.Table:
-        order = np.argsort(scramble(share["gram"].to_numpy().view(np.uint64)))
-        bits = predictor_bits(shared.value, share["gram"].to_numpy()[order], leave_out=True)
-        mixer = Mixer.untrained()
-        usage = mixer.learn(bits, share["times"].to_numpy()[order])
+        share, mixer = share.sort_by("turn"), Mixer.untrained()
+        bits = predictor_bits(shared.value, share["gram"].to_numpy(), leave_out=True)
+        usage = mixer.learn(bits, share["weight"].to_numpy())
         used = np.flatnonzero(usage)
         return pa.table({"place": used, "usage": usage[used], "value": mixer.parameters[used]})
 
-    learners = max(math.ceil(grams.count() / GRAMS_PER_LEARNER), 1)
-    shares = grams.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(learners))).groupBy("learner")
-    learned = shares.applyInArrow(learn, "place long, usage double, value float")
+    learned = _lessons(grams).groupBy("learner").applyInArrow(learn, "place long, usage double, value float")
     parameters = Mixer.untrained().parameters
     for place, value in learned.groupBy("place").agg(F.expr("sum(usage * value) / sum(usage)")).collect():
         parameters[place] = value

@@ -20,6 +20,7 @@ from cohortwatch.llm.arrays import arrow_bytes, arrow_lists, arrow_struct, offse
 from cohortwatch.llm.components import connected_components
 from cohortwatch.llm.documents import KEY, hidden_columns, key_columns, restored, set_aside, with_text_results
 from cohortwatch.llm.shingle_sets import Comparison, ShingleSets
+from cohortwatch.llm.sparse_join import sparse_join
 from cohortwatch.sources.storage import materialize
 
 # What a text weighs in a tile beyond its bytes. It bounds the number of short texts there.
@@ -73,7 +74,7 @@ def _cells(nodes: DataFrame) -> DataFrame:
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("cell"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(banded.join(materialize(buckets), "band").select("node", "cell").distinct())
+    members = materialize(sparse_join(banded, materialize(buckets), ["band"]).select("node", "cell").distinct())
     leads = materialize(members.groupBy("node").agg(F.min("cell")).toDF("cell", "lead"))
     for _ in range(CELL_HOPS):
         members = members.join(leads, "cell").select("node", F.col("lead").alias("cell"))
@@ -82,7 +83,7 @@ def _cells(nodes: DataFrame) -> DataFrame:
 
 def _with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = materialize(members.join(nodes.select("node", "weight", *KEY), "node"))
-    fetched = docs.select(*key_columns(), "text").join(wanted, KEY).drop(*KEY)
+    fetched = sparse_join(docs.select(*key_columns(), "text"), wanted, KEY).drop(*KEY)
     return materialize(fetched.dropDuplicates(["cell", "node"]))
 
 

@@ -1,15 +1,15 @@
 """Moving numeric rows between Spark partitions and NumPy, one Arrow batch at a time."""
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from operator import add
+from operator import add, itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -46,54 +46,54 @@ def map_rows(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str],
     return function.asNondeterministic()(*inputs)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    """The blocks of packed rows, or a matrix for each batch of plain rows."""
-    for batch in batches:
-        if batch.schema.names == [BLOCK]:
-            yield from (pickle.loads(block.as_buffer()) for block in batch[BLOCK])
-        else:
-            yield to_matrix(batch.columns)
+def _as_block(value: Any) -> pa.RecordBatch:
+    return pa.record_batch([[pickle.dumps(value)]], [BLOCK])
 
 
-def _map_blocks(rows: DataFrame, convert: Callable[[Iterator[Any]], Iterable[Any]]) -> DataFrame:
-    """Turn each partition's blocks into other blocks."""
+def _blocks(pickled: DataFrame) -> RDD:
+    return pickled.rdd.map(lambda row: pickle.loads(row[BLOCK]))
+
+
+def pack(rows: DataFrame, prepare: Callable[[np.ndarray], Any] = np.asarray) -> RDD:
+    """Numeric rows as blocks of NumPy data, for fits that read them many times: ``prepare`` of each Arrow batch.
+
+    A pass over cached blocks needs no query plan and no conversion, which is most of what a short pass costs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker collects garbage after each task. Searching its imported modules would double a short pass.
-        if not gc.get_freeze_count():
-            gc.freeze()
-        for block in convert(_blocks(batches)):
-            yield pa.record_batch([[pickle.dumps(block)]], [BLOCK])
+        return (_as_block(prepare(to_matrix(batch.columns))) for batch in batches)
 
-    return rows.mapInArrow(run, f"{BLOCK} binary")
+    return _blocks(rows.mapInArrow(run, f"{BLOCK} binary"))
 
 
-def pack(rows: DataFrame, prepare: Callable[[Any], Any] = np.asarray) -> DataFrame:
-    """Numeric rows as one block of NumPy data per Arrow batch, for fits that read them many times.
+def pack_shards(rows: DataFrame, shard: str, order: str, partitions: int) -> RDD:
+    """One matrix of the other columns for each value of ``shard``, with its rows in ``order``."""
 
-    A block is ``prepare`` of the batch's matrix, or of its earlier block if ``rows`` are already packed.
-    Cached blocks reach Python by a plain copy, whereas cached rows are converted value by value each time.
-    """
-    return _map_blocks(rows, lambda blocks: map(prepare, blocks))
+    def run(group: pa.Table) -> pa.Table:
+        matrix = to_matrix(group.sort_by(order).drop_columns([shard, order]).columns)
+        return pa.Table.from_batches([_as_block(matrix)])
 
+    return _blocks(rows.repartitionById(partitions, shard).groupBy(shard).applyInArrow(run, f"{BLOCK} binary"))
 
-def _add_sums(left: Sums, right: Sums) -> Sums:
+
+def add_sums(left: Sums, right: Sums) -> Sums:
     """Add two tuples of sums, part by part."""
     return tuple(map(add, left, right))
 
 
-def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[Any]], Sums]) -> Sums:
-    """Reduce the blocks of each partition, which may have none, to sums, and add those up.
+def _add_in_order(numbered: Iterable[tuple[int, Sums]]) -> list[Sums]:
+    return [reduce(add_sums, (sums for _, sums in sorted(numbered, key=itemgetter(0))))]
 
-    They are added in levels, so no task and no caller receives more than a few hundred of them.
-    """
 
-    def add_up(parts: Iterator[Sums]) -> Sums:
-        return reduce(_add_sums, parts, summarise(iter(())))
+def sum_over_partitions(blocks: RDD, summarise: Callable[[Iterator[Any]], Sums]) -> Sums:
+    """Reduce the blocks of each partition, which may have none, to sums, and add those up.
 
-    sums = _map_blocks(rows, lambda blocks: [summarise(blocks)])
-    partitions = rows.rdd.getNumPartitions()
-    while partitions > MAX_COLLECTED_SUMS:
-        partitions = max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK))
-        sums = _map_blocks(sums.repartition(partitions), lambda parts: [add_up(parts)])
-    return add_up(_blocks(sums.toArrow().to_batches()))
+    They are added in levels, so no task and no caller receives more than a few hundred of them, and always in
+    the same order, so that rounding does not depend on which task ends first.
+    """
+    sums = blocks.mapPartitions(lambda part: [summarise(part)])
+    while (partitions := sums.getNumPartitions()) > MAX_COLLECTED_SUMS:
+        fewer = max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK))
+        numbered = sums.mapPartitionsWithIndex(lambda number, part: ((number, each) for each in part))
+        sums = numbered.partitionBy(fewer, int).mapPartitions(_add_in_order)
+    return reduce(add_sums, sums.collect(), summarise(iter(())))

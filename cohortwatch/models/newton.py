@@ -65,8 +65,8 @@ def _minimise(measure: Callable[[np.ndarray], Sums], models: int, features: int)
         step[~better] /= 2
         expected_gain[~better] /= 2
         if (expected_gain <= TOLERANCE * lowest).all():
-            break
-    return best, lowest
+            return best, lowest
+    raise ArithmeticError(f"A logistic regression did not converge in {MAX_PASSES} passes.")
 
 
 def fit_together(rows: DataFrame, assign: Assignment, models: int, features: int) -> tuple[np.ndarray, np.ndarray]:

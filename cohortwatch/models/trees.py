@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import sigmoid
-from cohortwatch.models.batches import Sums, map_rows, sum_over_partitions
+from cohortwatch.models.batches import Sums, map_rows, pack, sum_over_partitions
 from cohortwatch.schema import LABEL
 from cohortwatch.session import small_table
 
@@ -169,7 +169,7 @@ class TreeEnsemble:
                 right += ((margins > 0) == is_positive).sum(axis=0)
             return cases, loss, right
 
-        cases, losses, rights = sum_over_partitions(labelled.select(LABEL, *self.features), totals)
+        cases, losses, rights = sum_over_partitions(pack(labelled.select(LABEL, *self.features)), totals)
         per_tree = enumerate(zip(losses.tolist(), rights.tolist()), start=1)
         curve = [(trees, cases, loss / cases, right / cases) for trees, (loss, right) in per_tree if cases]
         return small_table(labelled.sparkSession, curve, "rounds int, cases long, log_loss double, accuracy double")

@@ -51,7 +51,7 @@ class Vocabulary:
         codes = self.columns[column]
         return Lookup(listed, ["code"], codes.size._replace(records=codes.categories))
 
-    def add_codes(self, rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
+    def add_codes(self, rows: DataFrame, columns: Sequence[str], row_key: str, recount: bool) -> DataFrame:
         """Add ``<column>_code``, null for unlisted text. Short lists become literals; others are joined."""
         literals = {}
         for name in columns:
@@ -62,7 +62,7 @@ class Vocabulary:
             else:
                 listed = self.table.where(f"column_name = '{name}'")
                 renamed = listed.selectExpr(f"category AS {name}", f"code AS {name}_code", WEIGHT)
-                rows = Lookup(renamed, [name], codes.size).join(rows, row_key)
+                rows = Lookup(renamed, [name], codes.size).join(rows, row_key, recount)
         return rows.withColumns(literals)
 
 
@@ -81,12 +81,19 @@ def fit_label_codes(records: DataFrame, columns: Sequence[str] = CATEGORIES) ->
 
 
 def apply_label_codes(
-    rows: DataFrame, vocabulary: Vocabulary, columns: Sequence[str] = CATEGORIES, row_key: str = RECORD_ID
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    columns: Sequence[str] = CATEGORIES,
+    row_key: str = RECORD_ID,
+    fitted_on_rows: bool = False,
 ) -> DataFrame:
-    """Replace category text by its code. Unlisted text gets the first code and is counted in ``unseen``."""
+    """Replace category text by its code. Unlisted text gets the first code and is counted in ``unseen``.
+
+    Only a vocabulary that was ``fitted_on_rows`` knows which of their categories are hot; otherwise they are counted.
+    """
     texts = rows.withColumns({name: category_text(name) for name in columns})
     unseen = " + ".join(f"int({name}_code IS NULL)" for name in columns)
-    return vocabulary.add_codes(texts, columns, row_key).selectExpr(
+    return vocabulary.add_codes(texts, columns, row_key, recount=not fitted_on_rows).selectExpr(
         *(f"coalesce({name}_code, 0) AS {name}" if name in columns else f"`{name}`" for name in rows.columns),
         f"{unseen} AS unseen",
     )

@@ -59,22 +59,26 @@ class Lookup:
         """Compute ``table`` once, then measure it."""
         return cls.of(materialize(table), keys, **figures)
 
-    def join(self, records: DataFrame, row_key: str = RECORD_ID) -> DataFrame:
+    def join(self, records: DataFrame, row_key: str = RECORD_ID, recount: bool = False) -> DataFrame:
         """Add the table's value columns to ``records``, null where a key has no row.
 
         The table is broadcast only if its measured size allows. Otherwise both sides are shuffled, and the
-        records of a hot or null key are spread over many tasks by ``row_key``, which tells them apart. A hot
-        key that the table does not list is left to Spark's adaptive skew handling.
+        records of a hot or null key are spread over many tasks by ``row_key``, which tells them apart. The table's
+        weights say which keys are hot. If they stem from other records, ``recount`` counts these, unless they stream.
         """
         limit = int(records.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         table = self.table.drop(WEIGHT)
         if self.size.memory <= limit:
             joined = records.join(F.broadcast(table), list(self.keys), "left")
         else:
-            joined = self._salted_join(records, table, row_key)
+            weighed = self
+            if recount and not records.isStreaming:
+                records = materialize(records)
+                weighed = Lookup.build(records.groupBy(*self.keys).agg(F.count("*").alias(WEIGHT)), self.keys)
+            joined = self._salted_join(records, table, row_key, F.broadcast(weighed.hot_keys()))
         return joined.select(records["*"], *(name for name in table.columns if name not in self.keys))
 
-    def _hot_keys(self) -> DataFrame:
+    def hot_keys(self) -> DataFrame:
         """Hashes of the keys that would fill more than a quarter of a task, with the slices each needs.
 
         By that definition there are fewer than four of them per shuffle partition.
@@ -85,8 +89,7 @@ class Lookup:
         slices = hot.select(F.xxhash64(*self.keys), F.ceil(F.col(WEIGHT) / slice_records)).collect()
         return small_table(spark, dict(slices).items(), "_hash long, _slices long")
 
-    def _salted_join(self, records: DataFrame, table: DataFrame, row_key: str) -> DataFrame:
-        hot = F.broadcast(self._hot_keys())
+    def _salted_join(self, records: DataFrame, table: DataFrame, row_key: str, hot: DataFrame) -> DataFrame:
         slices = fill_constant("_slices", 1)
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -5,6 +5,7 @@ the sort order into ranges of about equal size instead, work inside each range,
 ranges hold. The sort order must be unique; aggregate ties first, so that no value can swell a range.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -12,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numbers import fill_constant
-from cohortwatch.session import small_table
+from cohortwatch.session import shuffle_partitions, small_table
 from cohortwatch.sources.storage import materialize
 
 RANGE = "_range"
+RANGES_PER_TASK = 4
+MAX_QUANTILE_GAPS = 64
 
 
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -26,6 +29,25 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def quantile_ranges(rows: DataFrame, column: str) -> Column:
+    """A number that never falls as the numeric ``column`` rises, and cuts ``rows`` into a few ranges per task.
+
+    It takes one scan and no shuffle. Where the quantiles are too few, each gap between two is cut into even steps.
+    """
+    wanted = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    gaps = min(wanted, MAX_QUANTILE_GAPS)
+    steps = math.ceil(wanted / gaps)
+    bounds = sorted(set(rows.approxQuantile(column, [at / gaps for at in range(gaps + 1)], 0.25 / gaps)))
+
+    def search(low: int, high: int) -> str:
+        if high - low == 1:
+            return f"{low * (steps + 1)} + width_bucket(`{column}`, {bounds[low]}D, {bounds[high]}D, {steps})"
+        middle = (low + high) // 2
+        return f"if(`{column}` < {bounds[middle]}D, {search(low, middle)}, {search(middle, high)})"
+
+    return F.expr(search(0, len(bounds) - 1) if len(bounds) > 1 else "0L")
+
+
 def sum_of_earlier_ranges(column: str, keys: Sequence[str]) -> Column:
     """In a table with one row per group and range: the sum of ``column`` over the group's earlier ranges."""
     return F.sum(column).over(Window.partitionBy(*keys).orderBy(RANGE)) - F.col(column)

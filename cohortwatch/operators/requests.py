@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.json_members import (
+    has_fraction,
     is_json_null,
     is_object,
     member,
@@ -45,9 +46,6 @@ REQUEST_DEFAULTS = {
     "Year": 2023,
 }
 
-# Below this, a double holds every whole number exactly.
-EXACT_WHOLE_LIMIT = 2**53
-
 Defaults = Mapping[str, float | None]
 
 
@@ -61,14 +59,17 @@ def _value(key: str) -> str:
     """SQL for the field as its declared type, null if it does not fit."""
     text, number = f"text_{key}", f"try_cast(text_{key} AS double)"
     whole = f"""
-        CASE WHEN abs({number}) >= {EXACT_WHOLE_LIMIT} THEN try_cast(try_cast({text} AS decimal(38)) AS bigint)
-             WHEN {number} % 1 = 0 THEN bigint({number}) END"""
+        CASE WHEN {text} RLIKE '^[0-9]+$' THEN try_cast({text} AS bigint)
+             WHEN {number} IS NULL OR {has_fraction(text)} THEN NULL
+             WHEN {number} = 0 THEN 0
+             WHEN abs({number}) < 1e19 THEN try_cast(try_cast({text} AS decimal(38)) AS bigint) END"""
     return {str: text, float: number, int: whole}[REQUEST_FIELDS[key]]
 
 
 def _fault(key: str, is_optional: bool) -> str:
     """SQL for what is wrong with the field, null if nothing is."""
-    is_fraction = f"nanvl(try_cast(text_{key} AS double) % 1, 0) != 0" if REQUEST_FIELDS[key] is int else "false"
+    is_number = f"try_cast(text_{key} AS double) IS NOT NULL"
+    is_fraction = f"{is_number} AND {has_fraction(f'text_{key}')}" if REQUEST_FIELDS[key] is int else "false"
     return f"""
         CASE WHEN value_{key} IS NOT NULL THEN NULL
              WHEN member_{key} IS NULL THEN if({is_optional}, NULL, 'absent')

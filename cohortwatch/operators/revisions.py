@@ -48,11 +48,6 @@ def revisions(known: DataFrame, deliveries: DataFrame) -> DataFrame:
     return latest_versions(deliveries).join(current, RECORD_ID, "left").where(F.col("previous").isNull() | is_newer)
 
 
-def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base`` with the rows of ``changes`` in place of those with the same keys."""
-    return base.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
-
-
 def signed_records(revised: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each revision as its new version with ``sign`` 1, and its previous version with ``sign`` -1."""
     added = F.struct(*columns, F.lit(1).alias("sign"))

@@ -1,124 +1,140 @@
 """Applying a feed of new and corrected records to stored tables.
 
-A store has a ``base`` that is written once, and ``changes`` that hold the current form of every row changed
-since. Applying a feed rewrites only the changes, so its writes grow with the feed and not with the table.
-Changes are published in one step, which makes a stopped run safe to repeat.
+The tables are bucketed by their key, so a feed reads and rewrites only the buckets that it touches. Each update is
+published in one step, which makes a stopped run safe to repeat.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cohortwatch.operators.features import enrich
 from cohortwatch.operators.history import usage_series
 from cohortwatch.operators.revisions import (
     SERIES_KEYS,
     VERSION,
     as_first_versions,
-    overlay,
     revisions,
     signed_records,
     usage_changes,
 )
-from cohortwatch.schema import DATE, RECORD_ID, TABLES, struct_of
-from cohortwatch.session import concurrently, small_table
-from cohortwatch.sources.storage import (
-    is_built_from,
-    latest_version,
-    materialize,
-    publish,
-    publish_table,
-    require_version,
-    write_table,
-)
+from cohortwatch.operators.scoring import Release
+from cohortwatch.plans.serving import predict_treatments, read_predictions
+from cohortwatch.schema import DATE, RECORD_ID, TABLES, USAGE_KEYS, struct_of
+from cohortwatch.session import concurrently
+from cohortwatch.sources.buckets import BucketedTable
+from cohortwatch.sources.storage import is_built_from, latest_version, materialize, publish, require_version, write_table
 
 RECORD_SCHEMA = StructType([*TABLES["treatment_feed"], *struct_of(change=StringType())])
+COUNTED_SCHEMA = StructType([RECORD_SCHEMA[name] for name in (RECORD_ID, *VERSION, *SERIES_KEYS)])
 SERIES_SCHEMA = (
-    f"hospital_id string, antibiotic string, {DATE} date, change string, "
-    "daily_count long, rolling_count long, prior_count long"
+    f"hospital_id string, antibiotic string, {DATE} date, daily_count long, rolling_count long, prior_count long"
 )
 
 
-class _Store:
-    """The current base of a store, and the changes that were made on top of that base."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.base_folder = require_version(spark, f"{path}/base")
-        latest = latest_version(spark, f"{path}/changes")
-        self.changes_folder = latest if is_built_from(spark, latest, self.base_folder) else None
-
-    def base(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.base_folder}/rows")
-
-    def changes(self, schema: StructType | str, name: str = "rows") -> DataFrame:
-        if self.changes_folder is None:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.changes_folder}/{name}")
-
-    def publish_changes(self):
-        return publish(self.spark, f"{self.path}/changes", self.base_folder)
+def _records(path: str) -> BucketedTable:
+    return BucketedTable(path, "records", RECORD_SCHEMA, [RECORD_ID])
 
 
 def store_treatments(treatments: DataFrame, path: str) -> None:
     """Start a treatment store, unless ``path`` already has one."""
-    if latest_version(treatments.sparkSession, f"{path}/base") is None:
-        publish_table(as_first_versions(treatments).withColumn("change", F.lit("kept")), f"{path}/base")
+    spark = treatments.sparkSession
+    if latest_version(spark, path) is None:
+        with publish(spark, path) as version:
+            kept = as_first_versions(treatments).withColumn("change", F.lit("kept"))
+            _records(path).create(kept, treatments.count(), version)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Each stored record in its winning version, with its ``change``: 'kept', 'updated' or 'inserted'."""
-    store = _Store(spark, path)
-    return overlay(store.base(RECORD_SCHEMA), store.changes(RECORD_SCHEMA), [RECORD_ID])
+    return _records(path).read(spark, require_version(spark, path))
 
 
 def merge_feed(feed: DataFrame, path: str) -> None:
     """Upsert deliveries by record id. One that is no newer than the stored version changes nothing."""
-    store = _Store(feed.sparkSession, path)
-    changes = store.changes(RECORD_SCHEMA)
+    spark, records = feed.sparkSession, _records(path)
+    part = records.part(spark, require_version(spark, path), feed)
     change = F.when(F.col("previous.change") != "inserted", "updated").otherwise("inserted")
-    revised = revisions(store.base(RECORD_SCHEMA).unionByName(changes).select(RECORD_ID, *VERSION, "change"), feed)
-    accepted = revised.withColumn("change", change).drop("previous")
-    with store.publish_changes() as folder:
-        write_table(overlay(changes, accepted, [RECORD_ID]), f"{folder}/rows")
+    revised = revisions(part.rows.select(RECORD_ID, *VERSION, "change"), feed)
+    accepted = materialize(revised.withColumn("change", change).drop("previous"))
+    if not accepted.isEmpty():
+        with publish(spark, path) as version:
+            records.upsert(part, accepted, [RECORD_ID], version)
 
 
-def compact_treatments(spark: SparkSession, path: str) -> None:
-    """Fold the changes into a new base, once they have grown large. Versions are kept."""
-    publish_table(read_merged(spark, path), f"{path}/base")
+def _usage_tables(path: str) -> tuple[BucketedTable, BucketedTable]:
+    """The series, and the version in which it counts each record."""
+    series = BucketedTable(path, "series", SERIES_SCHEMA, USAGE_KEYS)
+    return series, BucketedTable(path, "counted", COUNTED_SCHEMA, [RECORD_ID])
 
 
 def store_usage_series(treatments: DataFrame, path: str) -> None:
     """Start a store of the usage series, unless ``path`` already has one."""
-    if latest_version(treatments.sparkSession, f"{path}/base") is None:
-        publish_table(usage_series(treatments).withColumn("change", F.lit("kept")), f"{path}/base")
+    spark, (series, counted) = treatments.sparkSession, _usage_tables(path)
+    if latest_version(spark, path) is None:
+        size = treatments.count()
+        with publish(spark, path) as version:
+            concurrently(
+                spark,
+                lambda: series.create(usage_series(treatments), size, version),
+                lambda: counted.create(as_first_versions(treatments).select(*COUNTED_SCHEMA.names), size, version),
+            )
 
 
 def read_usage_series(spark: SparkSession, path: str) -> DataFrame:
     """The stored usage series with all changes applied."""
-    store = _Store(spark, path)
-    rows = overlay(store.base(SERIES_SCHEMA), store.changes(SERIES_SCHEMA), SERIES_KEYS)
-    return rows.where(F.col("change") != "deleted").drop("change")
+    return _usage_tables(path)[0].read(spark, require_version(spark, path))
 
 
-def refresh_usage_series(treatments: DataFrame, feed: DataFrame, path: str) -> DataFrame:
-    """Bring the series that was stored from ``treatments`` up to date with a feed, and return what changed.
+def refresh_usage_series(feed: DataFrame, path: str) -> DataFrame:
+    """Bring the stored series up to date with a feed, and return what changed.
 
-    The versions applied so far are published with the changes, so no delivery is ever counted twice.
+    The versions counted so far are published with the series, so no delivery is ever counted twice.
     """
-    spark = feed.sparkSession
-    store = _Store(spark, path)
-    needed = [RECORD_ID, *VERSION, *SERIES_KEYS]
-    deliveries = feed.select(*needed)
-    applied = store.changes(deliveries.schema, "applied")
-    revised = materialize(revisions(as_first_versions(treatments).select(*needed).unionByName(applied), deliveries))
-    changed = usage_changes(read_usage_series(spark, path), signed_records(revised, SERIES_KEYS))
-
-    with store.publish_changes() as folder:
-        changed = write_table(changed, f"{folder}/last_refresh")
+    spark, (series, counted) = feed.sparkSession, _usage_tables(path)
+    previous, deliveries = require_version(spark, path), feed.select(*COUNTED_SCHEMA.names)
+    records = counted.part(spark, previous, deliveries)
+    revised = materialize(revisions(records.rows, deliveries))
+    signed = signed_records(revised, SERIES_KEYS)
+    pairs = series.part(spark, previous, signed)
+    with publish(spark, path) as version:
+        changed = write_table(usage_changes(pairs.rows, signed), f"{version}/last_refresh")
         concurrently(
             spark,
-            lambda: write_table(overlay(store.changes(SERIES_SCHEMA), changed, SERIES_KEYS), f"{folder}/rows"),
-            lambda: write_table(overlay(applied, revised.select(*needed), [RECORD_ID]), f"{folder}/applied"),
+            lambda: series.upsert(pairs, changed.drop("change"), SERIES_KEYS, version, "daily_count IS NOT NULL"),
+            lambda: counted.upsert(records, revised.drop("previous"), [RECORD_ID], version),
         )
     return changed
+
+
+def _score_store(spark: SparkSession, release: Release, path: str) -> DataFrame:
+    """The predictions for the stored treatments as they are now, made anew only if those have changed."""
+    records, predictions = require_version(spark, f"{path}/treatments"), f"{path}/predictions"
+    if is_built_from(spark, latest_version(spark, predictions), records):
+        return read_predictions(spark, predictions)
+    merged = read_merged(spark, f"{path}/treatments").select(*TABLES["treatments"].names)
+    return predict_treatments(enrich(merged), release, predictions, source=records)
+
+
+def store_predictions(treatments: DataFrame, release: Release, path: str) -> None:
+    """Start a store of treatments and their predictions under one release, unless ``path`` already has one."""
+    store_treatments(treatments, f"{path}/treatments")
+    if latest_version(treatments.sparkSession, f"{path}/predictions") is None:
+        _score_store(treatments.sparkSession, release, path)
+
+
+def refresh_predictions(feed: DataFrame, release: Release, path: str) -> DataFrame:
+    """Bring the stored predictions up to date with a feed; return the records that are new or changed risk level.
+
+    One delivery can move the fills of the whole table, so every record is scored again.
+    """
+    spark = feed.sparkSession
+
+    def as_side(side: str, predictions: DataFrame) -> DataFrame:
+        return predictions.selectExpr(RECORD_ID, f"probability AS {side}_probability", f"risk_level AS {side}_level")
+
+    old = as_side("old", read_predictions(spark, f"{path}/predictions"))
+    merge_feed(feed, f"{path}/treatments")
+    new = as_side("new", _score_store(spark, release, path))
+    moved = old.join(new, RECORD_ID, "right").where("old_level IS DISTINCT FROM new_level")
+    return read_merged(spark, f"{path}/treatments").select(RECORD_ID, "change").join(moved, RECORD_ID)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cohortwatch.operators.ingest import ACCEPTED, REJECTED, parse_treatment_lines
+from cohortwatch.operators.ingest import ACCEPTED, HEADER, REJECTED, parse_treatment_lines
 from cohortwatch.operators.split import time_order
 from cohortwatch.schema import RECORD_ID, TABLES, TREATMENT_COLUMNS, struct_of
-from cohortwatch.session import on_all_cores
-from cohortwatch.sources.csv_files import read_csv, write_csv
-from cohortwatch.sources.storage import latest_version, publish, publish_table, table_folder
+from cohortwatch.session import on_all_cores, small_table
+from cohortwatch.sources.csv_files import (
+    csv_headers,
+    files_fingerprint,
+    read_csv,
+    read_csv_lines,
+    read_written_csv,
+    write_csv,
+)
+from cohortwatch.sources.storage import exists, latest_version, publish, publish_table, require_version, table_folder
+from cohortwatch.sources.tables import table_path
 
 LINE_COLUMNS = TABLES["treatment_lines"].names
 INGESTED_SCHEMA = StructType(
@@ -23,13 +31,38 @@ def lines_to_store(lines: DataFrame) -> DataFrame:
     return parse_treatment_lines(lines).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
 
 
-def ingest_lines(lines: DataFrame, path: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, path: str, source: str | None = None) -> DataFrame:
     """Check every line and store it by its outcome.
 
     The typed table and the quarantine are partitions of one write, so each line is parsed once and the two
     always agree. A rerun replaces both.
     """
-    return publish_table(lines_to_store(on_all_cores(lines, "line_id")), path, ["outcome"])
+    return publish_table(lines_to_store(on_all_cores(lines, "line_id")), path, ["outcome"], source)
+
+
+def ingest_csv(spark: SparkSession, csv: DataFrame | str, path: str, missing_ok: bool = False) -> DataFrame:
+    """As ``ingest_lines``, from a table of lines or from the CSV files at a path.
+
+    Files in the usual layout are checked line by line. If any header shows another layout, such as an export's,
+    the files are read by their headers instead: all their records are accepted, each with its id as ``line_id``.
+    With ``missing_ok``, absent files count as no lines.
+    """
+    if isinstance(csv, DataFrame):
+        return ingest_lines(csv, path)
+    if missing_ok and not exists(spark, csv):
+        return ingest_lines(small_table(spark, [], TABLES["treatment_lines"]), path)
+    source = files_fingerprint(spark, csv)
+    if {header.removesuffix("\r") for header in csv_headers(spark, csv)} <= {HEADER, ""}:
+        return ingest_lines(read_csv_lines(spark, csv), path, source)
+    records = read_csv(spark, csv).withColumns({"line_id": F.col(RECORD_ID), "outcome": F.lit(ACCEPTED)})
+    return publish_table(records.to(INGESTED_SCHEMA), path, ["outcome"], source)
+
+
+def load_csv(spark: SparkSession, csv: str, path: str) -> str:
+    """Publish CSV files, read by their headers, as the ``treatments`` table of a new data folder; return that."""
+    with publish(spark, path, files_fingerprint(spark, csv)) as folder:
+        read_csv(spark, csv).write.parquet(table_path(folder, "treatments"))
+    return folder
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
@@ -56,4 +89,6 @@ def export_treatments(treatments: DataFrame, path: str) -> str:
 
 def read_export(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """The last export as a treatment table. With ``missing_ok``, it is empty if there is none."""
-    return read_csv(spark, latest_version(spark, path) or f"{path}/unpublished", missing_ok)
+    if missing_ok and latest_version(spark, path) is None:
+        return small_table(spark, [], TABLES["treatments"])
+    return read_written_csv(spark, require_version(spark, path))

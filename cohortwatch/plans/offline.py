@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from cohortwatch.models.classifiers import complete_rows
 from cohortwatch.operators.metrics import METRICS
 from cohortwatch.operators.split import TRAIN
-from cohortwatch.plans.intake import accepted_records, ingest_lines, quarantined_lines, read_ingested
+from cohortwatch.plans.intake import accepted_records, ingest_csv, quarantined_lines, read_ingested
 from cohortwatch.plans.preparation import prepare_training
 from cohortwatch.plans.training import DEFAULT_SETTINGS, Settings, evaluate_models, read_evaluation, train_all
 from cohortwatch.sources.artifacts import load_splits
+from cohortwatch.sources.csv_files import files_fingerprint
 from cohortwatch.sources.storage import MissingInputError, is_built_from, latest_version, require_version
 
 STAGES = ("ingest", "prepare", "train", "evaluate")
 
 
-def unfinished_stages(spark: SparkSession, path: str) -> tuple[str, ...]:
+def unfinished_stages(spark: SparkSession, path: str, files: str | None = None) -> tuple[str, ...]:
     """The first stage whose output is absent, half written or older than its input, and all after it."""
-    source = None
+    source = files and files_fingerprint(spark, files)
     for at, stage in enumerate(STAGES):
         folder = latest_version(spark, f"{path}/{stage}")
         if folder is None or (source and not is_built_from(spark, folder, source)):
@@ -26,16 +27,16 @@ def unfinished_stages(spark: SparkSession, path: str) -> tuple[str, ...]:
     return ()
 
 
-def _run_stage(spark: SparkSession, stage: str, path: str, lines: DataFrame | None, settings: Settings) -> None:
+def _run_stage(spark: SparkSession, stage: str, path: str, csv: DataFrame | str | None, settings: Settings) -> None:
     def output_of(earlier: str) -> str:
         return require_version(spark, f"{path}/{earlier}")
 
     target = f"{path}/{stage}"
     match stage:
         case "ingest":
-            if lines is None:
+            if csv is None:
                 raise MissingInputError("The ingest stage needs CSV lines.")
-            ingest_lines(lines, target)
+            ingest_csv(spark, csv, target)
         case "prepare":
             records = accepted_records(read_ingested(spark, f"{path}/ingest"))
             prepare_training(records, target, source=output_of("ingest"))
@@ -50,17 +51,18 @@ def _run_stage(spark: SparkSession, stage: str, path: str, lines: DataFrame | No
 def run_offline(
     spark: SparkSession,
     path: str,
-    lines: DataFrame | None = None,
+    csv: DataFrame | str | None = None,
     stage: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> tuple[str, ...]:
     """Run one named stage, or else every unfinished one, and return the stages that ran.
 
-    To take in new lines, run the ingest stage by name; that leaves the later stages unfinished.
+    ``csv`` is a table of lines or the path of CSV files. Files other than those last ingested start the job anew.
+    To take in a new table of lines, run the ingest stage by name; that leaves the later stages unfinished.
     """
-    stages = (stage,) if stage else unfinished_stages(spark, path)
+    stages = (stage,) if stage else unfinished_stages(spark, path, csv if isinstance(csv, str) else None)
     for name in stages:
-        _run_stage(spark, name, path, lines, settings)
+        _run_stage(spark, name, path, csv, settings)
     return stages
 
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.encoding import Vocabulary, apply_label_codes, fit_label_codes
@@ -12,7 +12,7 @@ from cohortwatch.operators.split import TRAIN, TRAIN_FRACTION, find_holdout
 from cohortwatch.schema import DATE, LABEL
 from cohortwatch.session import concurrently
 from cohortwatch.sources.artifacts import save_scaler, save_splits, save_vocabulary
-from cohortwatch.sources.storage import publish, write_table
+from cohortwatch.sources.storage import publish, scratch_folder, write_table
 
 
 class InferenceFeatures(NamedTuple):
@@ -29,7 +29,7 @@ def build_features(treatments: DataFrame, folder: str) -> DataFrame:
         lambda: Vocabulary.of(save_vocabulary(fit_label_codes(treatments), folder)),
         lambda: enrich(treatments),
     )
-    return apply_label_codes(enriched, vocabulary)
+    return apply_label_codes(enriched, vocabulary, fitted_on_rows=True)
 
 
 def split_features(treatments: DataFrame, folder: str, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -51,8 +51,8 @@ def prepare_training(
     """
     spark = treatments.sparkSession
     with publish(spark, path, source) as folder:
-        # Joining the stored lookups twice costs less than storing an unscaled copy of every record.
-        unscaled = split_features(treatments, folder, fraction)
+        # Stored by split, the records are joined once, and the scaler reads only the train files.
+        unscaled = write_table(split_features(treatments, folder, fraction), f"{scratch_folder(spark)}/rows", ["split"])
         scaler = fit_scaler(unscaled.where(F.col("split") == TRAIN))
         concurrently(
             spark,
@@ -78,3 +78,8 @@ def publish_inference(treatments: DataFrame, preprocessor: Preprocessor, path: s
         enriched = write_table(enrich(treatments), f"{folder}/enriched")
         write_table(_model_inputs(enriched, preprocessor), f"{folder}/scaled")
     return folder
+
+
+def read_inference(spark: SparkSession, folder: str) -> InferenceFeatures:
+    """Both tables of a version folder that ``publish_inference`` wrote."""
+    return InferenceFeatures(*(spark.read.parquet(f"{folder}/{name}") for name in InferenceFeatures._fields))

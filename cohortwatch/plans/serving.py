@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.explain import BACKGROUND_ROWS, attributions, shap_summary, shap_values
@@ -15,13 +15,15 @@ from cohortwatch.operators.scoring import Release, score_requests
 from cohortwatch.operators.split import Holdout, find_holdout
 from cohortwatch.schema import RECORD_ID
 from cohortwatch.session import concurrently
-from cohortwatch.sources.storage import publish_table
+from cohortwatch.sources.storage import publish_table, table_folder
 
 ANSWERS_SCHEMA = (
     "request_id long, received_at timestamp_ntz, request_body string, valid boolean, error string, "
     "resistance_probability double, risk_level string, alert string"
 )
 
+ReleaseLoader = Callable[[], Release]
+
 # Which records an audit needs features for: all, the held-out ones, or only the background of explanations.
 Coverage = Literal["table", "holdout", "background"]
 
@@ -56,10 +58,15 @@ def quarantined_requests(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("valid")).select(REQUEST_ID, "received_at", "request_body", "error")
 
 
-def predict_treatments(enriched: DataFrame, release: Release, path: str) -> DataFrame:
+def predict_treatments(enriched: DataFrame, release: Release, path: str, source: str | None = None) -> DataFrame:
     """Publish the model's prediction for every enriched record."""
-    scored = release.score(enriched)
-    return publish_table(scored.select(RECORD_ID, "margin", "probability", "prediction", "risk_level"), path)
+    scored = release.score(enriched).select(RECORD_ID, "margin", "probability", "prediction", "risk_level")
+    return publish_table(scored, path, source=source)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """What ``predict_treatments`` last published."""
+    return spark.read.parquet(table_folder(spark, path))
 
 
 @dataclass(frozen=True)
@@ -71,9 +78,7 @@ class ModelAudit:
     holdout: Holdout
 
     @classmethod
-    def of(
-        cls, treatments: DataFrame, load_release: Callable[[], Release], covers: Coverage = "holdout"
-    ) -> "ModelAudit":
+    def of(cls, treatments: DataFrame, load_release: ReleaseLoader, covers: Coverage = "holdout") -> "ModelAudit":
         """Load the model, find the hold-out, and enrich the records of the days that the audit ``covers``."""
         spark, find = treatments.sparkSession, partial(find_holdout, treatments)
         if covers == "table":

@@ -18,7 +18,7 @@ from cohortwatch.queries.inputs import deployed_audit, read_treatments, release_
 from cohortwatch.schema import DATE, LABEL, RECORD_ID
 from cohortwatch.sources.artifacts import deployed_release
 from cohortwatch.sources.metric_reports import lookup_metric, read_metrics, report_id, write_metrics
-from cohortwatch.sources.storage import scratch_folder, write_table
+from cohortwatch.sources.storage import job_folder, write_table
 from cohortwatch.sources.tables import read_table
 
 TRIAL_KEYS = ("run_name", "model")
@@ -37,13 +37,15 @@ def _report_trials(cases: DataFrame, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven quality metrics of every model in every trial, also written as JSON reports."""
-    return _report_trials(_cases(spark, data_dir), scratch_folder(spark))
+    with job_folder(spark, "compare_models") as folder:
+        return _report_trials(_cases(spark, data_dir), folder)
 
 
 def metric_report_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's boosted-model ROC area for the dashboard, taken from its stored JSON report."""
-    cases, folder = _cases(spark, data_dir), scratch_folder(spark)
-    _report_trials(cases, folder)
+    cases = _cases(spark, data_dir)
+    with job_folder(spark, "metric_report_lookup") as folder:
+        _report_trials(cases, folder)
     trials = cases.select("run_name").distinct().withColumn("report_id", report_id("run_name"))
     area = lookup_metric(F.col("report"), BOOSTED, "roc_auc")
     return trials.join(read_metrics(spark, f"{folder}/reports"), "report_id", "left").select(
@@ -80,16 +82,16 @@ def scorecard_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = ModelAudit.of(treatments, lambda: deployed_release(spark, data_dir))
     scored = audit.release.score_scaled(with_values(audit.test_rows, LABEL)).withColumnRenamed("probability", "served")
     both = scored.unpivot(LABEL, ["scorecard", "served"], "model", "probability")
-    compared = metrics.compare_models(both.withColumn("prediction", predicted_class(F.col("probability"))))
-    return compared.select("model", "cases", *METRICS)
+    both = metrics.stored_scores(both.withColumn("prediction", predicted_class(F.col("probability"))), ["model"])
+    return metrics.compare_models(both).select("model", "cases", *METRICS)
 
 
 def model_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's quality by region and month."""
     release, enriched = release_and_records(spark, data_dir)
     scored = release.score(with_values(enriched, REGION_NAME, DATE, LABEL))
-    compared = metrics.compare_models(scored.withColumn(DATE, F.trunc(DATE, "month")), [REGION_NAME, DATE])
-    return compared.select(
+    by_month = metrics.stored_scores(scored.withColumn(DATE, F.trunc(DATE, "month")), [REGION_NAME, DATE])
+    return metrics.compare_models(by_month, [REGION_NAME, DATE]).select(
         F.col(REGION_NAME).alias("region"),
         month_label(DATE).alias("month_label"),
         "cases",

@@ -9,17 +9,17 @@ from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.scoring import high_risk_requests
 from cohortwatch.plans import serving
 from cohortwatch.queries.inputs import deployed_audit, read_requests
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.storage import output_path
 
 
 def explain_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact Shapley value for every held-out record and feature."""
-    return serving.explain_holdout(deployed_audit(spark, data_dir), scratch_folder(spark))
+    return serving.explain_holdout(deployed_audit(spark, data_dir), output_path(spark, "explain_holdout"))
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by mean absolute Shapley value on the hold-out, with each one's spread."""
-    return serving.summarise_holdout(deployed_audit(spark, data_dir), scratch_folder(spark))
+    return serving.summarise_holdout(deployed_audit(spark, data_dir), output_path(spark, "shap_summary"))
 
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:

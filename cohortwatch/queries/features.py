@@ -13,7 +13,7 @@ from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import CATEGORIES, DATE, FEATURES, LABEL, RATE_HISTORY, RECORD_ID, USAGE_HISTORY
 from cohortwatch.session import concurrently
 from cohortwatch.sources import artifacts
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.storage import job_folder, output_path
 from cohortwatch.sources.tables import read_table
 
 
@@ -105,7 +105,8 @@ def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vocabularies of the six category columns."""
-    return artifacts.save_vocabulary(encoding.fit_label_codes(read_treatments(spark, data_dir)), scratch_folder(spark))
+    with job_folder(spark, "fit_label_codes") as folder:
+        return artifacts.save_vocabulary(encoding.fit_label_codes(read_treatments(spark, data_dir)), folder)
 
 
 def apply_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,26 +128,28 @@ def enrich_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature table with its label."""
-    return select_features(preparation.build_features(read_treatments(spark, data_dir), scratch_folder(spark)), LABEL)
+    with job_folder(spark, "build_features") as folder:
+        return select_features(preparation.build_features(read_treatments(spark, data_dir), folder), LABEL)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mean and deviation of every feature over the train rows."""
-    folder = scratch_folder(spark)
-    features = preparation.split_features(read_treatments(spark, data_dir), folder)
-    return artifacts.save_scaler(spark, scaling.fit_scaler(features.where(F.col("split") == split.TRAIN)), folder)
+    with job_folder(spark, "fit_scaler") as folder:
+        features = preparation.split_features(read_treatments(spark, data_dir), folder)
+        return artifacts.save_scaler(spark, scaling.fit_scaler(features.where(F.col("split") == split.TRAIN)), folder)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored train and test splits: scaled features with their labels."""
-    prepared = preparation.prepare_training(read_treatments(spark, data_dir), scratch_folder(spark))
+    prepared = preparation.prepare_training(read_treatments(spark, data_dir), output_path(spark, "prepare_training"))
     return select_features(artifacts.load_splits(spark, prepared), "split", LABEL)
 
 
 def prepare_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's features with the deployed model's codes and scaling."""
-    preprocessor = artifacts.deployed_preprocessor(spark, data_dir)
-    return preparation.prepare_inference(read_treatments(spark, data_dir), preprocessor).scaled
+    """Every record's features with the deployed model's codes and scaling, stored beside the enriched table."""
+    preprocessor, path = artifacts.deployed_preprocessor(spark, data_dir), output_path(spark, "prepare_inference")
+    folder = preparation.publish_inference(read_treatments(spark, data_dir), preprocessor, path)
+    return preparation.read_inference(spark, folder).scaled
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,37 +8,38 @@ from cohortwatch.operators.ingest import SKIPPED
 from cohortwatch.plans import corrections, intake
 from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import RECORD_ID, TREATMENT_COLUMNS
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.storage import job_folder, output_path
 from cohortwatch.sources.tables import read_table
 
 
 def ingest_treatment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV data line as stored: its typed fields, or the error that put it in quarantine."""
-    stored = intake.ingest_lines(read_table(spark, data_dir, "treatment_lines"), scratch_folder(spark))
+    lines = read_table(spark, data_dir, "treatment_lines")
+    stored = intake.ingest_lines(lines, output_path(spark, "ingest_treatment_csv"))
     data_lines = stored.where(F.col("outcome") != SKIPPED)
     return data_lines.select("line_id", "file_name", "line_no", "error", *TREATMENT_COLUMNS)
 
 
 def export_treatments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment table after a round trip through date-ordered CSV files."""
-    path = scratch_folder(spark)
+    path = output_path(spark, "export_treatments_csv")
     intake.export_treatments(read_treatments(spark, data_dir), path)
     return intake.read_export(spark, path)
 
 
 def merge_treatment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored treatment table after upserting the feed's new records, lab results and corrections."""
-    path = scratch_folder(spark)
-    corrections.store_treatments(read_treatments(spark, data_dir), path)
-    corrections.merge_feed(read_table(spark, data_dir, "treatment_feed"), path)
+    with job_folder(spark, "merge_treatment_feed") as path:
+        corrections.store_treatments(read_treatments(spark, data_dir), path)
+        corrections.merge_feed(read_table(spark, data_dir, "treatment_feed"), path)
     return corrections.read_merged(spark, path).select(RECORD_ID, *TREATMENT_COLUMNS, "change", "delivery_id")
 
 
 def refresh_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the feed inserts, updates and deletes in the stored 30-day usage series."""
-    treatments, path = read_treatments(spark, data_dir), scratch_folder(spark)
-    corrections.store_usage_series(treatments, path)
-    return corrections.refresh_usage_series(treatments, read_table(spark, data_dir, "treatment_feed"), path)
+    with job_folder(spark, "refresh_usage_series") as path:
+        corrections.store_usage_series(read_treatments(spark, data_dir), path)
+        return corrections.refresh_usage_series(read_table(spark, data_dir, "treatment_feed"), path)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from cohortwatch.operators import requests, scoring
 from cohortwatch.operators.requests import REQUEST_FIELDS, REQUEST_ID
-from cohortwatch.plans import serving
+from cohortwatch.plans import corrections, serving
+from cohortwatch.plans.batch_scoring import predict_from_csv
 from cohortwatch.queries.inputs import read_requests, read_treatments, release_and_records
 from cohortwatch.schema import RATE_HISTORY, USAGE_HISTORY
 from cohortwatch.session import concurrently
 from cohortwatch.sources.artifacts import deployed_preprocessor, deployed_release
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.storage import job_folder, output_path
+from cohortwatch.sources.tables import read_table
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's typed fields with defaults, or the fields at fault."""
-    stored = serving.store_validated(read_requests(spark, data_dir), scratch_folder(spark))
+    stored = serving.store_validated(read_requests(spark, data_dir), output_path(spark, "validate_requests"))
     return stored.select(REQUEST_ID, "error", *(key.lower() for key in REQUEST_FIELDS))
 
 
@@ -32,8 +34,8 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's probability of resistance, risk level and alert."""
-    release = deployed_release(spark, data_dir)
-    return serving.responses(serving.answer_requests(read_requests(spark, data_dir), release, scratch_folder(spark)))
+    release, path = deployed_release(spark, data_dir), output_path(spark, "score_requests")
+    return serving.responses(serving.answer_requests(read_requests(spark, data_dir), release, path))
 
 
 def score_requests_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +58,18 @@ def antibiotic_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's prediction for every stored treatment."""
     release, enriched = release_and_records(spark, data_dir)
-    return serving.predict_treatments(enriched, release, scratch_folder(spark))
+    return serving.predict_treatments(enriched, release, output_path(spark, "predict_treatments"))
+
+
+def csv_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every CSV data line, the deployed model's prediction with the features behind it, or the line's error."""
+    release, lines = deployed_release(spark, data_dir), read_table(spark, data_dir, "treatment_lines")
+    return predict_from_csv(spark, lines, release, output_path(spark, "csv_to_predictions"))
+
+
+def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that are new or change their risk level when the feed is applied to the stored predictions."""
+    release = deployed_release(spark, data_dir)
+    with job_folder(spark, "refresh_predictions") as path:
+        corrections.store_predictions(read_treatments(spark, data_dir), release, path)
+        return corrections.refresh_predictions(read_table(spark, data_dir, "treatment_feed"), release, path)

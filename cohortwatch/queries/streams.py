@@ -5,50 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.operators.ingest import file_accounts
 from cohortwatch.plans.serving import responses
 from cohortwatch.sources.artifacts import deployed_release
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.storage import job_folder
 from cohortwatch.sources.tables import read_table, replay_table
 from cohortwatch.streaming import history, intake, requests, surveillance
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to requests that are scored as they arrive."""
-    release, path = deployed_release(spark, data_dir), scratch_folder(spark)
-    requests.score_stream(replay_table(spark, data_dir, "scoring_requests"), release, path).awaitTermination()
+    release = deployed_release(spark, data_dir)
+    with job_folder(spark, "score_stream") as path:
+        requests.score_stream(replay_table(spark, data_dir, "scoring_requests"), release, path).awaitTermination()
     return responses(requests.read_answers(spark, path))
 
 
 def request_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving requests counted per hour, by validity and risk level."""
-    release, path = deployed_release(spark, data_dir), scratch_folder(spark)
-    arriving = replay_table(spark, data_dir, "scoring_requests")
-    requests.request_monitor_stream(arriving, release, path).awaitTermination()
+    release, arriving = deployed_release(spark, data_dir), replay_table(spark, data_dir, "scoring_requests")
+    with job_folder(spark, "request_monitor_stream") as path:
+        requests.request_monitor_stream(arriving, release, path).awaitTermination()
     return requests.read_activity(spark, path)
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's early warning, kept current as treatments arrive."""
-    arriving, path = replay_table(spark, data_dir, "treatments", surveillance.CASE_COLUMNS), scratch_folder(spark)
-    surveillance.alert_stream(arriving, path).awaitTermination()
+    arriving = replay_table(spark, data_dir, "treatments", surveillance.CASE_COLUMNS)
+    with job_folder(spark, "alert_stream") as path:
+        surveillance.alert_stream(arriving, path).awaitTermination()
     return surveillance.read_alerts(spark, path)
 
 
 def corrected_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend, kept right as new records, lab results and corrections arrive."""
-    treatments, path = read_table(spark, data_dir, "treatments"), scratch_folder(spark)
+    treatments = read_table(spark, data_dir, "treatments")
     feed = replay_table(spark, data_dir, "treatment_feed", surveillance.VERSIONED_CASE_COLUMNS)
-    surveillance.corrected_trend_stream(treatments, feed, path).awaitTermination()
+    with job_folder(spark, "corrected_trend_stream") as path:
+        surveillance.corrected_trend_stream(treatments, feed, path).awaitTermination()
     return surveillance.read_trend(spark, path)
 
 
 def history_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two history features per region, hospital and antibiotic, kept current as treatments arrive."""
-    arriving, path = replay_table(spark, data_dir, "treatments", history.INPUT_COLUMNS), scratch_folder(spark)
-    history.history_feature_stream(arriving, path).awaitTermination()
+    arriving = replay_table(spark, data_dir, "treatments", history.INPUT_COLUMNS)
+    with job_folder(spark, "history_feature_stream") as path:
+        history.history_feature_stream(arriving, path).awaitTermination()
     return history.read_histories(spark, path)
 
 
 def ingest_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of each file whose lines were loaded as they arrived."""
-    path = scratch_folder(spark)
-    intake.ingest_csv_stream(replay_table(spark, data_dir, "treatment_lines"), path).awaitTermination()
+    with job_folder(spark, "ingest_csv_stream") as path:
+        intake.ingest_csv_stream(replay_table(spark, data_dir, "treatment_lines"), path).awaitTermination()
     return file_accounts(intake.read_streamed_lines(spark, path))

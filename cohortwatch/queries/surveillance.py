@@ -1,20 +1,33 @@
 """Resistance figures, trends and early warnings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.functions.labels import flag_equals
 from cohortwatch.operators import stewardship, surveillance
 from cohortwatch.operators.surveillance import PAIR, SEGMENT, daily_cases, in_segments
+from cohortwatch.plans.dashboard import dashboard_from_csv
 from cohortwatch.plans.reporting import publish_report
 from cohortwatch.queries.inputs import read_treatments
 from cohortwatch.schema import DATE, RECORD_ID
-from cohortwatch.sources.storage import scratch_folder
+from cohortwatch.sources.artifacts import deployed_release, is_deployed
+from cohortwatch.sources.storage import job_folder, output_path
 from cohortwatch.sources.tables import read_table
 
 
 def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions, resistant cases and the current alert per segment. Absent input counts as empty."""
-    return publish_report(read_table(spark, data_dir, "treatments", missing_ok=True), scratch_folder(spark))
+    treatments = read_table(spark, data_dir, "treatments", missing_ok=True)
+    return publish_report(treatments, output_path(spark, "surveillance_report"))
+
+
+def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure for the accepted CSV lines, with the quality and drivers of the deployed model, if any."""
+    lines = read_table(spark, data_dir, "treatment_lines", missing_ok=True)
+    load_release = partial(deployed_release, spark, data_dir) if is_deployed(spark, data_dir) else None
+    with job_folder(spark, "csv_to_dashboard") as path:
+        return dashboard_from_csv(spark, lines, path, load_release)
 
 
 def dashboard_texts(spark: SparkSession, data_dir: str) -> DataFrame:

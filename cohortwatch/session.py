@@ -1,12 +1,13 @@
 """Building a Spark session, and small helpers for working with one."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def in_own_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same plan in a new session with some other SQL settings, so that no other job is affected by them."""
+    shared, view = rows.sparkSession, f"cohortwatch_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent steps at once, so that their Spark jobs share the cluster; return their results."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -42,7 +56,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached[Rows: (DataFrame, RDD)](rows: Rows) -> Iterator[Rows]:
     """Keep ``rows`` in the cache for the length of a block. Lost partitions are recomputed."""
     rows.persist()
     try:

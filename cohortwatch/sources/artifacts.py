@@ -20,7 +20,7 @@ from cohortwatch.operators.scoring import Release
 from cohortwatch.schema import CATEGORIES, DATE, FEATURES, LABEL, RECORD_ID, TABLES
 from cohortwatch.session import concurrently, small_table
 from cohortwatch.sources.storage import MissingInputError, exists, write_table
-from cohortwatch.sources.tables import read_table
+from cohortwatch.sources.tables import read_table, table_path
 
 SPLIT_COLUMNS = {RECORD_ID: "long", "split": "string", LABEL: "int", DATE: "date", REGION_NAME: "string"}
 SPLIT_COLUMNS |= dict.fromkeys(FEATURES, "double")
@@ -118,6 +118,11 @@ def load_release(spark: SparkSession, folder: str) -> Release:
     return _release(spark, partial(load_preprocessor, spark, folder), trees)
 
 
+def is_deployed(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the data folder has both tables of a deployed model."""
+    return all(exists(spark, table_path(data_dir, name)) for name in ("served_features", "served_trees"))
+
+
 def deployed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's category lists as a vocabulary table."""
     return read_table(spark, data_dir, "served_features").select(

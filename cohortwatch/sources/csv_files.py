@@ -1,15 +1,18 @@
-"""Treatment CSV files: a lossless export and its reader, and raw lines for checked ingestion."""
+"""Treatment CSV files: a lossless export, a reader that goes by header names, and raw lines for checked ingestion."""
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortwatch.functions.numbers import nan_to_null
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.ordering import running_totals
-from cohortwatch.schema import CSV_COLUMNS, TABLES
+from cohortwatch.schema import CSV_COLUMNS, RECORD_ID, TABLES, TREATMENT_COLUMNS
 from cohortwatch.session import small_table
 from cohortwatch.sources.storage import MissingInputError, exists, materialize
 
@@ -27,6 +30,10 @@ CSV_DIALECT = {
 # Values may hold line breaks, so one task has to read a whole file.
 MAX_FILE_ROWS = 2_000_000
 
+GIVEN_ID = "given_id"
+FILE_PATH = "_metadata.file_path"
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_csv(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) -> None:
     """Write a new folder of headed CSV files that are in order within each file and across file names.
@@ -42,15 +49,86 @@ def write_csv(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) ->
     ordered.write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=MAX_FILE_ROWS).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, path: str, missing_ok: bool = False, schema: StructType = TABLES["treatments"]
-) -> DataFrame:
-    """Read headed CSV files that must all fit ``schema``. With ``missing_ok``, an absent path is empty."""
-    if exists(spark, path):
-        return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
-    if missing_ok:
-        return small_table(spark, [], schema)
-    raise MissingInputError(f"There are no CSV files at {path}.")
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file at ``path`` that is not empty. Their content is not read."""
+    if not exists(spark, path):
+        raise MissingInputError(f"There are no CSV files at {path}.")
+    return spark.read.format("binaryFile").load(path).select(F.col(FILE_PATH).alias("file"), "length", "modificationTime")
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file at ``path`` is added, removed or rewritten."""
+    return f"files-{(_files(spark, path).agg(F.bit_xor(F.xxhash64('*'))).first()[0] or 0) % 2**64:016x}"
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` by their header line, which keeps the carriage return of a CRLF line end.
+
+    A header is a file's first line that names the patient id. It is empty for a file without such a line.
+    """
+    files = _files(spark, path)
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value RLIKE '(?i)patient_id'")
+    placed = lines.select(F.col(FILE_PATH).alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = files.join(placed.groupBy("file").agg(F.min_by("value", "place").alias("header")), "file", "left")
+    # One name per file, as in the listing that Spark itself keeps to plan a scan.
+    return dict(headers.groupBy(F.coalesce("header", F.lit(""))).agg(F.collect_list("file")).collect())
+
+
+def _read_layout(spark: SparkSession, path: str, header: str, files: Sequence[str]) -> DataFrame:
+    """The records of the files that have this header, each with its file and a number that rises through it."""
+    names = [name.strip().lower() for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])]
+    if unclear := [name for name in CSV_COLUMNS if names.count(name.lower()) != 1]:
+        raise ValueError(f"The header of {files[0]} does not name {', '.join(unclear)} exactly once.")
+    known = TABLES["treatments"]
+    fields = [known[name] if name in known.names else StructField(f"_{at}", StringType()) for at, name in enumerate(names)]
+    dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
+    rows = spark.read.schema(StructType(fields)).options(**dialect, multiLine=True, mode="FAILFAST").csv(path)
+    given = F.col(RECORD_ID) if RECORD_ID in names else F.lit(None).cast("long")
+    # This filter is applied to the listing, so files of other layouts are never opened.
+    own = rows.where(F.col(FILE_PATH).isin(files))
+    return own.select(F.col(FILE_PATH).alias("_file"), given.alias(GIVEN_ID), *TREATMENT_COLUMNS)
+
+
+def _first_free_id(rows: DataFrame, needed: int) -> int:
+    """The start of the highest run of ``needed`` ids that none of the rows was given; 1 if none was given any."""
+    # At most 1,024 rows: the least and the greatest id for each value of the top ten bits.
+    spans = rows.groupBy(F.shiftright(GIVEN_ID, 54)).agg(F.min(GIVEN_ID), F.max(GIVEN_ID)).dropna().collect()
+    taken = [(-(2**63) - 1,) * 2, *(sorted(span[1:] for span in spans) or [(0, 0)]), (2**63,) * 2]
+    starts = [high + 1 for (_, high), (low, _) in pairwise(taken) if low - high > needed]
+    if not starts:
+        raise ValueError("The given record ids leave no room to number the records that have none.")
+    return starts[-1]
+
+
+def _with_record_ids(rows: DataFrame) -> DataFrame:
+    """Keep the given ids, and give the other records unused ones that rise with the file name and the line."""
+    stored = materialize(rows.withColumn("_arrival", F.monotonically_increasing_id()))
+    files = stored.groupBy("_file").agg(F.count("*").alias(WEIGHT), F.max("_arrival").alias("_last_arrival"))
+    lookup = Lookup.build(running_totals(files, [], ["_file"], {"_through": F.col(WEIGHT)}), ["_file"])
+    place = F.col("_through") - 1 - (F.col("_last_arrival") - F.col("_arrival"))
+    fresh = F.lit(_first_free_id(stored, lookup.size.records)) + place
+    return lookup.join(stored, "_arrival").withColumn(RECORD_ID, F.coalesce(GIVEN_ID, fresh))
+
+
+def read_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+    """Read headed CSV files as a treatment table, with the id that its file gave each record as ``given_id``.
+
+    Each file's columns are matched by the names in its own header, in any order and case; others are ignored.
+    Lines may end in LF or CRLF, and ``Record_ID`` may be absent. A value that does not fit its type is an error.
+    With ``missing_ok``, an absent path is an empty table.
+    """
+    layouts = {} if missing_ok and not exists(spark, path) else csv_headers(spark, path)
+    if layouts:
+        rows = _with_record_ids(reduce(DataFrame.union, (_read_layout(spark, path, *each) for each in layouts.items())))
+    else:
+        rows = small_table(spark, [], TABLES["treatments"]).withColumn(GIVEN_ID, F.col(RECORD_ID))
+    return rows.select(RECORD_ID, GIVEN_ID, *TREATMENT_COLUMNS)
+
+
+def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read treatments that ``write_csv`` wrote, in one pass. A file with any other header is an error."""
+    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.schema(TABLES["treatments"]).options(**CSV_DIALECT, **strict).csv(folder)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +140,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"There are no CSV files at {path}.")
     lines = materialize(
         spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            F.col(FILE_PATH).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_arrival"),
             F.col("value").alias("line_text"),

@@ -10,8 +10,8 @@ import logging
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as a list of folders."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that ``write_note`` stored."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def folder_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark takes it to have, so that other libraries find the same place."""
     files, location = _locate(spark, path)
@@ -136,6 +150,29 @@ def publish(spark: SparkSession, path: str, source: str | None = None) -> Iterat
     log.info("Published %s", folder)
 
 
+def job_folder(spark: SparkSession, job: str) -> AbstractContextManager[str]:
+    """A new, empty version folder of a ready-made job's output, for a job that must not build on an earlier run."""
+    return publish(spark, output_path(spark, job))
+
+
+class OwnFolders:
+    """Folders that this run has made. They are the only ones that it ever removes."""
+
+    def __init__(self):
+        self._made = set()
+
+    def add(self, *folders: str) -> None:
+        """Remember folders that were just made."""
+        self._made.update(folders)
+
+    def remove_all_but(self, spark: SparkSession, needed: Collection[str]) -> None:
+        """Remove those of the remembered folders that are not ``needed``."""
+        for folder in self._made.difference(needed):
+            files, location = _locate(spark, folder)
+            files.delete(location, True)
+            self._made.remove(folder)
+
+
 class RollingOutput:
     """An output that one run publishes again and again, as a stream does after every batch.
 
@@ -144,23 +181,22 @@ class RollingOutput:
 
     def __init__(self, path: str, kept: int):
         self.path = path
-        self.kept = kept
-        self._made = deque()
+        self._own = OwnFolders()
+        self._newest = deque(maxlen=kept)
 
     @contextmanager
     def publish(self, spark: SparkSession, source: str | None = None) -> Iterator[str]:
         """As ``publish``; afterwards the oldest surplus version is removed."""
         with publish(spark, self.path, source) as folder:
             yield folder
-        self._made.append(folder)
-        if len(self._made) > self.kept:
-            files, own_folder = _locate(spark, self._made.popleft())
-            files.delete(own_folder, True)
+        self._own.add(folder)
+        self._newest.append(folder)
+        self._own.remove_all_but(spark, self._newest)
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), source: str | None = None) -> DataFrame:
     """Publish an output that is a single table, and return it as read back."""
-    with publish(rows.sparkSession, path) as folder:
+    with publish(rows.sparkSession, path, source) as folder:
         return write_table(rows, f"{folder}/rows", partition_by)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,65 +12,74 @@ from cohortwatch.operators.history import WINDOW_DAYS
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import with_values
 from cohortwatch.schema import DATE, RATE_HISTORY, RATE_KEYS, STATUS, USAGE_HISTORY, USAGE_KEYS
-from cohortwatch.session import concurrently
-from cohortwatch.sources.storage import write_table
-from cohortwatch.streaming.sinks import fold_batches, read_current, read_state
+from cohortwatch.session import cached, concurrently
+from cohortwatch.sources.buckets import BucketedTable
+from cohortwatch.sources.storage import latest_version
+from cohortwatch.streaming.sinks import fold_batches, state_table
 
 KEYS = (*RATE_KEYS, *USAGE_KEYS)
 INPUT_COLUMNS = (*KEYS, DATE, STATUS)
-HISTORY_SCHEMA = (
-    f"region string, hospital_id string, antibiotic string, rate_date date, {RATE_HISTORY} double, "
-    f"usage_date date, {USAGE_HISTORY} long"
-)
+COUNTS = (WEIGHT, "labelled", "resistant")
+DAYS = f"days array<struct<{DATE}: date, {WEIGHT}: long, labelled: long, resistant: long>>"
+PAIR = "hospital_id string, antibiotic string"
 
 
-def _last_days(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts summed per key and day, for the days of each key's latest window."""
-    sums = (F.sum(name).alias(name) for name in counts.drop(*keys, DATE).columns)
-    daily = with_values(counts, *keys).groupBy(*keys, DATE).agg(*sums)
-    anchored = daily.withColumn("_latest", F.max(DATE).over(Window.partitionBy(*keys)))
-    return anchored.where(F.col(DATE) > shift_days("_latest", -WINDOW_DAYS)).drop("_latest")
-
-
-def _advance(batch: DataFrame, previous: str | None, folder: str) -> None:
-    spark = batch.sparkSession
+def _tables(path: str) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
+    """Each region's rate and each pair's usage, with the days of their window, and the combinations seen."""
+    return (
+        state_table(path, "rates", f"region string, {DAYS}, rate_date date, {RATE_HISTORY} double", RATE_KEYS),
+        state_table(path, "usage", f"{PAIR}, {DAYS}, usage_date date, {USAGE_HISTORY} long", USAGE_KEYS),
+        state_table(path, "combinations", f"region string, {PAIR}", KEYS),
+    )
 
-    def update(name: str, keys: Sequence[str], *counts: str) -> DataFrame:
-        arrived = batch.select(*keys, DATE, *counts)
-        together = read_state(spark, previous, name, arrived.schema).unionByName(arrived)
-        return write_table(_last_days(together, keys), f"{folder}/{name}")
 
-    rate_days, usage_days = concurrently(
-        spark,
-        lambda: update("rate_days", RATE_KEYS, WEIGHT, "labelled", "resistant"),
-        lambda: update("usage_days", USAGE_KEYS, WEIGHT),
-    )
-    rates = rate_days.groupBy(*RATE_KEYS).agg(
-        F.max(DATE).alias("rate_date"),
-        F.avg(F.try_divide("resistant", "labelled")).alias(RATE_HISTORY),
-        F.sum(WEIGHT).alias(WEIGHT),
-    )
-    usage = usage_days.groupBy(*USAGE_KEYS).agg(F.max(DATE).alias("usage_date"), F.sum(WEIGHT).alias(USAGE_HISTORY))
-    known = read_state(spark, previous, "rows", HISTORY_SCHEMA).select(*KEYS)
-    combinations = known.unionByName(with_values(batch, *KEYS).select(*KEYS)).distinct()
-    current = Lookup.of(rates, RATE_KEYS).join(combinations, "hospital_id").join(usage, list(USAGE_KEYS))
-    write_table(current, f"{folder}/rows")
+def _latest_windows(counts: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Per key: the ``days`` of its latest window with their summed counts, and ``figures`` over those days."""
+    daily = counts.repartition(*keys).groupBy(*keys, DATE).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    anchored = daily.withColumn("_latest", F.max(DATE).over(Window.partitionBy(*keys)))
+    in_window = anchored.where(F.col(DATE) > shift_days("_latest", -WINDOW_DAYS))
+    return in_window.groupBy(*keys).agg(F.collect_list(F.struct(DATE, *COUNTS)).alias("days"), *figures)
 
 
 def history_feature_stream(treatments: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Publish, after each batch, both histories for every region, hospital and antibiotic seen together.
+    """Keep both histories current for every region, hospital and antibiotic seen together.
 
     A key's latest date only moves forward, so a day that has left its window can never matter again. The
-    state is therefore 30 rows per key at most, and still no record is too late. A watermark could not do
-    this, because each key has a clock of its own.
+    state is therefore 30 days per key at most, and still no record is too late. A watermark could not do
+    this, because each key has a clock of its own. A batch is read once, and rewrites only the buckets of its keys.
     """
-    counts = {WEIGHT: F.lit(1), "labelled": map_label().isNotNull(), "resistant": flag_equals()}
-    arrivals = with_values(treatments, DATE).select(
-        *KEYS, DATE, *(count.cast("long").alias(name) for name, count in counts.items())
-    )
-    return fold_batches(arrivals, _advance, path, interval)
+    rates, usage, combinations = _tables(path)
+
+    def advance(batch: DataFrame, previous: str | None, version: str) -> None:
+        spark = batch.sparkSession
+
+        def update(table: BucketedTable, date_name: str, history: Column) -> None:
+            arrived = with_values(daily, *table.keys).groupBy(*table.keys, DATE).sum(*COUNTS)
+            part = table.part(spark, previous, daily)
+            counts = part.rows.select(*table.keys, F.inline("days")).union(arrived)
+            table.replace(part, _latest_windows(counts, table.keys, F.max(DATE).alias(date_name), history), version)
+
+        def add_combinations() -> None:
+            arrived = with_values(daily, *KEYS).select(*KEYS)
+            part = combinations.part(spark, previous, arrived)
+            combinations.replace(part, part.rows.union(arrived).distinct(), version)
+
+        totals = F.count("*"), F.count(map_label()), F.sum(flag_equals())
+        with cached(batch.groupBy(*KEYS, DATE).agg(*totals).toDF(*KEYS, DATE, *COUNTS)) as daily:
+            concurrently(
+                spark,
+                lambda: update(rates, "rate_date", F.avg(F.try_divide("resistant", "labelled")).alias(RATE_HISTORY)),
+                lambda: update(usage, "usage_date", F.sum(WEIGHT).alias(USAGE_HISTORY)),
+                add_combinations,
+            )
+
+    return fold_batches(with_values(treatments, DATE).select(*INPUT_COLUMNS), advance, path, interval)
 
 
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
     """The current history features."""
-    return read_current(spark, path, HISTORY_SCHEMA)
+    version = latest_version(spark, path)
+    rates, usage, combinations = (table.read(spark, version) for table in _tables(path))
+    weighed = rates.withColumn(WEIGHT, F.expr(f"aggregate(days.{WEIGHT}, 0L, (sum, n) -> sum + n)")).drop("days")
+    joined = Lookup.of(weighed, RATE_KEYS).join(combinations, "hospital_id").join(usage, list(USAGE_KEYS))
+    return joined.select(*KEYS, "rate_date", RATE_HISTORY, "usage_date", USAGE_HISTORY)

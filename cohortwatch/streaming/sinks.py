@@ -4,20 +4,22 @@ With an ``interval`` such as '1 minute' a job runs until it is stopped. Without
 has arrived and ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortwatch.session import SHUFFLE_PARTITIONS, small_table
+from cohortwatch.session import SHUFFLE_PARTITIONS, in_own_session, small_table
+from cohortwatch.sources.buckets import BucketedTable
 from cohortwatch.sources.storage import RollingOutput, exists, is_built_from, latest_version, write_table
 
 # How many of its own versions a running job keeps, so that slow readers can finish.
 KEPT_VERSIONS = 30
 
 # Aggregates by day or hour are tiny, and every state partition costs a file commit in every batch.
-STATE_PARTITIONS = 4
+STATE_PARTITIONS_SETTING = "spark.cohortwatch.statePartitions"
+DEFAULT_STATE_PARTITIONS = 4
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
@@ -48,15 +50,9 @@ def publish_aggregate(
         with output.publish(whole.sparkSession) as folder:
             write_table(finish(whole), f"{folder}/rows")
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish_result)
-    settings = aggregate.sparkSession.conf
-    # A query copies the session's settings when it starts.
-    usual = settings.get(SHUFFLE_PARTITIONS)
-    settings.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-    try:
-        return _start(writer, path, interval)
-    finally:
-        settings.set(SHUFFLE_PARTITIONS, usual)
+    partitions = aggregate.sparkSession.conf.get(STATE_PARTITIONS_SETTING, str(DEFAULT_STATE_PARTITIONS))
+    stream = in_own_session(aggregate, {SHUFFLE_PARTITIONS: partitions})
+    return _start(stream.writeStream.outputMode("complete").foreachBatch(publish_result), path, interval)
 
 
 def fold_batches(
@@ -78,6 +74,11 @@ def fold_batches(
     return _start(rows.writeStream.foreachBatch(apply), path, interval)
 
 
+def state_table(path: str, name: str, schema: StructType | str, keys: Sequence[str]) -> BucketedTable:
+    """A keyed table for ``fold_batches``, whose replaced buckets go when the versions that list them do."""
+    return BucketedTable(path, name, schema, keys, KEPT_VERSIONS + 1)
+
+
 def read_state(spark: SparkSession, folder: str | None, name: str, schema: StructType | str) -> DataFrame:
     """A table of a version folder, or an empty one before the first version."""
     return spark.read.schema(schema).parquet(f"{folder}/{name}") if folder else small_table(spark, [], schema)

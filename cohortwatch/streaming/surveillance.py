@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.operators.revisions import (
-    VERSION,
-    as_first_versions,
-    corrected_trend,
-    latest_versions,
-    revisions,
-    signed_records,
-)
+from cohortwatch.operators.revisions import VERSION, as_first_versions, corrected_trend, revisions, signed_records
 from cohortwatch.operators.rows import with_values
 from cohortwatch.operators.surveillance import count_cases, daily_cases, monthly_trend, recent_rate, segment_days
 from cohortwatch.schema import DATE, RECORD_ID, STATUS
-from cohortwatch.sources.storage import exists, latest_version, publish_table, versions, write_table
-from cohortwatch.streaming.sinks import fold_batches, publish_aggregate, read_current, read_state
+from cohortwatch.session import cached, concurrently
+from cohortwatch.sources.storage import latest_version, publish, write_table
+from cohortwatch.streaming.sinks import fold_batches, publish_aggregate, read_current, read_state, state_table
 
 ALERT_SCHEMA = (
     "segment string, latest_date date, recent_total long, recent_resistant long, recent_pct double, "
@@ -25,9 +19,6 @@ TREND_SCHEMA = "segment string, month_label string, total long, resistant long,
 CASE_COLUMNS = ("region", DATE, STATUS)
 VERSIONED_CASE_COLUMNS = (RECORD_ID, *VERSION, *CASE_COLUMNS)
 
-# Fewer than the versions that a job keeps, so no part is removed while it is needed.
-MAX_LEDGER_PARTS = 20
-
 
 def alert_stream(treatments: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Publish each segment's 30-day alert after every batch. The state is one row per region and day."""
@@ -40,40 +31,35 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return read_current(spark, path, ALERT_SCHEMA)
 
 
-def _ledger_parts(spark: SparkSession, path: str) -> list[str]:
-    """The tables that hold every delivery counted so far: the last whole ledger, and the revisions since."""
-    parts = []
-    for folder in reversed(versions(spark, path)):
-        if exists(spark, f"{folder}/ledger"):
-            return [*parts, f"{folder}/ledger"]
-        if exists(spark, f"{folder}/revisions"):
-            parts.append(f"{folder}/revisions")
-    return parts
-
-
 def corrected_trend_stream(
     treatments: DataFrame, feed: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the monthly trend of stored ``treatments`` right while a stream of deliveries revises them.
 
-    A batch adds its winning versions to the trend and withdraws those that they replace; the table is never
-    aggregated again. A batch stores only its own ``revisions``. Now and then these are folded into one
-    ``ledger``, so that the number of tables to read does not grow with the age of the job.
+    The first start stores the trend, and what it counts of each record in buckets by id. From then on a batch adds
+    its winning versions to the trend and withdraws those that they replace, reading only its own records' buckets.
     """
-    if latest_version(treatments.sparkSession, path) is None:
-        publish_table(monthly_trend(daily_cases(treatments)), path)
-    stored = as_first_versions(treatments).select(*VERSIONED_CASE_COLUMNS)
-
-    def advance(batch: DataFrame, previous: str, folder: str) -> None:
-        spark = batch.sparkSession
-        read_parts = spark.read.schema(stored.schema).parquet
-        parts = _ledger_parts(spark, path)
-        known = stored.unionByName(read_parts(*parts)) if parts else stored
-        revised = write_table(revisions(known, batch), f"{folder}/revisions")
-        if len(parts) >= MAX_LEDGER_PARTS:
-            write_table(latest_versions(read_parts(*parts, f"{folder}/revisions")), f"{folder}/ledger")
-        trend = read_state(spark, previous, "rows", TREND_SCHEMA)
-        write_table(corrected_trend(trend, signed_records(revised, CASE_COLUMNS)), f"{folder}/rows")
+    spark, stored = treatments.sparkSession, as_first_versions(treatments).select(*VERSIONED_CASE_COLUMNS)
+    cases = state_table(path, "cases", stored.schema, [RECORD_ID])
+    if latest_version(spark, path) is None:
+        with publish(spark, path) as first:
+            concurrently(
+                spark,
+                lambda: write_table(monthly_trend(daily_cases(treatments)), f"{first}/rows"),
+                lambda: cases.create(stored, treatments.count(), first),
+            )
+
+    def advance(batch: DataFrame, previous: str, version: str) -> None:
+        session = batch.sparkSession
+        with cached(batch):
+            part = cases.part(session, previous, batch)
+            revised = write_table(revisions(part.rows, batch), f"{version}/revisions")
+        trend = read_state(session, previous, "rows", TREND_SCHEMA)
+        concurrently(
+            session,
+            lambda: write_table(corrected_trend(trend, signed_records(revised, CASE_COLUMNS)), f"{version}/rows"),
+            lambda: cases.upsert(part, revised.drop("previous"), [RECORD_ID], version),
+        )
 
     return fold_batches(feed.select(*VERSIONED_CASE_COLUMNS), advance, path, interval)
 

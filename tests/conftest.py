@@ -2,9 +2,11 @@ import os
 from contextlib import chdir
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -17,13 +19,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +63,16 @@ def as_if_large(configure):
     configure("spark.cohortwatch.broadcastBytes", "-1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is stored during the test. What a job returns is often only a scan of one."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -1,9 +1,7 @@
 """Building small inputs and comparing results."""
 
-import io
 import json
 import math
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -129,9 +127,7 @@ def assert_same_rows(actual, expected):
 
 
 def physical_plan(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def pairwise_auc(labels, scores):

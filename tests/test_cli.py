@@ -4,6 +4,7 @@ from cohortwatch.cli import main
 from cohortwatch.operators.features import select_features
 from cohortwatch.plans.corrections import read_merged
 from cohortwatch.plans.intake import accepted_records, read_export, read_ingested
+from cohortwatch.plans.offline import STAGES, unfinished_stages
 from cohortwatch.sources.artifacts import load_splits
 from cohortwatch.sources.storage import require_version, table_folder
 from cohortwatch.streaming.surveillance import read_alerts
@@ -39,6 +40,28 @@ def test_one_stage_runs_from_a_csv_file_and_a_missing_input_is_reported(spark, t
     assert "prepare is absent" in capsys.readouterr().err
 
 
+def test_an_export_can_be_trained_on_and_other_files_start_the_job_anew(spark, small_data, tmp_path, capsys):
+    assert main(["export", "--data", small_data, "--output", f"{tmp_path}/export"]) == 0
+    exported, work = require_version(spark, f"{tmp_path}/export"), f"{tmp_path}/work"
+    for stages in ("ingest, prepare, train, evaluate", "none"):
+        assert main(["train", "--work", work, "--csv", exported, "--settings", json.dumps(QUICK_MODELS)]) == 0
+        assert f"Stages run: {stages}" in capsys.readouterr().out
+    assert_same_rows(accepted_records(read_ingested(spark, f"{work}/ingest")), read_export(spark, f"{tmp_path}/export"))
+
+    assert main(["report", "--csv", exported, "--output", f"{tmp_path}/report", "--trained", work]) == 0
+    assert {"ROC-AUC", "bacterial_strain", "2,000"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    (tmp_path / "new.csv").write_text("\n".join(CSV_LINES))
+    assert unfinished_stages(spark, work, f"{tmp_path}/new.csv") == STAGES
+
+
+def test_csv_files_are_prepared_and_scored(spark, small_data, tmp_path):
+    (tmp_path / "new.csv").write_text("\n".join(CSV_LINES))
+    for command, table, rows in (("prepare", "scaled", 7), ("predict", "predictions", 14)):
+        output = f"{tmp_path}/{command}"
+        assert main([command, "--csv", f"{tmp_path}/new.csv", "--data", small_data, "--output", output]) == 0
+        assert spark.read.parquet(f"{require_version(spark, output)}/{table}").count() == rows
+
+
 def test_a_retrained_model_is_released_and_used(spark, small_data, tmp_path):
     work, release = f"{tmp_path}/work", f"{tmp_path}/release"
     assert main(["retrain", "--data", small_data, "--work", work, "--settings", json.dumps(QUICK_MODELS)]) == 0
@@ -56,7 +79,7 @@ def test_a_retrained_model_is_released_and_used(spark, small_data, tmp_path):
 
 def test_the_feed_is_merged(spark, tmp_path):
     data = write_tables(tmp_path, treatments=[treatment(1), treatment(2)], treatment_feed=[delivery(1, 2, age=7.0)])
-    assert main(["merge", "--data", data, "--output", f"{tmp_path}/store", "--compact"]) == 0
+    assert main(["merge", "--data", data, "--output", f"{tmp_path}/store"]) == 0
     assert column(read_merged(spark, f"{tmp_path}/store/treatments"), "age") == [40, 7]
 
 

@@ -2,13 +2,28 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortwatch.plans import corrections
 from cohortwatch.queries.features_sql import usage_series_of
 from cohortwatch.queries.intake_sql import MERGE_TREATMENT_FEED, MERGED_CTES
-from cohortwatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, run_sql, stopping_before_publication, stored_rows
+from cohortwatch.queries.scoring_sql import PREDICT_TREATMENTS
+from cohortwatch.sources.artifacts import deployed_release
+from cohortwatch.sources.buckets import BUCKET_ROWS_SETTING, BucketedTable
+from cohortwatch.sources.storage import require_version
+from cohortwatch.sources.tables import read_table, watch_folder
+from cohortwatch.streaming.history import history_feature_stream
+from cohortwatch.streaming.surveillance import corrected_trend_stream
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    run_sql,
+    stopping_before_publication,
+    stored_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -30,8 +45,9 @@ def test_merging(spark, awkward_data, batches, tmp_path):
     expected = run_sql(MERGE_TREATMENT_FEED, awkward_data)
     assert_same_rows(corrections.read_merged(spark, path).select(*expected.column_names), expected)
 
-    corrections.compact_treatments(spark, path)
+    merged = require_version(spark, path)
     corrections.merge_feed(first, path)
+    assert require_version(spark, path) == merged
     assert_same_rows(corrections.read_merged(spark, path).select(*expected.column_names), expected)
 
 
@@ -39,11 +55,75 @@ def test_the_refreshed_series_equals_a_full_rebuild(spark, awkward_data, batches
     path, treatments = str(tmp_path), read_table(spark, awkward_data, "treatments")
     corrections.store_usage_series(treatments, path)
     with stopping_before_publication(), pytest.raises(InterruptedError):
-        corrections.refresh_usage_series(treatments, batches[1], path)
+        corrections.refresh_usage_series(batches[1], path)
     for batch in batches:
-        assert not corrections.refresh_usage_series(treatments, batch, path).isEmpty()
+        assert not corrections.refresh_usage_series(batch, path).isEmpty()
     whole_feed = read_table(spark, awkward_data, "treatment_feed")
-    assert corrections.refresh_usage_series(treatments, whole_feed, path).isEmpty()
+    assert corrections.refresh_usage_series(whole_feed, path).isEmpty()
 
     rebuilt = run_sql(f"WITH {MERGED_CTES} {usage_series_of('merged')}", awkward_data)
     assert_same_rows(corrections.read_usage_series(spark, path), rebuilt)
+
+
+@pytest.mark.parametrize("job", ["merge", "usage", "trend", "histories"])
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_store(spark, small_data, tmp_path, configure, monkeypatch, job):
+    configure(BUCKET_ROWS_SETTING, "20")
+    path, landing, treatments = f"{tmp_path}/store", tmp_path / "landing", read_table(spark, small_data, "treatments")
+    table = "treatments" if job == "histories" else "treatment_feed"
+
+    def apply(rows, name):
+        frame(spark, table, rows).coalesce(1).write.parquet(f"{landing}/{name}")
+        batch, stream = frame(spark, table, rows), watch_folder(spark, f"{landing}/*", table)
+        if job == "merge":
+            corrections.store_treatments(treatments, path)
+            corrections.merge_feed(batch, path)
+            assert "Exchange" not in physical_plan(corrections.read_merged(spark, path))
+        elif job == "usage":
+            corrections.store_usage_series(treatments, path)
+            corrections.refresh_usage_series(batch, path)
+        elif job == "trend":
+            corrected_trend_stream(treatments, stream, path).awaitTermination()
+        else:
+            history_feature_stream(stream, path).awaitTermination()
+
+    def bucket_files():
+        return set(tmp_path.glob("store/*/*/bucket=*/*.parquet"))
+
+    def rows_in(files):
+        return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+    rows, read, find_part = stored_rows(small_data, table), [], BucketedTable.part
+    apply(rows[11:], "first")
+    apply(rows[10:11], "second")
+    before = bucket_files()
+
+    def recording(self, session, version, touching=None):
+        part = find_part(self, session, version, touching)
+        read.append(rows_in(part.rows.inputFiles()) if touching is not None else 0)
+        return part
+
+    monkeypatch.setattr(BucketedTable, "part", recording)
+    apply(rows[:10], "third")
+    assert 0 < max(read) < 0.2 * treatments.count()
+    assert 0 < rows_in(bucket_files() - before) <= sum(read) + 30
+
+
+def test_refreshed_predictions_equal_a_full_scoring_of_the_merged_table(spark, small_data, tmp_path):
+    path, release, feed = f"{tmp_path}/store", deployed_release(spark, small_data), read_table(spark, small_data, "treatment_feed")
+    merged = run_sql(MERGE_TREATMENT_FEED, small_data).to_pylist()
+    model = {name: stored_rows(small_data, name) for name in ("served_features", "served_trees")}
+    new = run_sql(PREDICT_TREATMENTS, write_tables(tmp_path / "merged", treatments=merged, **model))
+    old_levels, new_levels = (
+        {row["record_id"]: row["risk_level"] for row in scored.to_pylist()}
+        for scored in (run_sql(PREDICT_TREATMENTS, small_data), new)
+    )
+    expected = [(row["record_id"], row["change"], old_levels.get(row["record_id"]), new_levels[row["record_id"]]) for row in merged]
+
+    corrections.store_predictions(read_table(spark, small_data, "treatments"), release, path)
+    moved = corrections.refresh_predictions(feed, release, path).select("record_id", "change", "old_level", "new_level")
+    assert sorted(moved.collect()) == sorted(row for row in expected if row[2] != row[3])
+    assert_same_rows(corrections.read_predictions(spark, f"{path}/predictions"), new)
+
+    files = set(tmp_path.rglob("*"))
+    assert corrections.refresh_predictions(feed, release, path).isEmpty()
+    assert set(tmp_path.rglob("*")) == files

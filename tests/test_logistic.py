@@ -76,6 +76,6 @@ def test_sums_over_many_partitions_are_taken_in_levels(spark, monkeypatch):
         values = [value for matrix in matrices for value in matrix[:, 0]]
         return len(values), np.full(2, sum(values))
 
-    count, total = batches.sum_over_partitions(rows, count_and_total)
+    count, total = batches.sum_over_partitions(batches.pack(rows), count_and_total)
     assert (count, list(total)) == (25, [300, 300])
-    assert batches.sum_over_partitions(rows.limit(0), count_and_total)[0] == 0
+    assert batches.sum_over_partitions(batches.pack(rows.limit(0)), count_and_total)[0] == 0

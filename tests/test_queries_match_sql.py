@@ -47,28 +47,31 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def check(spark, name, data_dir):
-    rows = QUERIES[name](spark, data_dir)
-    plan = physical_plan(rows)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture
+def check(spark, written_plans):
+    def compare(name, data_dir):
+        rows = QUERIES[name](spark, data_dir)
+        assert not [step for plan in (*written_plans, physical_plan(rows)) for step in UNSCALABLE_STEPS if step in plan]
+        assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
+
+    return compare
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_data(spark, small_data, name):
-    check(spark, name, small_data)
+def test_on_ordinary_data(check, small_data, name):
+    check(name, small_data)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_in_another_time_zone(spark, awkward_data, configure, name):
+def test_on_awkward_data_in_another_time_zone(check, awkward_data, configure, name):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    check(spark, name, awkward_data)
+    check(name, awkward_data)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_paths_for_large_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+def test_on_the_paths_for_large_data(check, awkward_data, name):
+    check(name, awkward_data)
 
 
 @pytest.fixture(scope="module")

@@ -54,6 +54,9 @@ def test_every_kind_of_value_in_every_kind_of_field(spark):
         4 4.0 -0.0 2.5 1e2 1e30 1e999 -1e999 9223372036854775807 9223372036854775808 -9223372036854775808
         true false null "4" "4.0" "2.5" "+4e0" "9223372036854775807" "4d" "true" "null" "null:" ":4" "NaN"
         "Infinity" "\\"Infinity\\"" "" "\\u00e9\\"\\\\" [] [4] [null] {} {"a":1,"a":null}
+        9007199254740993.5 "9007199254740993.5" 9007199254740993.0 4.0000000000000000001 "4.0000000000000000001"
+        1e-400 "1e-400" 0e999 "0.0e-999" 1200e-2 1200e-3 1.25e2 1.25e1 "12." ".5e1" 9223372036854775807.0
+        -9.223372036854775808e18 9.223372036854775808e18 [1.5] 01.5 1.e2 1.5.5 1.5:1
     """.split()
     assert_validated_by_the_rules(
         spark, [request_body(f'"{key}" : {value}') for key in ("Age", "Region", "Year") for value in values]

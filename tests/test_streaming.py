@@ -104,9 +104,7 @@ def test_a_correction_withdraws_its_record_and_a_stale_one_is_ignored(spark, tmp
     assert catch_up() == []
 
 
-def test_the_trend_stays_right_when_old_versions_are_folded_and_removed(spark, awkward_data, tmp_path, monkeypatch):
-    assert surveillance.MAX_LEDGER_PARTS < sinks.KEPT_VERSIONS
-    monkeypatch.setattr(surveillance, "MAX_LEDGER_PARTS", 2)
+def test_the_trend_stays_right_when_old_versions_and_buckets_are_removed(spark, awkward_data, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "KEPT_VERSIONS", 3)
     job, landing, output = jobs(spark, awkward_data)["CORRECTED_TREND_STREAM"], tmp_path / "landing", tmp_path / "trend"
     deliveries = stored_rows(awkward_data, job.table)
@@ -115,6 +113,7 @@ def test_the_trend_stays_right_when_old_versions_are_folded_and_removed(spark, a
     job.start(watch_folder(spark, str(landing), job.table, files_per_batch=1), str(output)).awaitTermination()
 
     assert len(list(output.glob("v*/revisions"))) == 3
+    assert len(list(output.glob("cases/*"))) < 7
     assert_same_rows(job.read(spark, str(output)), run_sql(streams_sql.CORRECTED_TREND_STREAM, awkward_data))
 
 
@@ -131,3 +130,12 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_data,
 def test_scoring_refuses_to_start_without_a_model(spark, tmp_path):
     with pytest.raises(MissingInputError):
         streams.score_stream(spark, write_tables(tmp_path, scoring_requests=[]))
+
+
+def test_a_stream_sets_its_state_partitions_without_touching_the_shared_session(spark, tmp_path, configure):
+    configure(sinks.STATE_PARTITIONS_SETTING, "3")
+    arrive(tmp_path / "landing", "treatments", [treatment(1)])
+    query = surveillance.alert_stream(watch_folder(spark, f"{tmp_path}/landing", "treatments"), f"{tmp_path}/alerts")
+    assert not spark.streams.active
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
