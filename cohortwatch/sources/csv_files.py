@@ -53,7 +53,8 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     """A row for each file at ``path`` that is not empty. Their content is not read."""
     if not exists(spark, path):
         raise MissingInputError(f"There are no CSV files at {path}.")
-    return spark.read.format("binaryFile").load(path).select(F.col(FILE_PATH).alias("file"), "length", "modificationTime")
+    listed = spark.read.format("binaryFile").load(path)
+    return listed.select(F.col(FILE_PATH).alias("file"), "length", "modificationTime")
 
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
@@ -103,8 +104,12 @@ def _first_free_id(rows: DataFrame, needed: int) -> int:
 def _with_record_ids(rows: DataFrame) -> DataFrame:
     """Keep the given ids, and give the other records unused ones that rise with the file name and the line."""
     stored = materialize(rows.withColumn("_arrival", F.monotonically_increasing_id()))
-    files = stored.groupBy("_file").agg(F.count("*").alias(WEIGHT), F.max("_arrival").alias("_last_arrival"))
-    lookup = Lookup.build(running_totals(files, [], ["_file"], {"_through": F.col(WEIGHT)}), ["_file"])
+    # A file that gives every record its id takes up no new ones.
+    reserved = F.when(F.count(GIVEN_ID) < F.count("*"), F.count("*")).otherwise(0)
+    files = stored.groupBy("_file").agg(
+        F.count("*").alias(WEIGHT), reserved.alias("_reserved"), F.max("_arrival").alias("_last_arrival")
+    )
+    lookup = Lookup.build(running_totals(files, [], ["_file"], {"_through": F.col("_reserved")}), ["_file"])
     place = F.col("_through") - 1 - (F.col("_last_arrival") - F.col("_arrival"))
     fresh = F.lit(_first_free_id(stored, lookup.size.records)) + place
     return lookup.join(stored, "_arrival").withColumn(RECORD_ID, F.coalesce(GIVEN_ID, fresh))
