@@ -41,6 +41,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 ROWS_WITHOUT_INPUT = {
     "surveillance_report": 1,
     "dashboard_texts": 1,
+    "csv_to_dashboard": 1,
     "imputation_error": 2,
     "history_leakage": 2,
     "fit_scaler": 14,
