@@ -18,7 +18,7 @@ from cohortwatch.llm.slot_table import SlotTable
 from cohortwatch.llm.tokenizing import KEY_LIMBS, MAX_KEY_BYTES, Encoder, PreTokens, Vocabulary, key_strings
 from cohortwatch.llm.words import chunks
 
-SURVEY_CHUNK_BYTES = 1 << 22
+SKETCH_CHUNK_BYTES = 1 << 22
 SKETCHES_PER_MERGE = 8
 
 
@@ -50,16 +50,16 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, bits: int = 16) ->
     """
     encoder = PerWorker(docs.sparkSession, Encoder, *vocabulary)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = None
         for batch in batches:
-            for rows in chunks(batch["text"], SURVEY_CHUNK_BYTES):
+            for rows in chunks(batch["text"], SKETCH_CHUNK_BYTES):
                 sketch = _merge(sketch, _sketch(encoder.get().split(batch["text"][rows]).strings(), bits))
         if sketch is not None:
             yield pa.record_batch({"sketch": [sketch.tobytes()]})
 
-    surveyed = docs.select("text").mapInArrow(survey, "sketch binary").rdd
-    sketches = surveyed.map(lambda row: np.frombuffer(row.sketch, np.uint64).reshape(1 << bits, -1))
+    sketched = docs.select("text").mapInArrow(sketch_task, "sketch binary").rdd
+    sketches = sketched.map(lambda row: np.frombuffer(row.sketch, np.uint64).reshape(1 << bits, -1))
     depth = math.ceil(math.log(max(sketches.getNumPartitions(), 2), SKETCHES_PER_MERGE))
     table = _merge(SlotTable.empty(bits, KEY_LIMBS).rows, sketches.treeAggregate(None, _merge, _merge, depth))
     taken = table[:, -1] > 0
