@@ -20,7 +20,7 @@ from cohortwatch.llm.arrays import arrow_bytes, arrow_lists, arrow_struct, offse
 from cohortwatch.llm.components import connected_components
 from cohortwatch.llm.documents import KEY, hidden_columns, key_columns, restored, set_aside, with_text_results
 from cohortwatch.llm.shingle_sets import Comparison, ShingleSets
-from cohortwatch.llm.sparse_join import sparse_join
+from cohortwatch.llm.sparse_join import sparse_join, split_by_keys
 from cohortwatch.sources.storage import materialize
 
 # What a text weighs in a tile beyond its bytes. It bounds the number of short texts there.
@@ -171,11 +171,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with its own columns: that of the first document.
 
-    Of rows that repeat both id and text, the first by their other columns stays.
+    Of rows that repeat both id and text, the first by their other columns stays. The first documents that occur only
+    once, which are most of a corpus, pass through without a shuffle as far as ``split_by_keys`` can tell them apart.
     """
-    led = _with_leaders(docs, similarity)
-    followers = materialize(led.where("(rank, variant) != (leader.rank, leader.variant)").select(*KEY).distinct())
-    rows = set_aside(docs, *key_columns())
+    follows = F.expr("bool_or((rank, variant) != (leader.rank, leader.variant)) AS follows")
+    by_key = _with_leaders(docs, similarity).groupBy(*KEY).agg(follows, F.count("*").alias("copies"))
+    contested = materialize(by_key.where("follows OR copies > 1"))
+    rows, untouched = split_by_keys(set_aside(docs, *key_columns()), contested, KEY)
     rest = F.to_json(F.struct(*(code for code, name in hidden_columns(rows).items() if name != "text")))
     once = rows.withColumn("place", F.row_number().over(Window.partitionBy(*KEY).orderBy(rest))).where("place = 1")
-    return restored(once.join(followers, KEY, "left_anti"))
+    return restored(untouched).union(restored(once.join(contested.where("follows"), KEY, "left_anti")))

@@ -1,4 +1,4 @@
-"""An inner join in which few rows of the large side have a partner."""
+"""Joins in which few rows of the large side have a partner, so that most of them need no shuffle."""
 
 from collections.abc import Sequence
 
@@ -9,19 +9,26 @@ BITS_PER_KEY = 16
 MAX_FILTER_WORDS = 1 << 22
 
 
-def sparse_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join ``rows`` with a ``stored`` table, dropping most rows without a partner before they are shuffled.
+def split_by_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in a ``stored`` table, and those that surely have none. Neither is shuffled.
 
     The table's keys are hashed into a bitmap of at most ``MAX_FILTER_WORDS`` 64-bit words, which is broadcast. With
-    more keys than that has bits it would drop too little, and the join goes without it.
+    more keys than that has bits it would tell too little, and then every row may have a partner.
     """
     partners = stored.count()
     words = min(partners * BITS_PER_KEY // 64 + 1, MAX_FILTER_WORDS)
-    if partners <= 64 * words:
-        hashed = F.xxhash64(*keys)
-        word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-        bitmap = stored.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
-        rows = probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
-    return rows.join(stored, list(keys))
+    if partners > 64 * words:
+        return rows, rows.where(F.lit(False))
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = stored.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(marked).drop("_word", "_bits"), probed.where(~marked).drop("_word", "_bits")
+
+
+def sparse_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with a ``stored`` table, dropping most rows without a partner before they are shuffled."""
+    candidates, _ = split_by_keys(rows, stored, keys)
+    return candidates.join(stored, list(keys))
