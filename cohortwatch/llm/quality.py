@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.documents import KEY, key_columns, restored, set_aside
+from cohortwatch.llm.sparse_join import split_by_keys
 from cohortwatch.llm.words import WORD
 from cohortwatch.operators.lookup import WEIGHT, Lookup
 from cohortwatch.operators.rows import compute_once
@@ -162,7 +163,11 @@ def judge_quality(docs: DataFrame, **settings) -> DataFrame:
 
 
 def filter_quality(docs: DataFrame, **settings) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns."""
+    """The rows that ``judge_quality`` keeps, with their own columns.
+
+    Only the texts that ``split_by_keys`` cannot tell from rejected ones are shuffled.
+    """
     keys = [*KEY, "stratum"]
     rejected = materialize(_verdicts(docs, **settings).where("NOT kept").select(*keys).distinct())
-    return restored(set_aside(docs, *key_columns(), *_strata()).join(rejected, keys, "left_anti"))
+    suspects, untouched = split_by_keys(set_aside(docs, *key_columns(), *_strata()), rejected, keys)
+    return restored(untouched).union(restored(suspects.join(rejected, keys, "left_anti")))
