@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import arrow_struct, begins_run, list_sums, offsets_of, scramble
@@ -25,7 +25,7 @@ from cohortwatch.llm.bit_mixer import (
     narrow,
     predictor_bits,
 )
-from cohortwatch.llm.documents import PerWorker, with_text_results
+from cohortwatch.llm.documents import PerWorker, TextKernel
 from cohortwatch.llm.slot_table import SlotTable
 from cohortwatch.llm.words import LOW_BYTES, Words, chunks, eight_bytes_at
 from cohortwatch.sources.storage import materialize
@@ -171,16 +171,21 @@ class _Coder:
         return cached.view(np.float64)
 
 
-def score_texts(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """Add ``score``, the model's log10 probability of the whole text, ``n_coded_bytes`` and ``bits_per_byte``.
-
-    A null or empty text is the end byte alone. Rows are scored one by one, without a shuffle.
-    """
-    coder = PerWorker(docs.sparkSession, _Coder, *model)
+def scoring_kernel(spark: SparkSession, model: ContextMixingModel) -> TextKernel:
+    """The work of ``score_texts``, for a step that has the texts in Python anyway."""
+    coder = PerWorker(spark, _Coder, *model)
 
     def score(texts: pa.Array) -> pa.StructArray:
         grams, offsets = _grams(texts)
         bits, n_bytes = list_sums(coder.get().code_lengths(grams), offsets, np.float64), np.diff(offsets)
         return arrow_struct(score=-bits * math.log10(2), n_coded_bytes=n_bytes, bits_per_byte=bits / n_bytes)
 
-    return with_text_results(docs, score, "score double, n_coded_bytes long, bits_per_byte double")
+    return TextKernel(score, "score double, n_coded_bytes long, bits_per_byte double")
+
+
+def score_texts(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """Add ``score``, the model's log10 probability of the whole text, ``n_coded_bytes`` and ``bits_per_byte``.
+
+    A null or empty text is the end byte alone. Rows are scored one by one, without a shuffle.
+    """
+    return scoring_kernel(docs.sparkSession, model).add_to(docs)

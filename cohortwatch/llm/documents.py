@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.llm.words import CHUNK_BYTES, chunks
+from cohortwatch.session import in_own_session
+from cohortwatch.sources.storage import scratch_folder
 
 KEY = ["rank", "variant"]
 LAST_RANK = 2**63 - 1
 HIDDEN = "_own_"
+SMALL_BATCH_BYTES = 1 << 23
 
 
 def key_columns() -> list[Column]:
@@ -45,6 +48,31 @@ def restored(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*own, *(name for name in results if name not in map(str.lower, hidden.values())))
 
 
+class TextKernel(NamedTuple):
+    """A function from columns, the texts first, to the fields of ``schema``. It sees ``chunk_bytes`` at a time."""
+
+    compute: Callable[..., pa.StructArray]
+    schema: str
+    chunk_bytes: int = CHUNK_BYTES
+
+    def __call__(self, *columns: pa.Array) -> pa.StructArray:
+        parts = ([column[rows] for column in columns] for rows in chunks(columns[0], self.chunk_bytes))
+        return pa.concat_arrays([self.compute(*part) for part in parts])
+
+    def beside(self, other: "TextKernel") -> "TextKernel":
+        """Both kernels as one, so that a task needs one Python worker and one copy of its texts instead of two."""
+
+        def both(*columns: pa.Array) -> pa.StructArray:
+            left, right = self(*columns), other(*columns)
+            return pa.StructArray.from_arrays([*left.flatten(), *right.flatten()], fields=[*left.type, *right.type])
+
+        return TextKernel(both, f"{self.schema}, {other.schema}", max(self.chunk_bytes, other.chunk_bytes))
+
+    def add_to(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the fields computed from their ``text``."""
+        return with_text_results(docs, self.compute, self.schema, chunk_bytes=self.chunk_bytes)
+
+
 def with_text_results(
     docs: DataFrame, kernel: Callable[..., pa.StructArray], schema: str, *inputs: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -56,8 +84,7 @@ def with_text_results(
 
     @F.arrow_udf(fields)
     def compute(*columns: pa.Array) -> pa.Array:
-        parts = [kernel(*(column[rows] for column in columns)) for rows in chunks(columns[0], chunk_bytes)]
-        return pa.concat_arrays(parts)
+        return TextKernel(kernel, schema, chunk_bytes)(*columns)
 
     # Behind a generator, the kernel is not run a second time for a filter on its results.
     results = f"results_{uuid.uuid4().hex}"
@@ -65,6 +92,16 @@ def with_text_results(
     return computed.withColumns({name: F.col(results)[name] for name in fields.names}).drop(results)
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for steps whose workers hold large tables: texts reach Python a few megabytes at a time.
+
+    A batch exists several times outside the JVM's heap. The setting is made in a session of its own.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    in_own_session(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)}).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast arguments, and keeps from task to task."""
 
@@ -75,5 +112,8 @@ class PerWorker:
     def get(self) -> Any:
         state = self._shared.value
         if "built" not in state:
+            # Workers are reused, and their allocators still hold what earlier stages have freed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
             state["built"] = self._build(*state["arguments"])
         return state["built"]

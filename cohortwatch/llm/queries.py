@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.context_mixing import score_texts, train_context_mixer
+from cohortwatch.llm.context_mixing import scoring_kernel, train_context_mixer
 from cohortwatch.llm.decontamination import find_contamination
 from cohortwatch.llm.licenses import scan_licenses
 from cohortwatch.llm.mixing import in_rotation, plan_mix, repeat_rows, word_count
@@ -56,7 +56,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     remainder = F.crc32(F.col("doc_id").cast("string")) % 7
     docs = read_corpus_table(spark, data_dir).select("doc_id", remainder.eqNullSafe(2).alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    scored = baseline_scores(score_texts(docs, train_context_mixer(training)), count_words(training))
+    mixer = scoring_kernel(spark, train_context_mixer(training))
+    scored = baseline_scores(docs, count_words(training), beside=mixer)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

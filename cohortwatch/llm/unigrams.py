@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwatch.llm.arrays import arrow_lists, arrow_struct, list_sums, offsets_of
-from cohortwatch.llm.documents import hidden_columns, restored, set_aside, with_text_results
+from cohortwatch.llm.documents import TextKernel, hidden_columns, materialize_in_small_batches, restored, set_aside
 from cohortwatch.llm.words import Words, chunks
 from cohortwatch.sources.storage import materialize
 
@@ -38,12 +39,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def baseline_scores(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1 << 19) -> DataFrame:
+def baseline_scores(
+    docs: DataFrame, counts: DataFrame, broadcast_words: int = 1 << 19, beside: TextKernel | None = None
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     A text's tokens are its words and one end, so a null or empty text has one. The score is the sum over them of
     log10((c + 1) / (N + V + 1)), where c is the token's count, N the sum of all ``counts`` and V their number.
     The most frequent words are broadcast, which leaves no hot key; all other words are joined to their counts.
+    The fields of a kernel given as ``beside``, such as another model's scores, are added in the same pass.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
@@ -67,10 +71,11 @@ def baseline_scores(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1
             rare=arrow_lists(words.filter(times == 0).combine_chunks(), offsets_of(n_rare)),
         )
 
-    schema = "n_tokens long, n_known long, gain double, rare array<binary>"
-    rows = with_text_results(set_aside(docs, "text"), look_up, schema, chunk_bytes=BYTES_AT_ONCE)
+    kernel = TextKernel(look_up, "n_tokens long, n_known long, gain double, rare array<binary>", BYTES_AT_ONCE)
+    further = StructType.fromDDL(beside.schema).names if beside else []
+    rows = (kernel.beside(beside) if beside else kernel).add_to(set_aside(docs, "text"))
     rows = rows.drop("text", *(code for code, name in hidden_columns(rows).items() if name == "text"))
-    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    rows = materialize_in_small_batches(rows.withColumn("number", F.monotonically_increasing_id()))
     rare = rows.select("number", F.explode("rare").alias("word")).join(counts, "word")
     sums = rare.groupBy("number").agg(F.count("*").alias("more_known"), F.expr("sum(log10(times + 1)) AS more_gain"))
     scored = rows.join(sums, "number", "left").withColumns(
@@ -80,4 +85,4 @@ def baseline_scores(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1
             "base_score": F.expr("gain + coalesce(more_gain, 0)") - F.col("n_tokens") * math.log10(total + distinct + 1),
         }
     )
-    return restored(scored, "n_tokens", "n_known", "train_tokens", "base_score")
+    return restored(scored, "n_tokens", "n_known", "train_tokens", "base_score", *further)
