@@ -10,7 +10,7 @@ from cohortwatch.llm.decontamination import decontaminate
 from cohortwatch.llm.mixing import mix_sources, word_count
 from cohortwatch.llm.near_duplicates import drop_near_duplicates
 from cohortwatch.llm.quality import filter_quality
-from cohortwatch.llm.queries import MIX_SETTINGS, SIMILARITY, SOURCE_WEIGHTS, read_corpus_table, stored_token_digests
+from cohortwatch.llm.queries import MIX_SETTINGS, SOURCE_WEIGHTS, read_corpus_table, stored_token_digests
 from cohortwatch.sources.storage import materialize
 
 
@@ -20,8 +20,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id, where null counts as the largest."""
-    return drop_near_duplicates(docs, SIMILARITY)
+    """Keep one row of each group of near copies: that with the smallest id, where null counts as the largest.
+
+    Near copies have sets of five-word shingles with a similarity of 0.8 or more.
+    """
+    return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

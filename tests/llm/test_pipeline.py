@@ -49,6 +49,15 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     assert [row.start for row in stored[1:]] == [row.start + row.n_tokens for row in stored[:-1]]
 
 
+def test_near_copies_go_from_a_similarity_of_four_fifths(spark, small_data):
+    def text(letter, shingles):
+        return " ".join(f"{letter}{number}" for number in range(shingles + 4))
+
+    docs = documents(spark, [(1, text("a", 100)), (2, text("a", 80)), (3, text("b", 100)), (4, text("b", 79))])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, small_data)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
+
+
 @pytest.mark.parametrize("name", STEPS)
 def test_an_empty_table_stays_empty(spark, small_data, name):
     assert STEPS[name](spark, documents(spark, []), small_data).collect() == []
