@@ -1,4 +1,4 @@
-"""Logistic mixing of hashed-context bit predictors (after Mahoney 2005), for many bytes at once.
+"""Logistic mixing of context bit predictors (after Mahoney 2005), for many bytes at once.
 
 A byte is predicted as eight bits. For each bit, one predictor per order looks up how often 0 and 1 followed the
 last ``order`` bytes and the byte's earlier bits. Their log-odds are added up with a set of weights, which a *gate*
@@ -8,18 +8,20 @@ learn online, by a gradient step after every few bytes.
 A *gram* is a byte with the ``MAX_ORDER`` bytes before it, as one little-endian number.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortwatch.llm.arrays import scramble
+from cohortwatch.llm.arrays import begins_run, offsets_of
 
 MAX_ORDER = 5
 ORDERS = range(1, MAX_ORDER + 1)
 
-# The table of counts is cut into this many shards by the remainder of a context's number: a prime.
-SHARDS = 2039
-MAX_COUNT = np.iinfo(np.uint16).max
+# The alphabet keeps the contexts of one or two bytes few. The longer ones grow in number with the corpus.
+SHORT_ORDERS, LONG_ORDERS = ORDERS[:2], ORDERS[2:]
+
+COUNTS_PER_ORDER = 9
 PRIOR_COUNT = np.float32(0.05)
 
 INPUTS = len(ORDERS) + 1
@@ -45,9 +47,10 @@ class Bits(NamedTuple):
     gate: np.ndarray
 
 
-def context_number(history, order: int):
-    """One number for an order and its context: the ``history`` of that many bytes, as an array or a column."""
-    return history * 8 + order
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """One number for the order, the context of that many bytes and the byte. A context's bytes are neighbours."""
+    history = grams >> 8 * (MAX_ORDER - order) & (1 << 8 * order) - 1
+    return order << 8 * (MAX_ORDER + 1) | history << 8 | grams >> 8 * MAX_ORDER
 
 
 def _bits_and_nodes(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,34 +58,54 @@ def _bits_and_nodes(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return so_far & 1, so_far >> 1
 
 
-def _slots(contexts: np.ndarray, nodes: np.ndarray, shard_slots: int) -> np.ndarray:
-    """The slots within its shard of each context's nodes, which lie close together."""
-    return (scramble(contexts.view(np.uint64)).view(np.int64)[:, None] ^ nodes) & shard_slots - 1
-
-
-def count_bits(contexts: np.ndarray, byte: np.ndarray, times: np.ndarray, shard_slots: int) -> np.ndarray:
-    """One shard's counts of 0 and 1 per slot, from how many ``times`` each byte followed each context."""
-    bits, nodes = _bits_and_nodes(byte)
-    cells = 2 * _slots(contexts, nodes, shard_slots) + bits
-    return np.bincount(cells.ravel(), np.repeat(times, 8), 2 * shard_slots).reshape(-1, 2)
-
-
-def narrow(counts: np.ndarray) -> np.ndarray:
-    """Counts as 16-bit numbers. Where they are too large, their ratio is kept."""
-    return np.ceil(counts / np.maximum(counts.max(axis=1, keepdims=True) / (MAX_COUNT - 1), 1)).astype(np.uint16)
-
-
-def predictor_bits(table: np.ndarray, grams: np.ndarray, leave_out: bool = False) -> Bits:
-    """What the predictors say about each bit. ``leave_out`` hides a training byte's own occurrence from them."""
+def count_table(grams: np.ndarray, times: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """How often each byte followed each context of the rising ``orders``: sorted keys, and the total before each.
+
+    Keys hold their whole context, so no two contexts share a count.
+    """
+    keys, totals = [], []
+    for order in orders:
+        found = _keys(grams, order)
+        rising = np.argsort(found)
+        starts = np.flatnonzero(begins_run(found[rising]))
+        keys.append(found[rising[starts]])
+        totals.append(np.add.reduceat(times[rising], starts))
+    return np.stack([np.concatenate([*keys, [np.iinfo(np.int64).max]]), offsets_of(np.concatenate(totals))])
+
+
+def gram_counts(table: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """Per gram and order, how many bytes after its context first differ from its own at each bit, or equal it."""
+    keys, before = table
+    counts = np.empty((len(grams), len(orders), COUNTS_PER_ORDER), np.float32)
+    for place, order in enumerate(orders):
+        asked, back = np.unique(_keys(grams, order), return_inverse=True)
+        low, high = (before[keys.searchsorted((asked & -256) + end)] for end in (0, 256))
+        differing = []
+        for bit in 1 << np.arange(7, -1, -1):
+            middle, is_one = before[keys.searchsorted(asked & -bit | bit)], asked & bit > 0
+            differing.append(np.where(is_one, middle - low, high - middle))
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        counts[:, place] = np.column_stack([*differing, high - low])[back]
+    return counts
+
+
+def predictor_bits(
+    table: np.ndarray, grams: np.ndarray, leave_out: bool = False, long_counts: np.ndarray | None = None
+) -> Bits:
+    """What the predictors say about each bit. ``leave_out`` hides a training byte's own occurrence from them.
+
+    A table of the ``SHORT_ORDERS`` alone needs ``long_counts``, the ``gram_counts`` of the ``LONG_ORDERS``.
+    """
+    if long_counts is None:
+        counts = gram_counts(table, grams, ORDERS)
+    else:
+        counts = np.hstack([gram_counts(table, grams, SHORT_ORDERS), long_counts])
     bits, nodes = _bits_and_nodes(grams >> 8 * MAX_ORDER)
+    signs = (2 * bits.ravel() - 1).astype(np.float32)
     inputs, seen = np.ones((INPUTS, bits.size), np.float32), {}
-    for row, order in zip(inputs, ORDERS):
-        contexts = context_number(grams >> 8 * (MAX_ORDER - order) & (1 << 8 * order) - 1, order)
-        slots = (contexts % SHARDS * table.shape[1])[:, None] + _slots(contexts, nodes, table.shape[1])
-        zeros, ones = table.reshape(-1, 2).take(slots.ravel(), axis=0).T.astype(np.float32, order="C")
-        if leave_out:
-            zeros, ones = zeros - (1 - bits.ravel()), ones - bits.ravel()
-        row[:], seen[order] = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), zeros + ones
+    for row, order, own in zip(inputs, ORDERS, counts.swapaxes(0, 1)):
+        same, other = own[:, :0:-1].cumsum(axis=1)[:, ::-1].ravel() - int(leave_out), own[:, :-1].ravel()
+        row[:], seen[order] = signs * np.log((same + PRIOR_COUNT) / (other + PRIOR_COUNT)), same + other
     longest, shorter = (
         np.minimum(np.log2(3 * seen[order] + 1).astype(np.int64) // 2, CONFIDENCE_LEVELS - 1)
         for order in (MAX_ORDER, MAX_ORDER - 1)

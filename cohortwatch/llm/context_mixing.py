@@ -3,46 +3,61 @@
 The model reads a text as its words, with A to Z as small letters: each word and a space, and then an end byte.
 Everything it predicts depends on a gram of six bytes, so equal grams are counted, learned from and scored together.
 Scoring does not adapt the model: a score depends on no other scored text, and held-out texts teach it nothing.
+
+Every context has its own counts. While they are few, all are broadcast. Beyond that, the long contexts stay in a
+Spark table, and grams are sent to the *shard* of it that holds their contexts. Both ways give the same scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.arrays import arrow_struct, begins_run, list_sums, offsets_of, scramble
+from cohortwatch.llm.arrays import arrow_bytes, arrow_lists, arrow_struct, begins_run, list_sums, offsets_of
 from cohortwatch.llm.bit_mixer import (
+    COUNTS_PER_ORDER,
+    LONG_ORDERS,
     MAX_ORDER,
     ORDERS,
-    SHARDS,
+    SHORT_ORDERS,
     Mixer,
-    context_number,
-    count_bits,
-    narrow,
+    count_table,
+    gram_counts,
     predictor_bits,
 )
 from cohortwatch.llm.documents import PerWorker, TextKernel
 from cohortwatch.llm.slot_table import SlotTable
-from cohortwatch.llm.words import LOW_BYTES, Words, chunks, eight_bytes_at
+from cohortwatch.llm.words import LOW_BYTES, Words, chunks, eight_bytes_at, flatten
 from cohortwatch.sources.storage import materialize
 
+SCORES = "score double, n_coded_bytes long, bits_per_byte double"
 END_BYTE = ord("\n")
 GRAMS_HELD_PER_TASK = 1 << 21
 GRAMS_PER_LEARNER = 1 << 15
 GRAMS_AT_ONCE = 1 << 13
+GRAMS_PER_SHARD = 1 << 13
 CACHE_BITS = 22
 CACHED_MARK = np.uint64(1 << 63)
 
+# Room in a broadcast is given out in slots of 8 KB, and an entry is a key with its value.
+ENTRIES_PER_SLOT = 512
+
 
 class ContextMixingModel(NamedTuple):
-    """The bit counts by shard, slot and bit, and the mixer's parameters. The size does not depend on the corpus."""
+    """The ``count_table`` to broadcast, the mixer's parameters, and how many entries a broadcast has ``room`` for.
+
+    If the table has only the short orders, the long ones come from ``overflow``: every ``gram`` and its ``times``.
+    """
 
     table: np.ndarray
     parameters: np.ndarray
+    room: int
+    overflow: DataFrame | None
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,27 +98,60 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(combined(held)), ["gram", "times"])
 
 
-def _bit_table(grams: DataFrame, shard_slots: int) -> np.ndarray:
-    """The predictors' counts. Each shard is summed up by one task, which streams through its contexts."""
+def _shortened(order: int) -> Column:
+    """The gram without the bytes that lie before its context of this order."""
+    return F.col("gram").bitwiseAND(-1 << 8 * (MAX_ORDER - order))
 
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([batch[name].to_numpy() for name in ("context", "byte", "times")] for batch in batches)
-        counts = sum(count_bits(*values, shard_slots) for values in columns)
-        yield pa.record_batch({"shard": [key[0].as_py()], "counts": [narrow(counts).tobytes()]})
 
-    contexts = (context_number(F.shiftright("gram", 8 * (MAX_ORDER - k)) % (1 << 8 * k), k) for k in ORDERS)
-    followed = grams.select(
-        F.explode(F.array(*contexts)).alias("context"), F.shiftright("gram", 8 * MAX_ORDER).alias("byte"), "times"
-    )
-    totals = followed.groupBy("context", "byte").agg(F.sum("times").alias("times"))
-    by_shard = totals.withColumn("shard", F.col("context") % SHARDS).groupBy("shard")
-    table = np.zeros((SHARDS, shard_slots, 2), np.uint16)
-    for shard, counts in by_shard.applyInArrow(build, "shard long, counts binary").collect():
-        table[shard] = np.frombuffer(counts, np.uint16).reshape(-1, 2)
-    return table
+def _fits(grams: DataFrame, room: int) -> bool:
+    """Whether the table of all orders would have at most ``room`` entries."""
+    entries = grams.agg(*(F.count_distinct(_shortened(order)) for order in ORDERS[:-1]))
+    longest = grams.count()
+    return longest <= room and longest + sum(entries.first()) <= room
+
+
+def _collected_table(grams: DataFrame, orders: Sequence[int]) -> np.ndarray:
+    totals = grams.groupBy(_shortened(orders[-1]).alias("gram")).agg(F.sum("times").alias("times")).toArrow()
+    return count_table(totals["gram"].to_numpy(), totals["times"].to_numpy(), orders)
+
+
+def _ask_shards(grams: DataFrame, answer: Callable[..., pa.Array | np.ndarray], name: str, kind: str) -> DataFrame:
+    """The ``gram`` and ``times`` of the rows marked ``asked``, and what ``answer`` makes of them and their long counts.
+
+    Grams that share any long context share the shortest one, so a shard by its hash has all that they need.
+    """
+
+    def look_up(shard: pa.Table) -> pa.Table:
+        table = count_table(shard["gram"].to_numpy(), shard["times"].to_numpy(), LONG_ORDERS)
+        asked = shard.filter(shard["asked"])
+        numbers = asked["gram"].to_numpy()
+        parts = np.array_split(numbers, len(numbers) // GRAMS_AT_ONCE + 1)
+        answers = pa.chunked_array([answer(part, gram_counts(table, part, LONG_ORDERS)) for part in parts])
+        return asked.select(["gram", "times"]).append_column(name, answers)
+
+    context = _shortened(LONG_ORDERS[0]) % (1 << 8 * MAX_ORDER)
+    shard = F.pmod(F.xxhash64(context), F.lit(grams.count() // GRAMS_PER_SHARD + 1))
+    by_shard = grams.withColumn("shard", shard).groupBy("shard")
+    return by_shard.applyInArrow(look_up, f"gram long, times long, {name} {kind}")
+
+
+def _with_long_counts(grams: DataFrame) -> DataFrame:
+    def packed(part: np.ndarray, counts: np.ndarray) -> pa.Array:
+        size = len(LONG_ORDERS) * COUNTS_PER_ORDER * counts.itemsize
+        return arrow_bytes(counts.tobytes(), np.arange(len(part) + 1) * size).cast(pa.binary())
+
+    return _ask_shards(grams.withColumn("asked", F.lit(True)), packed, "long_counts", "binary")
 
 
-def _lessons(grams: DataFrame) -> DataFrame:
+def _long_counts(share: pa.Table) -> np.ndarray | None:
+    """What ``_with_long_counts`` has added to these rows, if anything."""
+    if "long_counts" not in share.column_names:
+        return None
+    data = flatten(share["long_counts"].combine_chunks())[0]
+    return np.frombuffer(data, np.float32).reshape(-1, len(LONG_ORDERS), COUNTS_PER_ORDER)
+
+
+def _lessons(grams: DataFrame, sharded: bool) -> DataFrame:
     """All occurrences as lessons, each with a ``weight`` of at most 1, a hashed ``turn`` and a ``learner``.
 
     A gram that is more frequent than the mean is split into several lessons. Learners then meet grams about as
@@ -112,16 +160,18 @@ def _lessons(grams: DataFrame) -> DataFrame:
     distinct, mean = grams.agg(F.count("*"), F.coalesce(F.avg("times"), F.lit(1))).first()
     parts, first = F.col("parts"), F.col("first")
     split = (
-        grams.withColumn("parts", F.ceil(F.col("times") / mean))
+        (_with_long_counts(grams) if sharded else grams)
+        .withColumn("parts", F.ceil(F.col("times") / mean))
         .withColumn("first", F.explode(F.sequence(F.lit(1), parts, F.lit(GRAMS_AT_ONCE))))
         .withColumn("part", F.explode(F.sequence(first, F.least(first + GRAMS_AT_ONCE - 1, parts))))
     )
     turn, weight = F.xxhash64("gram", "part"), F.col("times") / parts / mean
     learner = F.pmod(turn, F.lit(distinct // GRAMS_PER_LEARNER + 1))
-    return split.select("gram", weight.alias("weight"), turn.alias("turn"), learner.alias("learner"))
+    lessons = split.withColumns({"weight": weight, "turn": turn, "learner": learner})
+    return lessons.drop("times", "parts", "first", "part")
 
 
-def _learned_parameters(grams: DataFrame, table: np.ndarray) -> np.ndarray:
+def _learned_parameters(grams: DataFrame, table: np.ndarray, sharded: bool) -> np.ndarray:
     """Let each learner run online through its lessons, and average the learners by what each has seen.
 
     Their shares have a fixed size, so the result does not depend on the cluster or on the corpus's partitions.
@@ -130,12 +180,12 @@ def _learned_parameters(grams: DataFrame, table: np.ndarray) -> np.ndarray:
 
     def learn(share: pa.Table) -> pa.Table:
         share, mixer = share.sort_by("turn"), Mixer.untrained()
-        bits = predictor_bits(shared.value, share["gram"].to_numpy(), leave_out=True)
+        bits = predictor_bits(shared.value, share["gram"].to_numpy(), leave_out=True, long_counts=_long_counts(share))
         usage = mixer.learn(bits, share["weight"].to_numpy())
         used = np.flatnonzero(usage)
         return pa.table({"place": used, "usage": usage[used], "value": mixer.parameters[used]})
 
-    learned = _lessons(grams).groupBy("learner").applyInArrow(learn, "place long, usage double, value float")
+    learned = _lessons(grams, sharded).groupBy("learner").applyInArrow(learn, "place long, usage double, value float")
     parameters = Mixer.untrained().parameters
     for place, value in learned.groupBy("place").agg(F.expr("sum(usage * value) / sum(usage)")).collect():
         parameters[place] = value
@@ -146,46 +196,111 @@ def _learned_parameters(grams: DataFrame, table: np.ndarray) -> np.ndarray:
 def train_context_mixer(docs: DataFrame, slot_bits: int = 12) -> ContextMixingModel:
     """Learn from every byte of every text; a repeated row counts each time, and a null text as an empty one.
 
-    The hashed table takes 8 KB times ``2 ** slot_bits``: 32 MB by default, and more suits a more varied corpus.
+    Counts are broadcast while they fit 8 KB times ``2 ** slot_bits``, 32 MB by default, and are sharded beyond that.
+    The setting changes where the work is done, and no score.
     An empty table gives the model that spends 8 bits on every byte.
     """
     counted = docs.select("text").mapInArrow(_count_grams, "gram long, times long")
     grams = materialize(counted.groupBy("gram").agg(F.sum("times").alias("times")))
-    table = _bit_table(grams, 1 << slot_bits)
-    return ContextMixingModel(table, _learned_parameters(grams, table))
+    room = ENTRIES_PER_SLOT << slot_bits
+    sharded = not _fits(grams, room)
+    table = _collected_table(grams, SHORT_ORDERS if sharded else ORDERS)
+    return ContextMixingModel(table, _learned_parameters(grams, table, sharded), room, grams if sharded else None)
+
+
+def _computed_lengths(
+    table: np.ndarray, parameters: np.ndarray, grams: np.ndarray, long_counts: np.ndarray | None = None
+) -> np.ndarray:
+    return Mixer(parameters).code_lengths(predictor_bits(table, grams, long_counts=long_counts))
+
+
+def _listed_lengths(listed: np.ndarray, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The lengths of those grams that are among the sorted ``listed`` ones, and NaN for the others."""
+    if not len(listed):
+        return np.full(len(grams), np.nan)
+    places = listed[:-1].searchsorted(grams)
+    return np.where(listed[places] == grams, lengths[places], np.nan)
 
 
 class _Coder:
-    """Code lengths of grams, with a cache of those met before."""
+    """Code lengths of grams, as ``source`` gives them after its ``arguments``, with a cache of those met before."""
 
-    def __init__(self, table: np.ndarray, parameters: np.ndarray):
-        self._table, self._mixer, self._cache = table, Mixer(parameters), SlotTable.empty(CACHE_BITS, 1)
+    def __init__(self, source: Callable[..., np.ndarray], *arguments: np.ndarray):
+        self._source, self._cache = partial(source, *arguments), SlotTable.empty(CACHE_BITS, 1)
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         cached, missing = self._cache.find(grams.view(np.uint64)[None] | CACHED_MARK)
         new, place = np.unique(grams[missing], return_inverse=True)
         parts = np.array_split(new, len(new) // GRAMS_AT_ONCE + 1)
-        lengths = np.concatenate([self._mixer.code_lengths(predictor_bits(self._table, part)) for part in parts])
+        lengths = np.concatenate([self._source(part) for part in parts])
         self._cache.put(new.view(np.uint64)[None] | CACHED_MARK, lengths.view(np.uint64))
         cached.view(np.float64)[missing] = lengths[place]
         return cached.view(np.float64)
 
 
+def _scores(lengths: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    bits, n_bytes = list_sums(lengths, offsets, np.float64), np.diff(offsets)
+    return {"score": -bits * math.log10(2), "n_coded_bytes": n_bytes, "bits_per_byte": bits / n_bytes}
+
+
+def _is_frequent(grams: DataFrame, room: int) -> Column:
+    """True for at most ``room`` grams: those of the highest quarter octaves of counts."""
+    level = F.floor(4 * F.log2("times"))
+    levels = sorted(grams.groupBy(level).count().collect(), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([size for _, size in levels]), room, side="right"))
+    return level >= (levels[fitting - 1][0] if fitting else math.inf)
+
+
+def _sharded_kernel(spark: SparkSession, model: ContextMixingModel) -> TextKernel:
+    """The code lengths of the most frequent grams are broadcast; all other grams are joined to theirs."""
+    known, shared = model.overflow, spark.sparkContext.broadcast((model.table, model.parameters))
+
+    def coded(grams: DataFrame) -> DataFrame:
+        lengths = _ask_shards(grams, lambda *asked: _computed_lengths(*shared.value, *asked), "bits", "double")
+        return lengths.drop("times")
+
+    frequent = coded(known.withColumn("asked", _is_frequent(known, model.room))).toArrow().sort_by("gram")
+    coder = PerWorker(spark, partial(_Coder, _listed_lengths), *(column.to_numpy() for column in frequent.columns))
+
+    def score_frequent(texts: pa.Array) -> pa.StructArray:
+        grams, offsets = _grams(texts)
+        lengths = coder.get().code_lengths(grams)
+        rare = np.flatnonzero(np.isnan(lengths))
+        lengths[rare] = 0
+        rare_grams = arrow_lists(grams[rare], rare.searchsorted(offsets))
+        return arrow_struct(**_scores(lengths, offsets), rare_grams=rare_grams)
+
+    def add_rare(rows: DataFrame) -> DataFrame:
+        rare = rows.select("number", F.explode("rare_grams").alias("gram"))
+        asked = materialize(rare.select("gram").distinct()).withColumns({"times": F.lit(0), "asked": F.lit(True)})
+        lengths = coded(known.withColumn("asked", F.lit(False)).unionByName(asked))
+        sums = rare.join(lengths, "gram").groupBy("number").agg(F.sum("bits").alias("rare_bits"))
+        bits = F.coalesce("rare_bits", F.lit(0.0))
+        whole = {
+            "score": F.col("score") - bits * math.log10(2),
+            "bits_per_byte": F.col("bits_per_byte") + bits / F.col("n_coded_bytes"),
+        }
+        return rows.join(sums, "number", "left").withColumns(whole).drop("rare_grams", "rare_bits")
+
+    return TextKernel(score_frequent, f"{SCORES}, rare_grams array<long>", joins=(add_rare,))
+
+
 def scoring_kernel(spark: SparkSession, model: ContextMixingModel) -> TextKernel:
     """The work of ``score_texts``, for a step that has the texts in Python anyway."""
-    coder = PerWorker(spark, _Coder, *model)
+    if model.overflow is not None:
+        return _sharded_kernel(spark, model)
+    coder = PerWorker(spark, partial(_Coder, _computed_lengths), model.table, model.parameters)
 
     def score(texts: pa.Array) -> pa.StructArray:
         grams, offsets = _grams(texts)
-        bits, n_bytes = list_sums(coder.get().code_lengths(grams), offsets, np.float64), np.diff(offsets)
-        return arrow_struct(score=-bits * math.log10(2), n_coded_bytes=n_bytes, bits_per_byte=bits / n_bytes)
+        return arrow_struct(**_scores(coder.get().code_lengths(grams), offsets))
 
-    return TextKernel(score, "score double, n_coded_bytes long, bits_per_byte double")
+    return TextKernel(score, SCORES)
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole text, ``n_coded_bytes`` and ``bits_per_byte``.
 
-    A null or empty text is the end byte alone. Rows are scored one by one, without a shuffle.
+    A null or empty text is the end byte alone. Rows are scored without a shuffle unless the model is sharded.
     """
     return scoring_kernel(docs.sparkSession, model).add_to(docs)

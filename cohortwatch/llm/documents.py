@@ -49,11 +49,16 @@ def restored(rows: DataFrame, *results: str) -> DataFrame:
 
 
 class TextKernel(NamedTuple):
-    """A function from columns, the texts first, to the fields of ``schema``. It sees ``chunk_bytes`` at a time."""
+    """A function from columns, the texts first, to the fields of ``schema``. It sees ``chunk_bytes`` at a time.
+
+    Where a worker cannot hold all that the fields need, ``joins`` complete them and drop those that only served
+    that purpose. Each takes and returns stored rows with a unique ``number``.
+    """
 
     compute: Callable[..., pa.StructArray]
     schema: str
     chunk_bytes: int = CHUNK_BYTES
+    joins: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     def __call__(self, *columns: pa.Array) -> pa.StructArray:
         parts = ([column[rows] for column in columns] for rows in chunks(columns[0], self.chunk_bytes))
@@ -61,16 +66,37 @@ class TextKernel(NamedTuple):
 
     def beside(self, other: "TextKernel") -> "TextKernel":
         """Both kernels as one, so that a task needs one Python worker and one copy of its texts instead of two."""
+        # Joins refer to tables, which cannot be sent to a worker.
+        first, second = self._replace(joins=()), other._replace(joins=())
 
         def both(*columns: pa.Array) -> pa.StructArray:
-            left, right = self(*columns), other(*columns)
+            left, right = first(*columns), second(*columns)
             return pa.StructArray.from_arrays([*left.flatten(), *right.flatten()], fields=[*left.type, *right.type])
 
-        return TextKernel(both, f"{self.schema}, {other.schema}", max(self.chunk_bytes, other.chunk_bytes))
+        chunk_bytes = max(self.chunk_bytes, other.chunk_bytes)
+        return TextKernel(both, f"{self.schema}, {other.schema}", chunk_bytes, self.joins + other.joins)
+
+    def begin(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the fields as they are before the ``joins``."""
+        return with_text_results(docs, self.compute, self.schema, chunk_bytes=self.chunk_bytes)
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Apply the ``joins``."""
+        for join in self.joins:
+            rows = join(rows)
+        return rows
+
+    def fields_in(self, rows: DataFrame) -> list[str]:
+        """The fields that the ``joins`` have left in ``rows``."""
+        return [name for name in StructType.fromDDL(self.schema).names if name in rows.columns]
 
     def add_to(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the fields computed from their ``text``."""
-        return with_text_results(docs, self.compute, self.schema, chunk_bytes=self.chunk_bytes)
+        if not self.joins:
+            return self.begin(docs)
+        rows = self.begin(set_aside(docs, "text")).drop("text").withColumn("number", F.monotonically_increasing_id())
+        rows = self.finish(materialize_in_small_batches(rows))
+        return restored(rows, *self.fields_in(rows))
 
 
 def with_text_results(

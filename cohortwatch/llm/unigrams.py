@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortwatch.llm.arrays import arrow_lists, arrow_struct, list_sums, offsets_of
 from cohortwatch.llm.documents import TextKernel, hidden_columns, materialize_in_small_batches, restored, set_aside
@@ -72,17 +71,18 @@ def baseline_scores(
         )
 
     kernel = TextKernel(look_up, "n_tokens long, n_known long, gain double, rare array<binary>", BYTES_AT_ONCE)
-    further = StructType.fromDDL(beside.schema).names if beside else []
-    rows = (kernel.beside(beside) if beside else kernel).add_to(set_aside(docs, "text"))
+    kernel = kernel.beside(beside) if beside else kernel
+    rows = kernel.begin(set_aside(docs, "text"))
     rows = rows.drop("text", *(code for code, name in hidden_columns(rows).items() if name == "text"))
     rows = materialize_in_small_batches(rows.withColumn("number", F.monotonically_increasing_id()))
     rare = rows.select("number", F.explode("rare").alias("word")).join(counts, "word")
     sums = rare.groupBy("number").agg(F.count("*").alias("more_known"), F.expr("sum(log10(times + 1)) AS more_gain"))
-    scored = rows.join(sums, "number", "left").withColumns(
+    scored = kernel.finish(rows).join(sums, "number", "left").withColumns(
         {
             "n_known": F.expr("n_known + coalesce(more_known, 0)"),
             "train_tokens": F.lit(total).cast("long"),
             "base_score": F.expr("gain + coalesce(more_gain, 0)") - F.col("n_tokens") * math.log10(total + distinct + 1),
         }
     )
+    further = beside.fields_in(scored) if beside else []
     return restored(scored, "n_tokens", "n_known", "train_tokens", "base_score", *further)
