@@ -29,13 +29,20 @@ MAX_REPEAT_PERCENT = 30
 BUCKET_RATIO = 1.02
 BUCKET_OFFSET = 0.001
 
+# Quartiles understate the spread of skewed ratios, and coincide for rare ones. These tails are left out instead.
+TAILS = (0.1, 0.01)
+
 
 class Rule(NamedTuple):
-    """A ratio of ``MEASURES``. ``least_spread`` stands in for the quartiles' distance where they nearly coincide."""
+    """A ratio of ``MEASURES``. Its spread is the distance of the outer deciles, or else of the outer percentiles.
+
+    ``default_spread`` stands in where both pairs coincide, and where the distance exceeds it: plenty of junk reaches
+    those quantiles and would widen its own fence. The spread is never less than the distance of the quartiles.
+    """
 
     name: str
     ratio: str
-    least_spread: float
+    default_spread: float
     two_sided: bool = False
 
 
@@ -127,7 +134,9 @@ def _fences(sketches: DataFrame, keys: Sequence[str], rules: Sequence[Rule], rea
 
     def fence(number: int, rule: Rule) -> Column:
         lower, upper = quantile(number, 0.25), quantile(number, 0.75)
-        margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
+        wider = (quantile(number, 1 - tail) - quantile(number, tail) for tail in TAILS)
+        measured = F.coalesce(*(F.when(distance > 0, distance) for distance in wider))
+        margin = reach * F.greatest(upper - lower, F.least(measured, F.lit(rule.default_spread)))
         low = lower - margin if rule.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(rule.name)
 
@@ -155,7 +164,7 @@ def judge_quality(docs: DataFrame, **settings) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the columns of ``measure_texts``, ``kept`` and the ``reasons`` against.
 
     ``docs`` needs ``lang`` and ``source``; null is a value of both. The settings are the ``rules``, the fences'
-    ``reach`` in quartile distances (3), and the size ``min_stratum`` (50) below which a stratum takes the merged
+    ``reach`` in a rule's spreads (3), and the size ``min_stratum`` (50) below which a stratum takes the merged
     sketch of its language. Documents that fail the base, such as empty ones, are rejected and shape no threshold.
     Repeated rows all count and get the same verdict, and a ratio right on a fence is kept.
     """

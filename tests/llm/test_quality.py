@@ -40,7 +40,26 @@ def test_thresholds_follow_each_source_and_small_strata_follow_their_language(sp
     verdicts = by_id(judge_quality(documents(spark, rows)), "kept", "reasons")
     rejected = {number: reasons for number, (kept, reasons) in verdicts.items() if not kept}
     assert len(verdicts) == len(rows)
-    assert rejected == {300: "symbols", 301: "symbols", 302: "word_length,capitals", 303: "base"}
+    assert rejected == {300: "word_length,symbols", 301: "symbols", 302: "word_length,capitals", 303: "base"}
+
+
+def test_the_fences_are_as_wide_as_each_source_varies(spark):
+    def with_capitals(seed, count):
+        return prose(seed, 200).replace("w", "W", count)
+
+    rows = [(n, with_capitals(n, 38 + n % 5), "en", "even") for n in range(100)]
+    rows += [(n, with_capitals(n, 20 * (n % 5)), "en", "varied") for n in range(100, 200)]
+    rows += [(200, with_capitals(200, 120), "en", "even"), (201, with_capitals(200, 120), "en", "varied")]
+    assert by_id(judge_quality(documents(spark, rows)).where("NOT kept"), "reasons") == {200: ("capitals",)}
+
+
+def test_wider_quantiles_set_the_fence_where_the_quartiles_coincide(spark):
+    # Made-up texts of 30 lines, some of which are repeated on purpose.
+    def with_repeats(seed, count):
+        return "\n".join([*(f"w{1000 + seed} w{1000 + line}" for line in range(29 - count)), *["again"] * (count + 1)])
+
+    texts = [*(with_repeats(n, int(n % 20 == 0)) for n in range(200)), with_repeats(200, 10)]
+    assert by_id(judge_quality(documents(spark, texts)).where("NOT kept"), "reasons") == {200: ("duplicate_lines",)}
 
 
 def test_the_filter_tells_rows_of_one_id_apart_and_keeps_repeated_rows(spark):
