@@ -93,13 +93,15 @@ def _settle(docs: DataFrame, find_runs: Callable[[pa.RecordBatch, int], np.ndarr
     run = F.struct("name", *KEY, "first_word")
     in_order = Window.partitionBy("anchor").orderBy("name", *KEY, "first_word")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A run that arrives doubtful stands for other runs of its batch too, which every run of the anchor has to meet.
+    contested = F.max(F.col("state") == DOUBTFUL).over(whole)
     met = docs.mapInArrow(locally, RUN_SCHEMA).withColumns(
-        {"previous": F.lag(run).over(in_order), "last_name": F.max("name").over(whole)}
+        {"previous": F.lag(run).over(in_order), "last_name": F.max("name").over(whole), "contested": contested}
     )
     name, previous = F.col("name"), F.col("previous")
     state = (
         F.when((F.col("state") == REPEAT) | (previous["name"] == name) & (previous != run), REPEAT)
-        .when((previous["name"] != name) | (F.col("last_name") != name), DOUBTFUL)
+        .when((previous["name"] != name) | (F.col("last_name") != name) | F.col("contested"), DOUBTFUL)
         .otherwise(F.col("state"))
     )
     return met.select(*KEY, "first_word", "n_words", state.alias("state"))

@@ -73,3 +73,14 @@ def test_substring_dedup_query_shuffles_the_texts_once(spark, small_data, given_
     digests = [hashlib.sha256(" ".join(words).encode()).hexdigest() for words in kept]
     assert {row.doc_id: row.kept_sha256 for row in result.collect()} == dict(zip(given_texts, digests))
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_quote_is_removed_when_it_shares_a_batch_with_a_later_copy_of_its_source(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = []
+    for seed in range(20):
+        source = prose(seed, 60)
+        texts += [source, None, source, " ".join(source.split()[seed : seed + 20])]
+    docs = documents(spark, texts, partitions=1).sortWithinPartitions("doc_id").localCheckpoint()
+    found = by_id(remove_repeated_passages(docs, 20), "n_removed")
+    assert [found[number][0] for number in range(len(texts))] == [0, 0, 60, 20] * 20
