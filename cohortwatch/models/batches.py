@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 MAX_COLLECTED_SUMS = 32
+MAX_COLLECTED_BYTES = 1 << 18
 MAX_SUMS_PER_TASK = 256
 BLOCK = "_block"
 
@@ -85,15 +86,22 @@ def _add_in_order(numbered: Iterable[tuple[int, Sums]]) -> list[Sums]:
     return [reduce(add_sums, (sums for _, sums in sorted(numbered, key=itemgetter(0))))]
 
 
+def _add_into(sums: RDD, partitions: int) -> RDD:
+    numbered = sums.mapPartitionsWithIndex(lambda number, part: ((number, each) for each in part))
+    return numbered.partitionBy(partitions, int).mapPartitions(_add_in_order)
+
+
 def sum_over_partitions(blocks: RDD, summarise: Callable[[Iterator[Any]], Sums]) -> Sums:
     """Reduce the blocks of each partition, which may have none, to sums, and add those up.
 
     They are added in levels, so no task and no caller receives more than a few hundred of them, and always in
-    the same order, so that rounding does not depend on which task ends first.
+    the same order, so that rounding does not depend on which task ends first. If they exceed ``MAX_COLLECTED_BYTES``
+    together, a task adds the last level too, so the caller receives one total however many partitions there are.
     """
+    nothing = summarise(iter(()))
     sums = blocks.mapPartitions(lambda part: [summarise(part)])
     while (partitions := sums.getNumPartitions()) > MAX_COLLECTED_SUMS:
-        fewer = max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK))
-        numbered = sums.mapPartitionsWithIndex(lambda number, part: ((number, each) for each in part))
-        sums = numbered.partitionBy(fewer, int).mapPartitions(_add_in_order)
-    return reduce(add_sums, sums.collect(), summarise(iter(())))
+        sums = _add_into(sums, max(math.isqrt(partitions), math.ceil(partitions / MAX_SUMS_PER_TASK)))
+    if partitions > 1 and partitions * sum(np.asarray(part).nbytes for part in nothing) > MAX_COLLECTED_BYTES:
+        sums = _add_into(sums, 1)
+    return reduce(add_sums, sums.collect(), nothing)
