@@ -1,12 +1,18 @@
-"""Boosting on many partitions makes its passes in few tasks, on made-up rows."""
+"""Boosting on many partitions makes its passes in few tasks."""
 
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from cohortwatch.models import batches, boosting
+from cohortwatch.models import batches, boosting, classifiers
+from cohortwatch.models.classifiers import BOOSTED
+from cohortwatch.operators.scoring import compare_releases
+from cohortwatch.plans import training
+from cohortwatch.plans.preparation import prepare_training
+from cohortwatch.queries.inputs import read_requests, read_treatments
 from cohortwatch.session import small_table
+from cohortwatch.sources.artifacts import load_release
 from tests.brute_force import boosted_margins
 from tests.helpers import column
 
@@ -33,3 +39,22 @@ def test_more_partitions_add_no_tasks_to_a_pass_and_lose_no_rows(spark, tasks_pe
 def test_blocks_are_dealt_evenly_and_keep_their_order(spark):
     dealt = batches.deal(spark.sparkContext.parallelize(range(12), 4), 3)
     assert dealt.glom().collect() == [[0, 5, 7, 9], [1, 3, 8, 10], [2, 4, 6, 11]]
+
+
+def test_a_release_from_many_partitions_takes_few_tasks_and_scores_alike(
+    spark, small_data, tmp_path, monkeypatch, tasks_per_pass
+):
+    prepared = prepare_training(read_treatments(spark, small_data), f"{tmp_path}/prepare")
+
+    def retrain():
+        settings = {BOOSTED: {"rounds": 1, "depth": 2}}
+        trained = training.train_all(spark, prepared, f"{tmp_path}/train", [BOOSTED], settings)
+        return load_release(spark, training.publish_release(spark, prepared, trained, f"{tmp_path}/release"))
+
+    from_one = retrain()
+    monkeypatch.setattr(classifiers, "MAX_PARTITION_ROWS", 50)
+    answers = compare_releases(read_requests(spark, small_data), from_one, retrain()).toPandas()
+    assert tasks_per_pass() == [1, 1, 24, 24]
+    assert answers["new_probability"].nunique() > 1
+    # The old probability has four decimals.
+    np.testing.assert_allclose(answers["new_probability"], answers["old_probability"], rtol=0, atol=5e-5)
