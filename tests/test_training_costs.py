@@ -1,11 +1,14 @@
 """What the passes of a fit send to the caller, and how much work they repeat."""
 
 import pickle
+from functools import reduce
 
 import numpy as np
+import pytest
 from pyspark import RDD
 
-from cohortwatch.models import batches
+from cohortwatch.models import batches, boosting
+from cohortwatch.session import small_table
 
 
 def test_large_sums_reach_the_caller_once_however_many_partitions_there_are(spark, monkeypatch):
@@ -22,3 +25,44 @@ def test_large_sums_reach_the_caller_once_however_many_partitions_there_are(spar
     (total,) = batches.sum_over_partitions(blocks, lambda part: (np.full(20_000, sum(part, 0.0)),))
     assert set(total) == {np.cumsum(numbers)[-1]}
     assert len(pickle.dumps(received)) < 1.1 * total.nbytes
+
+
+@pytest.mark.parametrize(("partitions", "overlap"), [(1, False), (8, False), (8, True)])
+def test_boosting_collects_splits_instead_of_histograms_and_grows_the_same_trees(
+    spark, monkeypatch, partitions, overlap
+):
+    received, collect = [], RDD.collect
+
+    def record(results):
+        received.append(collect(results))
+        return received[-1]
+
+    draw, names = np.random.default_rng(4), list("abcdefghij")
+    matrix = draw.random((600, len(names)))
+    labels = (draw.random(600) < matrix[:, :2].mean(axis=1)).astype(int)
+    schema = ", ".join(["record_id long", "label int", *(f"{name} double" for name in names)])
+    rows = small_table(spark, zip(range(600), labels, *matrix.T), schema)
+    rows = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")
+
+    def fit():
+        return boosting.boost_trees(rows, names, 0.0, 2, 0.3, 3, 255, overlap).nodes
+
+    monkeypatch.setattr(RDD, "collect", record)
+    trees = fit()
+    # The histograms of a single leaf take 40 KB.
+    assert max(len(pickle.dumps(results)) for results in received) < 1_000
+    assert min(map(len, trees)) > 7
+
+    def decide_here(blocks, decision):
+        return decision.decide(reduce(batches.add_sums, map(decision.summarise, blocks.glom().collect())))
+
+    monkeypatch.setattr(boosting, "sum_over_partitions", decide_here)
+    assert fit() == trees
+
+
+@pytest.mark.parametrize(("partitions", "width"), [(0, 1), (1, 1), (3, 1), (3, 20_000), (40, 1), (40, 20_000)])
+def test_a_decision_is_taken_on_the_total_of_all_partitions(spark, partitions, width):
+    context = spark.sparkContext
+    blocks = context.parallelize(range(30), partitions) if partitions else context.emptyRDD()
+    largest = batches.Decision(lambda part: (np.full(width, sum(part, 0.0)),), lambda total: (total[0].max(),))
+    assert batches.sum_over_partitions(blocks, largest) == (435 if partitions else 0,)
